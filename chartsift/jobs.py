@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.functions.config import CleaningRules, lexicon_rules, tag_rules
+from chartsift.functions.config import DEFAULT_LABELS, CleaningRules, lexicon_rules, tag_rules
 from chartsift.functions.tagging import lexicon_labels as _lexicon_labels
 from chartsift.functions.tagging import lexicon_labels_multilabel as _lexicon_labels_multilabel
 from chartsift.operators import cleaning as _cleaning
+from chartsift.operators import quality as _quality
+from chartsift.operators import reports as _reports
 from chartsift.operators.cohort import in_lookback_window, without_index_encounter
 from chartsift.operators.extract import concept_hits as _concept_hits
 from chartsift.operators.extract import labels_table, tag_hits
@@ -194,3 +196,192 @@ def nlp_regex(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
 
 def nlp_regex_multilabel(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
     return build(spark, folder, context=n, multilabel=True).nlp_regex
+
+
+# -- lexicon tuning reports -----------------------------------------------------------------
+
+
+def _labelled_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    tags = tag_rules(read_table(spark, folder, "tag_rules"))
+    return _lexicon_labels(lexicon_table(spark, folder), tags)
+
+
+def hits_per_rule(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports.hits_per_rule(_all_hits(spark, folder), _labelled_lexicon(spark, folder))
+
+
+def capture_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports.capture_variants(_all_hits(spark, folder))
+
+
+def untagged_hit_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports.untagged_hit_rules(_all_hits(spark, folder), _labelled_lexicon(spark, folder))
+
+
+def frequent_hit_contexts(spark: SparkSession, folder: str, n: int = 30, top: int = 50) -> DataFrame:
+    lex = lexicon_table(spark, folder)
+    tags = tag_rules(read_table(spark, folder, "tag_rules"))
+    tagged = tag_hits(_all_hits(spark, folder, context=n), labels_table(lex, tags, False))
+    return _reports.frequent_hit_contexts(tagged, top=top)
+
+
+def review_sample_per_label(spark: SparkSession, folder: str, k: int = 5, seed: int = 0) -> DataFrame:
+    return _reports.review_sample(build(spark, folder).nlp_index, k=k, seed=seed)
+
+
+def _count(df: DataFrame, distinct_col: str | None = None) -> DataFrame:
+    if distinct_col is None:
+        return df.agg(F.count(F.lit(1)))
+    return df.agg(F.count_distinct(distinct_col))
+
+
+def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Index encounters at each stage: input, with a hit, cohort, with history, positive, modelled."""
+    b = build(spark, folder)
+    stages = {
+        "index_encounters": _count(b.index_rows, "pat_enc_csn_id"),
+        "with_hit": _count(b.index_hits, "pat_enc_csn_id"),
+        "cohort": _count(b.cohort),
+        "with_history": _count(b.cohort_history, "index_pat_enc_csn_id"),
+        "positive": _count(b.nlp_positive.filter(F.col("note_count") > 0), "pat_enc_csn_id"),
+        "in_model": _count(b.nlp_model, "index_pat_enc_csn_id"),
+    }
+    return spark.range(1).select(*[df.scalar().cast("bigint").alias(k) for k, df in stages.items()])
+
+
+def run_summary(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
+    """The run's counts as (metric, value) rows; the hit tables are computed once."""
+    b = build(spark, folder, context=n).materialize()
+    pos = b.nlp_positive
+    model = b.nlp_model
+    idx = b.nlp_index
+    counts = {
+        "index_rows": _count(b.index_rows),
+        "history_rows": _count(b.history_rows),
+        "cohort_history_rows": _count(b.cohort_history),
+        "nlp_positive_rows": _count(pos),
+        "nlp_positive_encounters": _count(pos, "pat_enc_csn_id"),
+        "note_count_sum": pos.agg(F.sum("note_count")),
+        "nlp_model_rows": _count(model),
+        "nlp_model_encounters": _count(model, "index_pat_enc_csn_id"),
+        "nlp_index_rows": _count(idx),
+        "nlp_index_encounters": _count(idx, "pat_enc_csn_id"),
+        "nlp_regex_rows": _count(b.nlp_regex),
+    }
+    return _reports.run_summary(counts)
+
+
+# -- label analytics -----------------------------------------------------------------------------
+def _labels(spark: SparkSession, folder: str) -> list[str]:
+    seen = []
+    for r in sorted(tag_rules(read_table(spark, folder, "tag_rules")), key=lambda r: r.rule_no):
+        if r.label not in seen:
+            seen.append(r.label)
+    return seen or list(DEFAULT_LABELS)
+
+
+def encounter_label_days(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports.encounter_label_days(build(spark, folder).nlp_model)
+
+
+def encounter_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    b = build(spark, folder)
+    return _reports.encounter_feature_matrix(
+        b.cohort, b.nlp_positive, _reports.encounter_label_days(b.nlp_model), list(DEFAULT_LABELS))
+
+
+def label_recency(spark: SparkSession, folder: str) -> DataFrame:
+    b = build(spark, folder)
+    return _reports.label_recency(b.nlp_model, _reports.index_dates(b.index_rows))
+
+
+def rolling_label_days(spark: SparkSession, folder: str) -> DataFrame:
+    b = build(spark, folder)
+    return _reports.rolling_label_days(b.nlp_model, _reports.index_dates(b.index_rows))
+
+
+def label_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    b = build(spark, folder)
+    return _reports.label_prevalence(b.nlp_model, b.nlp_index, b.cohort)
+
+
+def label_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports.label_cooccurrence(build(spark, folder).nlp_model, _labels(spark, folder))
+
+
+def label_trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports.label_trend_monthly(build(spark, folder).nlp_model)
+
+
+def patient_label_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    lex = lexicon_table(spark, folder)
+    tags = tag_rules(read_table(spark, folder, "tag_rules"))
+    notes = _cleaning.clean_notes(all_note_rows(spark, folder), cleaning_config(spark, folder))
+    hits = _concept_hits(notes, lexicon_rules(lex), lex)
+    return _reports.patient_label_timeline(tag_hits(hits, labels_table(lex, tags, False)))
+
+
+def index_vs_history_labels(spark: SparkSession, folder: str) -> DataFrame:
+    b = build(spark, folder)
+    return _reports.index_vs_history_labels(b.nlp_index, b.nlp_model)
+
+
+def approx_patients_per_label(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports.approx_patients_per_label(build(spark, folder).tagged_history_hits)
+
+
+# -- data quality -------------------------------------------------------------------------------------
+def history_note_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.history_note_fanout(
+        read_table(spark, folder, "history_notes"), read_table(spark, folder, "index_notes"))
+
+
+def history_index_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.history_index_leaks(read_table(spark, folder, "history_notes"))
+
+
+def out_of_window_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.out_of_window_history(read_table(spark, folder, "history_notes"))
+
+
+def window_bounds_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.window_bounds_mismatch(
+        read_table(spark, folder, "index_notes"), read_table(spark, folder, "history_notes"))
+
+
+def orphan_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.orphan_history(read_table(spark, folder, "history_notes"), read_table(spark, folder, "index_notes"))
+
+
+def duplicate_note_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.duplicate_rows(read_table(spark, folder, "index_notes"), "index").unionByName(
+        _quality.duplicate_rows(read_table(spark, folder, "history_notes"), "history"))
+
+
+def encounter_patient_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.encounter_patient_conflicts(
+        read_table(spark, folder, "index_notes"), read_table(spark, folder, "history_notes"))
+
+
+def lexicon_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.lexicon_duplicates(lexicon_table(spark, folder))
+
+
+def lexicon_pattern_check(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.lexicon_pattern_check(lexicon_table(spark, folder))
+
+
+def note_text_profile(spark: SparkSession, folder: str) -> DataFrame:
+    rules = cleaning_config(spark, folder)
+    out = None
+    for source, is_index in (("index", True), ("history", False)):
+        raw = read_table(spark, folder, "index_notes" if is_index else "history_notes")
+        rows = as_note_rows(validate_notes(raw, history=not is_index), is_index)
+        prof = _quality.note_text_profile(rows, _cleaning.excluded_notes(rows, rules), source)
+        out = prof if out is None else out.unionByName(prof)
+    return out
+
+
+def approx_note_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.note_length_quantiles(read_table(spark, folder, "index_notes"), "index").unionByName(
+        _quality.note_length_quantiles(read_table(spark, folder, "history_notes"), "history"))
