@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chartsift.functions.config import DEFAULT_LABELS, CleaningRules, lexicon_rules, tag_rules
 from chartsift.functions.tagging import lexicon_labels as _lexicon_labels
 from chartsift.functions.tagging import lexicon_labels_multilabel as _lexicon_labels_multilabel
+from chartsift.operators import attach as _attach
 from chartsift.operators import cleaning as _cleaning
 from chartsift.operators import quality as _quality
 from chartsift.operators import reports as _reports
@@ -385,3 +386,24 @@ def note_text_profile(spark: SparkSession, folder: str) -> DataFrame:
 def approx_note_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return _quality.note_length_quantiles(read_table(spark, folder, "index_notes"), "index").unionByName(
         _quality.note_length_quantiles(read_table(spark, folder, "history_notes"), "history"))
+
+
+# -- attaching hits to encounters -------------------------------------------------------------------
+
+
+def attach_exact(spark: SparkSession, folder: str) -> DataFrame:
+    b = build(spark, folder)
+    return _attach.attach_exact(b.cohort_history, b.tagged_history_hits)
+
+
+def attach_in_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort encounters linked to their patient's tagged notes inside the window.
+
+    Notes come from the whole history table, whatever encounter listed them.
+    """
+    b = build(spark, folder)
+    encounters = b.cohort_index_notes.select("studyid", "pat_enc_csn_id", "start_date", "end_date").distinct()
+    all_history_hits = b._hits(b.clean_history)
+    tagged = tag_hits(all_history_hits, b.single_labels).select(
+        "studyid", "note_id", "note_date", "concept_term").distinct()
+    return _attach.attach_in_window(encounters, tagged)
