@@ -56,3 +56,21 @@ def lexicon_labels_multilabel(lexicon: DataFrame, rules: tuple[TagRule, ...]) ->
         "rule_id", "concept", "term",
         F.explode(labels_expr(rules, F.col("concept"), F.col("term"))).alias("concept_term"),
     )
+
+
+# Reference SQL for the two label tables, over ``lexicon`` and ``tag_rules``.
+LEXICON_LABELS_SQL = """
+SELECT l.rule_id, l.concept, l.term,
+       (SELECT t.label FROM tag_rules t
+        WHERE (t.field = 'concept' AND l.concept = t.needle)
+           OR (t.field = 'term' AND contains(l.term, t.needle))
+        ORDER BY t.rule_no DESC LIMIT 1) AS concept_term
+FROM lexicon l
+"""
+
+LEXICON_LABELS_MULTILABEL_SQL = """
+SELECT DISTINCT l.rule_id, t.label AS concept_term
+FROM lexicon l JOIN tag_rules t
+  ON (t.field = 'concept' AND l.concept = t.needle)
+  OR (t.field = 'term' AND contains(l.term, t.needle))
+"""

@@ -75,3 +75,25 @@ def custom_clean(notes: DataFrame, cleaner: Callable, kind: str = "text") -> Dat
     else:
         raise ValueError(f"unknown cleaner kind: {kind}")
     return notes.withColumn("note_text", text)
+
+
+# Reference SQL for ``excluded_notes`` over ``index_notes``, ``history_notes``
+# and ``cleaning_rules``: the first phrase (by rule_id) found in the first 100
+# characters of the lower-cased raw text.
+EXCLUDED_NOTES_SQL = """
+WITH notes AS (
+  SELECT 1 AS is_index, note_id, CAST(NULL AS BIGINT) AS index_pat_enc_csn_id, pat_enc_csn_id, note_text
+  FROM index_notes
+  UNION ALL
+  SELECT 0, note_id, index_pat_enc_csn_id, pat_enc_csn_id, note_text FROM history_notes
+), numbered AS (
+  SELECT *, row_number() OVER () AS row_no FROM notes
+), found AS (
+  SELECT n.row_no, n.is_index, n.note_id, n.index_pat_enc_csn_id, n.pat_enc_csn_id, r.pattern, r.rule_id
+  FROM numbered n JOIN cleaning_rules r
+    ON r.kind = 'exclude' AND contains(lower(substring(n.note_text, 1, 100)), r.pattern)
+)
+SELECT is_index, note_id, index_pat_enc_csn_id, pat_enc_csn_id, arg_min(pattern, rule_id) AS phrase
+FROM found
+GROUP BY row_no, is_index, note_id, index_pat_enc_csn_id, pat_enc_csn_id
+"""

@@ -135,3 +135,81 @@ def note_length_quantiles(notes: DataFrame, source: str, accuracy: int = 10000)
     return agg.select(
         F.lit(source).alias("source"), "note_type", "notes",
         *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(("q50", "q90", "q99"))])
+
+
+# Reference SQL for the reports above, over tables registered under their own
+# names. Tests run it on DuckDB and compare with the Spark results.
+
+HISTORY_NOTE_FANOUT_SQL = """
+SELECT f.note_id, f.index_encounters,
+       f.note_id IN (SELECT note_id FROM index_notes) AS also_index
+FROM (SELECT note_id, count(DISTINCT index_pat_enc_csn_id) AS index_encounters
+      FROM history_notes GROUP BY note_id
+      HAVING count(DISTINCT index_pat_enc_csn_id) > 1) f
+"""
+
+HISTORY_INDEX_LEAKS_SQL = """
+SELECT index_pat_enc_csn_id, count(*) AS leaked_rows, count(DISTINCT note_id) AS leaked_notes
+FROM history_notes
+WHERE pat_enc_csn_id = index_pat_enc_csn_id
+GROUP BY index_pat_enc_csn_id
+"""
+
+OUT_OF_WINDOW_HISTORY_SQL = """
+SELECT index_pat_enc_csn_id,
+       count(*) FILTER (WHERE note_date < start_date) AS before_window,
+       count(*) FILTER (WHERE note_date > end_date) AS after_window,
+       count(*) FILTER (WHERE note_date IS NULL) AS no_date
+FROM history_notes
+GROUP BY index_pat_enc_csn_id
+HAVING count(*) FILTER (WHERE note_date < start_date OR note_date > end_date OR note_date IS NULL) > 0
+"""
+
+WINDOW_BOUNDS_MISMATCH_SQL = """
+WITH pairs AS (
+  SELECT pat_enc_csn_id, start_date, end_date FROM index_notes
+  UNION
+  SELECT index_pat_enc_csn_id, start_date, end_date FROM history_notes
+)
+SELECT pat_enc_csn_id, count(*) AS pairs, min(start_date) AS min_start, max(end_date) AS max_end
+FROM pairs
+GROUP BY pat_enc_csn_id
+HAVING count(*) > 1 OR bool_or(coalesce(end_date - start_date <> 364, true))
+"""
+
+ORPHAN_HISTORY_SQL = """
+SELECT index_pat_enc_csn_id, count(*) AS rows, count(DISTINCT studyid) AS patients
+FROM history_notes h
+WHERE NOT EXISTS (SELECT 1 FROM index_notes i WHERE i.pat_enc_csn_id = h.index_pat_enc_csn_id)
+GROUP BY index_pat_enc_csn_id
+"""
+
+DUPLICATE_NOTE_ROWS_SQL = """
+SELECT 'index' AS source, note_id, CAST(NULL AS BIGINT) AS index_pat_enc_csn_id, count(*) AS copies
+FROM index_notes
+GROUP BY note_id, studyid, pat_enc_csn_id, note_date, note_text, start_date, end_date, note_type, filed_at
+HAVING count(*) > 1
+UNION ALL
+SELECT 'history', note_id, index_pat_enc_csn_id, count(*)
+FROM history_notes
+GROUP BY note_id, studyid, index_pat_enc_csn_id, pat_enc_csn_id, note_date, note_text, start_date, end_date,
+         note_type, filed_at
+HAVING count(*) > 1
+"""
+
+ENCOUNTER_PATIENT_CONFLICTS_SQL = """
+WITH p AS (
+  SELECT DISTINCT pat_enc_csn_id, studyid FROM (
+    SELECT pat_enc_csn_id, studyid FROM index_notes
+    UNION ALL
+    SELECT index_pat_enc_csn_id, studyid FROM history_notes) u
+  WHERE studyid IS NOT NULL
+)
+SELECT pat_enc_csn_id, count(*) AS patients, list_sort(list(studyid)) AS studyids
+FROM p GROUP BY pat_enc_csn_id HAVING count(*) > 1
+"""
+
+LEXICON_DUPLICATES_SQL = """
+SELECT concept, term, regex, list_sort(list(rule_id)) AS rule_ids
+FROM lexicon GROUP BY concept, term, regex HAVING count(*) > 1
+"""

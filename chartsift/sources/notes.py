@@ -201,3 +201,14 @@ def read_jdbc_table(
                 .option("numPartitions", str(num_partitions))
             )
     return reader.load()
+
+
+# Reference SQL for the validated note tables.
+VALIDATED_INDEX_NOTES_SQL = """
+SELECT note_id, studyid, pat_enc_csn_id, note_date, note_text, start_date, end_date FROM index_notes
+"""
+
+VALIDATED_HISTORY_NOTES_SQL = """
+SELECT note_id, studyid, index_pat_enc_csn_id, pat_enc_csn_id, note_date, note_text, start_date, end_date
+FROM history_notes
+"""
