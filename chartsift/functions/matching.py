@@ -7,6 +7,16 @@ column crosses into Python; the note's other columns stay in the JVM and the
 returned ``array<struct>`` is exploded there with ``inline``. Patterns are
 compiled once per Python worker (``re``'s own cache).
 
+Case-insensitive matching is the slow part of Python's ``re``: it cannot use
+its fast literal search. For a pattern written in ASCII with no escape or
+class that depends on letter case, matching it case-insensitively is the same
+as matching its lower-cased form case-sensitively against a copy of the text
+in which every character that ``re.IGNORECASE`` equates with an ASCII letter
+is replaced by that letter in lower case. The copy has the same length, so
+offsets and captures (taken from the original text) do not change; word
+boundaries do not either, as only word characters are replaced. Such rules
+take this path; every other rule runs with ``re.IGNORECASE`` on the text.
+
 For each rule the matcher reports all non-overlapping matches, left to right;
 zero-length matches are not hits. ``match_no`` numbers a rule's hits within
 the text from 1, ``start``/``end`` are code-point offsets, and with a context
@@ -46,22 +56,117 @@ def hits_type(context: int) -> T.ArrayType:
     return T.ArrayType(T.StructType([T.StructField(n, t) for n, t, _ in hit_fields(context)]))
 
 
+_FOLD_TABLE: dict | None = None
+
+
+def ascii_fold_table() -> dict:
+    """Code points that ``re.IGNORECASE`` equates with an ASCII letter -> that letter, lower case.
+
+    Computed from Python's own matching rules (it includes, for instance, the
+    Kelvin sign for ``k`` and the long s for ``s``).
+    """
+    global _FOLD_TABLE
+    if _FOLD_TABLE is None:
+        every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+        table = {}
+        for ch in set(re.findall("[a-z]", every, re.IGNORECASE)):
+            for letter in "abcdefghijklmnopqrstuvwxyz":
+                if re.fullmatch(letter, ch, re.IGNORECASE):
+                    if ch != letter:
+                        table[ord(ch)] = letter
+                    break
+        _FOLD_TABLE = table
+    return _FOLD_TABLE
+
+
+# Escapes whose meaning does not depend on letter case.
+_CASE_FREE_ESCAPES = set("bBwWdDsSAZ")
+# Group openers after "(?" that do not change matching flags or refer back.
+_GROUP_OPENERS = (":", "P<", "=", "!", "<=", "<!")
+
+
+def fold_safe(regex: str) -> bool:
+    """True when ``regex`` may be matched case-insensitively by folding (see module doc).
+
+    The pattern must be ASCII, its escapes must be case-free classes, anchors
+    or escaped punctuation (no backreferences or character codes), it must
+    set no inline flags, and its character classes must hold no upper-case
+    letters.
+    """
+    if not regex.isascii():
+        return False
+    i, n, in_class = 0, len(regex), False
+    while i < n:
+        c = regex[i]
+        if c == "\\":
+            if i + 1 >= n:
+                return False
+            e = regex[i + 1]
+            if e.isalnum() and e not in _CASE_FREE_ESCAPES:
+                return False
+            i += 2
+            continue
+        if in_class:
+            if c == "]":
+                in_class = False
+            elif c.isupper():
+                return False
+        elif c == "[":
+            in_class = True
+            if regex[i + 1:i + 2] == "]":
+                i += 1
+        elif c == "(" and regex[i + 1:i + 2] == "?":
+            if not regex.startswith(_GROUP_OPENERS, i + 2):
+                return False
+        i += 1
+    return not in_class
+
+
+def folded_pattern(regex: str) -> str:
+    """Lower-case the pattern's letters, leaving escapes and ``(?P`` as they are."""
+    out, i = [], 0
+    while i < len(regex):
+        if regex[i] == "\\" and i + 1 < len(regex):
+            out.append(regex[i:i + 2])
+            i += 2
+        elif regex.startswith("(?P", i):
+            out.append("(?P")
+            i += 3
+        else:
+            out.append(regex[i].lower())
+            i += 1
+    return "".join(out)
+
+
 def _compiled(specs: tuple, flags: int) -> tuple:
     # re.compile keeps its own cache, so each pattern is parsed once per worker.
-    return tuple((rule_id, re.compile(regex, flags)) for rule_id, regex in specs)
+    out = []
+    for rule_id, regex, fold in specs:
+        if fold:
+            out.append((rule_id, re.compile(folded_pattern(regex)), True))
+        else:
+            out.append((rule_id, re.compile(regex, flags), False))
+    return tuple(out)
 
 
-def match_texts(texts: list, specs: tuple, flags: int, context: int) -> pa.Array:
-    """Match every rule against every text; one list of hit structs per text."""
+def match_texts(texts: list, specs: tuple, flags: int, context: int, fold_table: dict | None = None) -> pa.Array:
+    """Match every rule against every text; one list of hit structs per text.
+
+    ``specs`` holds ``(rule_id, regex, fold)``; rules with ``fold`` set are
+    matched on the folded copy of the text (``fold_table``).
+    """
     rules = _compiled(specs, flags)
+    any_fold = any(r[2] for r in rules)
     with_ctx = context > 0
     offsets = [0]
     rid, mno, cap, st, en, pre, post = [], [], [], [], [], [], []
     for text in texts:
         if text:
-            for rule_id, rx in rules:
+            # Every replacement is one character, so offsets carry over.
+            folded = text.translate(fold_table) if any_fold else None
+            for rule_id, rx, fold in rules:
                 k = 0
-                for m in rx.finditer(text):
+                for m in rx.finditer(folded if fold else text):
                     a, b = m.span()
                     if a == b:
                         continue
@@ -91,11 +196,12 @@ def find_hits(text: Column, rules: list[LexiconRule], ignore_case: bool = True,
     copies it into a second place (a pushed-down filter, say) and runs the
     regular expressions twice.
     """
-    specs = tuple((r.rule_id, r.regex) for r in rules)
     flags = re.IGNORECASE if ignore_case else 0
+    specs = tuple((r.rule_id, r.regex, ignore_case and fold_safe(r.regex)) for r in rules)
+    table = ascii_fold_table() if any(s[2] for s in specs) else None
 
     def match(texts: pa.Array) -> pa.Array:
-        return match_texts(texts.to_pylist(), specs, flags, context)
+        return match_texts(texts.to_pylist(), specs, flags, context, table)
 
     udf = F.arrow_udf(match, hits_type(context)).asNondeterministic()
     return udf(text)

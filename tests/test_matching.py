@@ -54,7 +54,7 @@ def flatten(arr, context):
 
 @pytest.mark.parametrize("flags", [re.IGNORECASE, 0])
 def test_matcher_equals_brute_force(flags):
-    specs = tuple((r.rule_id, r.regex) for r in RULES)
+    specs = tuple((r.rule_id, r.regex, False) for r in RULES)
     got = flatten(match_texts(TEXTS, specs, flags, 5), 5)
     assert got == [brute(t, RULES, flags, 5) for t in TEXTS]
 
@@ -62,7 +62,7 @@ def test_matcher_equals_brute_force(flags):
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(alphabet="sadfeliSI éñ😀\r\n.-", max_size=40), max_size=6))
 def test_matcher_property(texts):
-    specs = tuple((r.rule_id, r.regex) for r in RULES)
+    specs = tuple((r.rule_id, r.regex, False) for r in RULES)
     got = flatten(match_texts(texts, specs, re.IGNORECASE, 3), 3)
     assert got == [brute(t, RULES, re.IGNORECASE, 3) for t in texts]
     for t, hits in zip(texts, got):
@@ -89,3 +89,38 @@ def test_concept_hits_keep_note_columns_and_repeats(spark):
     assert len(hits) == 8
     assert {(h["rule_id"], h["match_no"]) for h in hits} == {(1, 1), (1, 2), (5, 1), (5, 2)}
     assert all(h["concept"] == "MOOD" and h["note_id"] == 7 for h in hits)
+
+
+FOLD_CASES = [
+    r"(?:feels|feeling) (?:sad|down)", r"\bSI\b", r"self[- ]harm", r"(?P<sib>brother|sister) (?:is )?hitting",
+    r"\badhd\b|attention deficit", r"k+\w*", r"[a-z]+s\b", r"\S+ing", r"tris.e",
+]
+NOT_FOLDABLE = [r"(?i)x", r"\x41", r"(a)\1", r"[A-Z]", "é", r"(?P<a>x)(?P=a)", r"\N{LATIN SMALL LETTER A}"]
+
+
+def test_fold_safe_classification():
+    from chartsift.functions.matching import fold_safe
+
+    assert all(fold_safe(p) for p in FOLD_CASES)
+    assert not any(fold_safe(p) for p in NOT_FOLDABLE)
+
+
+def test_fold_table_has_the_special_equivalents():
+    from chartsift.functions.matching import ascii_fold_table
+
+    table = ascii_fold_table()
+    assert table[ord("K")] == "k" and table[0x212A] == "k" and table[0x17F] == "s"
+    assert all(len(v) == 1 for v in table.values())
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.text(alphabet="sSiIkKKſİıadhSI éÉñ😀-_.", max_size=30), max_size=5))
+def test_folded_matching_equals_ignorecase(texts):
+    from chartsift.functions.matching import ascii_fold_table
+
+    rules = [LexiconRule(i, "C", "t", p) for i, p in enumerate(FOLD_CASES, start=1)]
+    fast = tuple((r.rule_id, r.regex, True) for r in rules)
+    slow = tuple((r.rule_id, r.regex, False) for r in rules)
+    got = flatten(match_texts(texts, fast, re.IGNORECASE, 2, ascii_fold_table()), 2)
+    want = flatten(match_texts(texts, slow, re.IGNORECASE, 2), 2)
+    assert got == want
