@@ -238,7 +238,7 @@ def _count(df: DataFrame, distinct_col: str | None = None) -> DataFrame:
 
 def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Index encounters at each stage: input, with a hit, cohort, with history, positive, modelled."""
-    b = build(spark, folder)
+    b = build(spark, folder).materialize()
     stages = {
         "index_encounters": _count(b.index_rows, "pat_enc_csn_id"),
         "with_hit": _count(b.index_hits, "pat_enc_csn_id"),
@@ -286,7 +286,7 @@ def encounter_label_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encounter_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    b = build(spark, folder)
+    b = build(spark, folder).materialize()
     return _reports.encounter_feature_matrix(
         b.cohort, b.nlp_positive, _reports.encounter_label_days(b.nlp_model), list(DEFAULT_LABELS))
 
@@ -302,7 +302,7 @@ def rolling_label_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_prevalence(spark: SparkSession, folder: str) -> DataFrame:
-    b = build(spark, folder)
+    b = build(spark, folder).materialize()
     return _reports.label_prevalence(b.nlp_model, b.nlp_index, b.cohort)
 
 
@@ -323,7 +323,7 @@ def patient_label_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_vs_history_labels(spark: SparkSession, folder: str) -> DataFrame:
-    b = build(spark, folder)
+    b = build(spark, folder).materialize()
     return _reports.index_vs_history_labels(b.nlp_index, b.nlp_model)
 
 
@@ -407,3 +407,129 @@ def attach_in_window(spark: SparkSession, folder: str) -> DataFrame:
     tagged = tag_hits(all_history_hits, b.single_labels).select(
         "studyid", "note_id", "note_date", "concept_term").distinct()
     return _attach.attach_in_window(encounters, tagged)
+
+
+# -- incremental builds -----------------------------------------------------------------------------
+def nlp_model_merge(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Merge each filing month's history into a stored nlp_model, in month order.
+
+    The last month is merged a second time to show that a repeated merge
+    changes nothing. Returns the stored table after all months.
+    """
+    from chartsift.plans.incremental import IncrementalBuild, filing_month, merge_in_batches
+    from chartsift.session import scratch_dir
+
+    inc = IncrementalBuild(build(spark, folder), store_dir or scratch_dir(spark, "nlp_model_merge"))
+    history = read_table(spark, folder, "history_notes")
+    merge_in_batches(inc, history, filing_month(history), "model")
+    return inc.model_table()
+
+
+def nlp_positive_upsert(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Upsert positive-day counts per filing month of history, in month order.
+
+    The last month is applied a second time to show that re-applying a batch
+    changes nothing. Returns the stored counts after all months.
+    """
+    from chartsift.plans.incremental import IncrementalBuild, filing_month, merge_in_batches
+    from chartsift.session import scratch_dir
+
+    inc = IncrementalBuild(build(spark, folder), store_dir or scratch_dir(spark, "nlp_positive_upsert"))
+    history = read_table(spark, folder, "history_notes")
+    merge_in_batches(inc, history, filing_month(history), "positive")
+    return inc.positive_table()
+
+
+# -- whole builds with outputs ------------------------------------------------------------------------------
+def _run(spark: SparkSession, folder: str, job: str, targets=None, **options) -> DataFrame:
+    from chartsift.plans.run import OutputTargets, run_build
+    from chartsift.session import scratch_dir
+
+    targets = targets or OutputTargets(outpath=scratch_dir(spark, job))
+    return run_build(spark, build(spark, folder, **options), targets)
+
+
+def feature_build_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The default build written as CSV files in a run folder; (output, row_count)."""
+    return _run(spark, folder, "feature_build_files")
+
+
+def feature_build_with_audit(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
+    return _run(spark, folder, "feature_build_with_audit", context=n)
+
+
+def feature_build_multilabel(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
+    return _run(spark, folder, "feature_build_multilabel", context=n, multilabel=True)
+
+
+def feature_build_windowed(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "feature_build_windowed", window=True)
+
+
+def feature_build_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The default build written as catalog tables of a database located in the run folder."""
+    from chartsift.plans.run import OutputTargets
+    from chartsift.plans.sinks import run_stamp
+    from chartsift.session import scratch_dir
+
+    location = scratch_dir(spark, "feature_build_catalog")
+    stamp = run_stamp()
+    db = f"chartsift_{stamp}_{location.rsplit('/', 1)[-1][:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
+    names = {o: f"{db}.{o}_{stamp}" for o in ("nlp_positive", "nlp_model", "nlp_index")}
+    targets = OutputTargets(csv=False, catalog=True, table_names=names, stamp=stamp)
+    return _run(spark, folder, "feature_build_catalog", targets=targets)
+
+
+def cleaning_report_tsv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write index.tsv and history.tsv cleaning reports and read them back."""
+    from chartsift.session import scratch_dir
+
+    out_dir = out_dir or scratch_dir(spark, "cleaning_report_tsv")
+    _cleaning.write_cleaning_report(spark, cleaning_counts(spark, folder), out_dir)
+    return _cleaning.read_cleaning_report(spark, out_dir)
+
+
+def site_text_cleaner(text: str) -> str:
+    """An example site cleaner: every run of white space becomes one space."""
+    return " ".join(text.split()) if text else ""
+
+
+def clean_notes_custom(spark: SparkSession, folder: str) -> DataFrame:
+    """Notes cleaned by a site-supplied Python function instead of the rule table."""
+    return _cleaning.custom_clean(all_note_rows(spark, folder), site_text_cleaner, kind="text").select(
+        *NOTE_ROW_OUTPUT)
+
+
+# -- the raw note feed -------------------------------------------------------------------------------------------
+def note_feed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    from chartsift.sources.feed import feed_dates
+
+    return feed_dates(read_table(spark, folder, "note_feed"))
+
+
+def note_feed_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Type the feed; write typed notes and the quarantine; return the typed notes as written."""
+    from chartsift.session import scratch_dir
+    from chartsift.session import keep as _keep
+    from chartsift.sources.feed import quarantine, typed_feed, valid_notes
+
+    out_dir = (out_dir or scratch_dir(spark, "note_feed_ingest")).rstrip("/")
+    typed = _keep(typed_feed(read_table(spark, folder, "note_feed")))
+    valid_notes(typed).write.parquet(f"{out_dir}/notes")
+    quarantine(typed).write.parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/notes")
+
+
+def note_feed_latest(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the feed's valid rows into a notes table keyed by note_id, newest revision kept."""
+    from chartsift.plans.tables import StoredTable
+    from chartsift.session import scratch_dir
+    from chartsift.sources.feed import latest_revisions, typed_feed, valid_notes
+
+    table = StoredTable(spark, store_dir or scratch_dir(spark, "note_feed_latest"))
+    incoming = valid_notes(typed_feed(read_table(spark, folder, "note_feed")))
+    stored = table.read()
+    merged = incoming if stored is None else stored.unionByName(incoming)
+    table.commit(latest_revisions(merged))
+    return table.read()

@@ -97,3 +97,31 @@ SELECT is_index, note_id, index_pat_enc_csn_id, pat_enc_csn_id, arg_min(pattern,
 FROM found
 GROUP BY row_no, is_index, note_id, index_pat_enc_csn_id, pat_enc_csn_id
 """
+
+
+def write_cleaning_report(spark, counts: DataFrame, folder: str) -> None:
+    """Write each input's counts to ``index.tsv`` / ``history.tsv`` with a header line.
+
+    A report has one line per rule that fired (bounded by the rule table), so
+    it is gathered and written as one small text file each, with patterns
+    exactly as written: no quoting or escaping.
+    """
+    from chartsift.plans.sinks import write_text_file
+
+    rows = counts.orderBy("is_index", "pattern").limit(100_000).collect()
+    for is_index, name in ((1, "index"), (0, "history")):
+        lines = ["pattern\tfrequency"] + [
+            f"{r['pattern']}\t{r['frequency']}" for r in rows if r["is_index"] == is_index]
+        write_text_file(spark, f"{folder.rstrip('/')}/{name}.tsv", "\n".join(lines) + "\n")
+
+
+def read_cleaning_report(spark, folder: str) -> DataFrame:
+    """Read both report files back as (report, pattern, frequency)."""
+    out = None
+    for name in ("index", "history"):
+        df = (spark.read.option("sep", "\t").option("header", "true").option("quote", "\u0000")
+              .option("escape", "\u0000").schema("pattern string, frequency bigint")
+              .csv(f"{folder.rstrip('/')}/{name}.tsv"))
+        df = df.select(F.lit(name).alias("report"), "pattern", "frequency")
+        out = df if out is None else out.unionByName(df)
+    return out

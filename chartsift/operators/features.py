@@ -30,6 +30,32 @@ def hit_days_per_encounter(history_hits: DataFrame) -> DataFrame:
     )
 
 
+def hit_dates(history_hits: DataFrame) -> DataFrame:
+    """Distinct (studyid, index_pat_enc_csn_id, note_date) of history notes with a hit.
+
+    The state behind nlp_positive: counts are distinct non-null dates per
+    (patient, encounter), so a batch's contribution is just these triples.
+    """
+    return history_hits.filter(
+        F.col("studyid").isNotNull() & F.col("index_pat_enc_csn_id").isNotNull()
+    ).select("studyid", "index_pat_enc_csn_id", "note_date").distinct()
+
+
+def seen_encounters(cohort_history: DataFrame) -> DataFrame:
+    """Distinct index encounters (as pat_enc_csn_id) that have history rows."""
+    return cohort_history.filter(F.col("index_pat_enc_csn_id").isNotNull()).select(
+        F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id")).distinct()
+
+
+def positive_from_state(dates: DataFrame, seen: DataFrame) -> DataFrame:
+    """nlp_positive rows from ``hit_dates`` and ``seen_encounters``."""
+    counted = dates.groupBy("studyid", "index_pat_enc_csn_id").agg(
+        F.count("note_date").cast("int").alias("note_count")
+    ).select(F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id"), "note_count")
+    zero = seen.join(counted.select("pat_enc_csn_id"), "pat_enc_csn_id", "left_anti")
+    return counted.unionByName(zero.select("pat_enc_csn_id", F.lit(0).alias("note_count")))
+
+
 def nlp_positive(
     history_hits: DataFrame,
     cohort_history: DataFrame,
@@ -47,8 +73,7 @@ def nlp_positive(
         F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id"),
         F.col("hit_days").cast("int").alias("note_count"),
     )
-    seen = cohort_history.filter(F.col("index_pat_enc_csn_id").isNotNull()).select(
-        F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id")).distinct()
+    seen = seen_encounters(cohort_history)
     zero = seen.join(counted.select("pat_enc_csn_id"), "pat_enc_csn_id", "left_anti")
     out = counted.unionByName(zero.select("pat_enc_csn_id", F.lit(0).alias("note_count")))
     if all_cohort:

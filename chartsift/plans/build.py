@@ -19,10 +19,10 @@ persists them, or writes them to a folder so a restarted run reuses them.
 
 from __future__ import annotations
 
+import copy
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ from chartsift.operators.cleaning import clean_notes
 from chartsift.operators.cohort import cohort, in_cohort, in_lookback_window, without_index_encounter
 from chartsift.operators.extract import concept_hits, labels_table, tag_hits
 from chartsift.operators import features
+from chartsift.session import broadcast_rows_limit, keep
 from chartsift.sources.notes import as_note_rows, validate_notes
 
 
@@ -134,14 +135,30 @@ class FeatureBuild:
         return cohort(self.index_hits.join(
             F.broadcast(self.single_labels.select("rule_id")), "rule_id", "left_semi"))
 
+    @cached_property
+    def cohort_ids(self) -> DataFrame:
+        """The cohort, computed once, with its measured size deciding the gate.
+
+        The cohort is kept (checkpointed) and counted. When its hash table fits
+        the session's broadcast threshold it is broadcast, so the note tables
+        are gated where they are read and their text is never shuffled;
+        otherwise the gate is a shuffled semi join, which adaptive execution
+        can split when an encounter is skewed.
+        """
+        ids = keep(self.cohort)
+        self.cohort_size = ids.count()
+        if self.cohort_size <= broadcast_rows_limit(ids.sparkSession):
+            return F.broadcast(ids)
+        return ids
+
     @cached_property
     def cohort_index_notes(self) -> DataFrame:
-        return in_cohort(self.clean_index, self.cohort, "pat_enc_csn_id")
+        return in_cohort(self.clean_index, self.cohort_ids, "pat_enc_csn_id")
 
     # -- stage 4, 5: the cohort's history ---------------------------------------
     @cached_property
     def cohort_history(self) -> DataFrame:
-        gated = in_cohort(self.history_rows, self.cohort, "index_pat_enc_csn_id")
+        gated = in_cohort(self.history_rows, self.cohort_ids, "index_pat_enc_csn_id")
         if self.options.window:
             gated = in_lookback_window(gated)
         return clean_notes(gated, self.rules)
@@ -158,7 +175,7 @@ class FeatureBuild:
     @property
     def nlp_positive(self) -> DataFrame:
         return features.nlp_positive(
-            self.history_hits, self.cohort_history, self.cohort, all_cohort=self.options.all_cohort)
+            self.history_hits, self.cohort_history, self.cohort_ids, all_cohort=self.options.all_cohort)
 
     @property
     def nlp_model(self) -> DataFrame:
@@ -178,6 +195,20 @@ class FeatureBuild:
     def history_without_index(self) -> DataFrame:
         return without_index_encounter(self.cohort_history)
 
+    def with_history(self, history_notes: DataFrame) -> "FeatureBuild":
+        """The same build (configuration, index notes, cohort) over other history rows.
+
+        Used for batches of history arriving over time: the cohort is computed
+        once from the index notes and shared by every batch.
+        """
+        _ = self.cohort_ids  # computed once here and shared by the copies
+        other = copy.copy(self)
+        other.__dict__ = dict(self.__dict__)
+        other.history_notes = history_notes
+        for name in ("history_rows", "clean_history", "cohort_history", "history_hits", "tagged_history_hits"):
+            other.__dict__.pop(name, None)
+        return other
+
     def outputs(self) -> dict[str, DataFrame]:
         """The output tables of this build, by name."""
         out = {"nlp_positive": self.nlp_positive, "nlp_model": self.nlp_model, "nlp_index": self.nlp_index}
@@ -186,26 +217,25 @@ class FeatureBuild:
         return out
 
     def materialize(self, folder: str | None = None) -> "FeatureBuild":
-        """Keep the two hit tables between outputs.
+        """Compute the two hit tables once, for builds that produce several outputs.
 
-        Without a folder they are persisted (memory, then disk). With a folder
-        they are written there as Parquet once and read back, which also cuts
-        their lineage; a restarted run finds them complete and skips the
-        matching.
+        Without a folder they are checkpointed (``session.keep``). With a
+        folder they are written there as Parquet once and read back; a
+        restarted run finds them complete and skips the matching.
         """
         spark = self.index_notes.sparkSession
 
-        def keep(df: DataFrame, name: str) -> DataFrame:
+        def hold(df: DataFrame, name: str) -> DataFrame:
             if folder is None:
-                return df.persist(StorageLevel.MEMORY_AND_DISK)
+                return keep(df)
             from chartsift.plans.sinks import write_once
 
             return write_once(spark, df, f"{folder}/{name}")
 
-        self.__dict__["index_hits"] = keep(self.index_hits, "index_hits")
-        for name in ("tagged_index_hits", "cohort", "cohort_index_notes", "cohort_history",
+        self.__dict__["index_hits"] = hold(self.index_hits, "index_hits")
+        for name in ("tagged_index_hits", "cohort", "cohort_ids", "cohort_index_notes", "cohort_history",
                      "history_hits", "tagged_history_hits"):
             self.__dict__.pop(name, None)
-        self.__dict__["history_hits"] = keep(self.history_hits, "history_hits")
+        self.__dict__["history_hits"] = hold(self.history_hits, "history_hits")
         self.__dict__.pop("tagged_history_hits", None)
         return self

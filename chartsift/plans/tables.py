@@ -1,0 +1,90 @@
+"""Stored tables that are updated in batches: merge, insert-new and upsert.
+
+A stored table is a folder of numbered versions written as Parquet. A commit
+writes the whole new content to a fresh folder ``v<number>-<id>``; the write
+is complete once Spark's ``_SUCCESS`` marker is there, and readers always take
+the highest complete version. A crash mid-write leaves an incomplete folder
+that readers ignore, so the table is never seen half written, and nothing is
+ever deleted. Committing with an explicit version (a streaming batch id) is
+idempotent: if that version is already complete the commit is skipped.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chartsift.plans.sinks import is_complete
+
+_VERSION_DIR = re.compile(r"^v(\d{8})-[0-9a-f]+$")
+
+
+class StoredTable:
+    """A batch-updated table kept as complete, numbered versions."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _versions(self) -> list[tuple[int, str]]:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return []
+        out = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            m = _VERSION_DIR.match(name)
+            if m and status.isDirectory() and is_complete(self.spark, f"{self.path}/{name}"):
+                out.append((int(m.group(1)), f"{self.path}/{name}"))
+        return sorted(out)
+
+    def version(self) -> int | None:
+        v = self._versions()
+        return v[-1][0] if v else None
+
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        v = self._versions()
+        if not v:
+            if schema is None:
+                return None
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(v[-1][1])
+
+    def has_version(self, version: int) -> bool:
+        return any(n == version for n, _ in self._versions())
+
+    def commit(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as the table's next (or the given) version; return that version."""
+        if version is None:
+            current = self.version()
+            version = 0 if current is None else current + 1
+        elif self.has_version(version):
+            return version
+        df.write.parquet(f"{self.path}/v{version:08d}-{uuid.uuid4().hex}")
+        return version
+
+
+def insert_new(stored: DataFrame | None, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored rows plus the distinct new rows whose keys are not stored yet (null keys equal)."""
+    new = rows.select(*keys).distinct()
+    if stored is None:
+        return new
+    cond = None
+    for k in keys:
+        c = new[k].eqNullSafe(stored[k])
+        cond = c if cond is None else cond & c
+    return stored.select(*keys).unionByName(new.join(stored.select(*keys), cond, "left_anti"))
+
+
+def upsert(stored: DataFrame | None, rows: DataFrame, key: str) -> DataFrame:
+    """Stored rows whose key is not in ``rows``, plus all of ``rows``."""
+    if stored is None:
+        return rows
+    keys = rows.select(F.col(key).alias("_k")).distinct()
+    kept = stored.join(keys, stored[key].eqNullSafe(keys["_k"]), "left_anti")
+    return kept.unionByName(rows.select(*stored.columns))

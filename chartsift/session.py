@@ -26,6 +26,44 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With a checkpoint folder (the normal case on a cluster) this is a reliable
+    checkpoint: the rows are written to the shared folder, so a lost executor
+    does not force recomputing them. Without one (a bare local session) the
+    rows are persisted in memory and on disk instead.
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
+#: Bytes a broadcast hash table needs per row of a single 64-bit key, a
+#: conservative figure used to turn a row count into a broadcast size.
+BYTES_PER_KEY_ROW = 32
+
+
+def broadcast_rows_limit(spark: SparkSession) -> int:
+    """Most single-key rows worth broadcasting, from the session's broadcast threshold."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        threshold = int(str(raw).lower().rstrip("b"))
+    except ValueError:
+        threshold = 10 * 1024 * 1024
+    if threshold <= 0:
+        return 0
+    return threshold // BYTES_PER_KEY_ROW
+
+
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/chartsift/{job}/{uuid.uuid4().hex}"

@@ -1,0 +1,104 @@
+"""Structured Streaming jobs over history notes that arrive as files.
+
+History rows land as files in a folder, in filing order. Each job reads that
+folder as a stream, with progress kept in a checkpoint folder so that a stop
+and restart neither loses nor repeats a row:
+
+* ``stream_concept_hits`` appends hits through the file sink, which commits
+  each micro-batch exactly once;
+* ``stream_cleaning_counts`` keeps running counts in Spark's state store;
+* ``stream_nlp_model`` and ``stream_nlp_positive`` merge each micro-batch
+  into stored tables under the batch id, so a replayed batch is skipped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from chartsift.functions.config import CleaningRules, lexicon_rules
+from chartsift.operators.cleaning import clean_notes, fired_rules
+from chartsift.operators.extract import concept_hits
+from chartsift.plans.build import FeatureBuild
+from chartsift.plans.incremental import IncrementalBuild
+from chartsift.plans.tables import StoredTable
+from chartsift.sources.notes import as_note_rows, validate_notes
+
+STREAM_HIT_COLUMNS = ["note_id", "index_pat_enc_csn_id", "pat_enc_csn_id", "note_date",
+                      "rule_id", "match_no", "concept", "term", "capture"]
+
+
+def read_history_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """History notes landing as Parquet files in ``source``, as a stream."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(source)
+
+
+def stream_concept_hits(
+    spark: SparkSession, source: str, schema, lexicon: DataFrame, cleaning_rules: DataFrame | None,
+    sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append every lexicon hit of arriving history notes to the Parquet table ``sink``."""
+    rules = CleaningRules.from_df(cleaning_rules)
+    lex = lexicon.select(F.col("rule_id").cast("int").alias("rule_id"), "concept", "term", "regex")
+    entries = lexicon_rules(lex)
+    rows = as_note_rows(validate_notes(read_history_stream(spark, source, schema, max_files_per_trigger),
+                                       history=True), False)
+    hits = concept_hits(clean_notes(rows, rules), entries, F.broadcast(lex)).select(*STREAM_HIT_COLUMNS)
+    return (hits.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start(sink))
+
+
+def stream_cleaning_counts(
+    spark: SparkSession, source: str, schema, cleaning_rules: DataFrame, store: str, checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Running per-rule counts of arriving history notes, kept in the state store.
+
+    After each micro-batch the full counts are committed to the stored table
+    ``store`` under the batch id.
+    """
+    rules = CleaningRules.from_df(cleaning_rules)
+    rows = as_note_rows(validate_notes(read_history_stream(spark, source, schema, max_files_per_trigger),
+                                       history=True), False)
+    counts = fired_rules(rows, rules).groupBy("pattern").agg(F.count(F.lit(1)).alias("frequency"))
+    table_path = store
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        StoredTable(batch.sparkSession, table_path).commit(batch.select("pattern", "frequency"), batch_id)
+
+    return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+            .foreachBatch(commit).trigger(availableNow=True).start())
+
+
+def _incremental_stream(
+    spark: SparkSession, build: FeatureBuild, source: str, schema, store: str, checkpoint: str,
+    what: str, max_files_per_trigger: int | None,
+) -> StreamingQuery:
+    inc = IncrementalBuild(build, store)
+    _ = build.cohort_ids  # the cohort is fixed before the stream starts
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if what == "model":
+            inc.merge_model(batch, batch_id)
+        else:
+            inc.apply_positive(batch, batch_id)
+
+    return (read_history_stream(spark, source, schema, max_files_per_trigger).writeStream
+            .option("checkpointLocation", checkpoint).foreachBatch(merge)
+            .trigger(availableNow=True).start())
+
+
+def stream_nlp_model(spark, build: FeatureBuild, source: str, schema, store: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep ``<store>/nlp_model`` equal to nlp_model over the history arrived so far."""
+    return _incremental_stream(spark, build, source, schema, store, checkpoint, "model", max_files_per_trigger)
+
+
+def stream_nlp_positive(spark, build: FeatureBuild, source: str, schema, store: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep ``<store>/nlp_positive`` equal to nlp_positive over the history arrived so far."""
+    return _incremental_stream(spark, build, source, schema, store, checkpoint, "positive", max_files_per_trigger)
