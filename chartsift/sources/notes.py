@@ -177,22 +177,18 @@ def read_jdbc_table(
     """Read a whole database table in parallel slices over one connection URL.
 
     With ``partition_column`` the table is read in ``num_partitions`` range
-    slices between the column's bounds, which are fetched first with one small
-    query. The URL and properties are passed to the reader only and are never
+    slices between the column's bounds, which are fetched first. The URL and properties are passed to the reader only and are never
     logged.
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for k, v in properties.items():
         reader = reader.option(k, v)
     if partition_column:
-        bounds = (
-            spark.read.format("jdbc").option("url", url)
-            .option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
-        )
-        for k, v in properties.items():
-            bounds = bounds.option(k, v)
-        row = bounds.load().first()
-        lo, hi = row[0], row[1]
+        # Bounds come from one aggregate query on the key column, which Spark
+        # pushes down to the database where it can.
+        bounds = reader.option("pushDownAggregate", "true").load().agg(
+            F.min(partition_column), F.max(partition_column)).first()
+        lo, hi = bounds[0], bounds[1]
         if lo is not None and hi is not None:
             reader = (
                 reader.option("partitionColumn", partition_column)
