@@ -89,6 +89,7 @@ def read_notes(
     jdbc_partition_column: str | None = None,
     jdbc_num_partitions: int = 8,
     csv_options: dict | None = None,
+    sas_encoding: str = "latin-1",
 ) -> DataFrame:
     """Load notes from any supported source and validate them.
 
@@ -116,7 +117,7 @@ def read_notes(
         elif kind == "sas7bdat":
             from chartsift.sources.sas import read_sas_folder
 
-            df = read_sas_folder(spark, name)
+            df = read_sas_folder(spark, name, encoding=sas_encoding)
         elif kind == "table":
             df = spark.read.table(name)
         else:
