@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartsift.operators.cohort import without_index_encounter
@@ -47,13 +47,26 @@ def seen_encounters(cohort_history: DataFrame) -> DataFrame:
         F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id")).distinct()
 
 
+def with_zero_rows(counted: DataFrame, seen: DataFrame) -> DataFrame:
+    """``counted`` (pat_enc_csn_id, note_count) plus a 0 row per ``seen`` encounter without one.
+
+    Both inputs are unioned and each encounter's few rows (one per patient,
+    plus its seen marker) are looked at together, so the counted rows are
+    computed once rather than again for an anti join.
+    """
+    both = counted.select("pat_enc_csn_id", "note_count", F.lit(1).alias("_counted")).unionByName(
+        seen.select("pat_enc_csn_id", F.lit(0).alias("note_count"), F.lit(0).alias("_counted")))
+    any_counted = F.max("_counted").over(Window.partitionBy("pat_enc_csn_id"))
+    return both.withColumn("_any", any_counted).filter(
+        (F.col("_counted") == 1) | (F.col("_any") == 0)).select("pat_enc_csn_id", "note_count")
+
+
 def positive_from_state(dates: DataFrame, seen: DataFrame) -> DataFrame:
     """nlp_positive rows from ``hit_dates`` and ``seen_encounters``."""
     counted = dates.groupBy("studyid", "index_pat_enc_csn_id").agg(
         F.count("note_date").cast("int").alias("note_count")
     ).select(F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id"), "note_count")
-    zero = seen.join(counted.select("pat_enc_csn_id"), "pat_enc_csn_id", "left_anti")
-    return counted.unionByName(zero.select("pat_enc_csn_id", F.lit(0).alias("note_count")))
+    return with_zero_rows(counted, seen)
 
 
 def nlp_positive(
@@ -74,8 +87,7 @@ def nlp_positive(
         F.col("hit_days").cast("int").alias("note_count"),
     )
     seen = seen_encounters(cohort_history)
-    zero = seen.join(counted.select("pat_enc_csn_id"), "pat_enc_csn_id", "left_anti")
-    out = counted.unionByName(zero.select("pat_enc_csn_id", F.lit(0).alias("note_count")))
+    out = with_zero_rows(counted, seen)
     if all_cohort:
         if cohort_ids is None:
             raise ValueError("all_cohort needs the cohort")
