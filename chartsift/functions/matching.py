@@ -138,6 +138,27 @@ def folded_pattern(regex: str) -> str:
     return "".join(out)
 
 
+def fold_text(text: str, table: dict) -> str:
+    """The case-folded copy of ``text`` used by folded rules (same length as ``text``).
+
+    ``str.lower`` is exact where it maps one character to one and agrees with
+    the table; the few characters where it does not are fixed afterwards, and
+    a text holding a character whose lower case is longer falls back to the
+    table itself.
+    """
+    if text.isascii():
+        return text.lower()
+    for code, letter in table.items():
+        ch = chr(code)
+        if ch in text:
+            low = ch.lower()
+            if len(low) != 1:
+                return text.translate(table)
+            if low != letter:
+                text = text.replace(ch, letter)
+    return text.lower()
+
+
 def _compiled(specs: tuple, flags: int) -> tuple:
     # re.compile keeps its own cache, so each pattern is parsed once per worker.
     out = []
@@ -162,8 +183,8 @@ def match_texts(texts: list, specs: tuple, flags: int, context: int, fold_table:
     rid, mno, cap, st, en, pre, post = [], [], [], [], [], [], []
     for text in texts:
         if text:
-            # Every replacement is one character, so offsets carry over.
-            folded = text.translate(fold_table) if any_fold else None
+            # Folding keeps every character's position, so offsets carry over.
+            folded = fold_text(text, fold_table) if any_fold else None
             for rule_id, rx, fold in rules:
                 k = 0
                 for m in rx.finditer(folded if fold else text):

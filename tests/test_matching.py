@@ -124,3 +124,20 @@ def test_folded_matching_equals_ignorecase(texts):
     got = flatten(match_texts(texts, fast, re.IGNORECASE, 2, ascii_fold_table()), 2)
     want = flatten(match_texts(texts, slow, re.IGNORECASE, 2), 2)
     assert got == want
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet="aZkKKſİıΣσςÉé😀 .", max_size=25))
+def test_fold_text_equals_table_translation(text):
+    from chartsift.functions.matching import ascii_fold_table, fold_text
+
+    table = ascii_fold_table()
+    folded = fold_text(text, table)
+    assert len(folded) == len(text)
+    for a, b in zip(text, folded):
+        # ASCII letters and their equivalents fold exactly as the table says;
+        # other characters may only change to a non-ASCII character.
+        if ord(a) in table or a.isascii():
+            assert b == table.get(ord(a), a)
+        else:
+            assert not b.isascii()
