@@ -98,3 +98,41 @@ def latest_revisions(notes: DataFrame) -> DataFrame:
     return notes.groupBy("note_id").agg(best).select(
         "note_id", *[F.col(f"_best.{c}").alias(c) for c in NOTE_OUTPUT if c != "note_id"]
     ).select(*NOTE_OUTPUT)
+
+
+
+# Reference SQL for ``feed_dates`` over ``note_feed``.
+NOTE_FEED_DATES_SQL = r"""
+WITH trimmed AS (
+  SELECT note_id, CAST(revision AS INTEGER) AS revision,
+         nullif(regexp_replace(note_date, '^\s+|\s+$', '', 'g'), '') AS nd,
+         nullif(regexp_replace(start_date, '^\s+|\s+$', '', 'g'), '') AS sd,
+         nullif(regexp_replace(end_date, '^\s+|\s+$', '', 'g'), '') AS ed
+  FROM note_feed
+), parsed AS (
+  SELECT *,
+    CAST(CASE WHEN regexp_full_match(nd, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(nd, '%Y-%m-%d')
+              WHEN regexp_full_match(nd, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(nd, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(nd, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(nd, '%m/%d/%Y')
+         END AS DATE) AS note_date,
+    CAST(CASE WHEN regexp_full_match(sd, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(sd, '%Y-%m-%d')
+              WHEN regexp_full_match(sd, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(sd, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(sd, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(sd, '%m/%d/%Y')
+         END AS DATE) AS start_date,
+    CAST(CASE WHEN regexp_full_match(ed, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(ed, '%Y-%m-%d')
+              WHEN regexp_full_match(ed, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(ed, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(ed, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(ed, '%m/%d/%Y')
+         END AS DATE) AS end_date
+  FROM trimmed
+)
+SELECT note_id, revision, note_date, start_date, end_date,
+       list_concat(
+         CASE WHEN nd IS NOT NULL AND note_date IS NULL THEN ['note_date'] ELSE []::VARCHAR[] END,
+         CASE WHEN sd IS NOT NULL AND start_date IS NULL THEN ['start_date'] ELSE []::VARCHAR[] END,
+         CASE WHEN ed IS NOT NULL AND end_date IS NULL THEN ['end_date'] ELSE []::VARCHAR[] END
+       ) AS bad_columns
+FROM parsed
+"""

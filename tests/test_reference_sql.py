@@ -5,10 +5,10 @@ import pytest
 from chartsift import jobs
 from chartsift.functions import tagging
 from chartsift.operators import cleaning, quality
-from chartsift.sources import notes
+from chartsift.sources import feed, notes
 from tests.helpers import duck_over, duck_rows, rows_of
 
-TABLES = ["index_notes", "history_notes", "lexicon", "cleaning_rules", "tag_rules"]
+TABLES = ["index_notes", "history_notes", "lexicon", "cleaning_rules", "tag_rules", "note_feed"]
 
 CASES = [
     (jobs.validated_index_notes, notes.VALIDATED_INDEX_NOTES_SQL),
@@ -24,6 +24,7 @@ CASES = [
     (jobs.duplicate_note_rows, quality.DUPLICATE_NOTE_ROWS_SQL),
     (jobs.encounter_patient_conflicts, quality.ENCOUNTER_PATIENT_CONFLICTS_SQL),
     (jobs.lexicon_duplicates, quality.LEXICON_DUPLICATES_SQL),
+    (jobs.note_feed_dates, feed.NOTE_FEED_DATES_SQL),
 ]
 
 
