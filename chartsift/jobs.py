@@ -533,3 +533,22 @@ def note_feed_latest(spark: SparkSession, folder: str, store_dir: str | None = N
     merged = incoming if stored is None else stored.unionByName(incoming)
     table.commit(latest_revisions(merged))
     return table.read()
+
+
+# -- own additions -----------------------------------------------------------------------------------------
+def note_type_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which kinds of notes carry the features: per input and note type, the share with a tagged hit."""
+    from chartsift.functions.matching import find_hits
+
+    lex = lexicon_table(spark, folder)
+    entries = lexicon_rules(lex)
+    labelled = [r["rule_id"] for r in _labelled_lexicon(spark, folder).filter(
+        F.col("concept_term").isNotNull()).select("rule_id").collect()]
+    rules = cleaning_config(spark, folder)
+    parts = []
+    for source, table, history in (("index", "index_notes", False), ("history", "history_notes", True)):
+        notes = spread(validate_notes(read_table(spark, folder, table), "note_type", history=history))
+        cleaned = _cleaning.clean_notes(notes, rules)
+        parts.append(cleaned.select(F.lit(source).alias("source"), "note_type",
+                                    find_hits(F.col("note_text"), entries).alias("hits")))
+    return _reports.note_type_hit_rates(parts[0].unionByName(parts[1]), labelled)

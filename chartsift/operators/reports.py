@@ -217,3 +217,19 @@ def run_summary(counts: dict[str, DataFrame]) -> DataFrame:
         .alias(f"m{i}") for i, (name, df) in enumerate(counts.items())
     ])
     return one.select(F.explode(F.array(*[F.col(f"m{i}") for i in range(len(counts))])).alias("m")).select("m.*")
+
+
+def note_type_hit_rates(notes_with_hits: DataFrame, labelled_rule_ids: list[int]) -> DataFrame:
+    """Per input and note type: note rows, rows with a tagged hit, and their share.
+
+    ``notes_with_hits`` holds ``source``, ``note_type`` and the matcher's
+    per-note ``hits`` array; a row counts when any hit's rule carries a label,
+    which is tested on the array itself, so hits are never exploded.
+    """
+    labelled = F.array(*[F.lit(int(r)) for r in labelled_rule_ids]) if labelled_rule_ids \
+        else F.array().cast("array<int>")
+    tagged = F.exists("hits", lambda h: F.array_contains(labelled, h["rule_id"]))
+    return notes_with_hits.groupBy("source", "note_type").agg(
+        F.count(F.lit(1)).alias("notes"),
+        F.sum(F.when(tagged, 1).otherwise(0)).cast("bigint").alias("tagged_notes"),
+    ).withColumn("tagged_share", (F.col("tagged_notes") / F.col("notes")).cast("double"))

@@ -176,3 +176,23 @@ def test_frequent_contexts_equal_brute_force(spark, sf001):
     got = {(r["context"], r["note_count"], r["hit_count"]) for r in jobs.frequent_hit_contexts(spark, sf001).collect()}
     assert got == want
     assert lex.count() > 0
+
+
+def test_note_type_hit_rates_equal_brute_force(spark, sf001):
+    import pandas as pd
+
+    rules = [(r.kind, r.pattern) for r in
+             pd.read_parquet(f"{sf001}/cleaning_rules.parquet").sort_values("rule_id").itertuples()]
+    labelled = {r["rule_id"] for r in jobs.lexicon_labels(spark, sf001).collect() if r["concept_term"]}
+    lex = pd.read_parquet(f"{sf001}/lexicon.parquet")
+    compiled = [re.compile(r.regex, re.I) for r in lex.itertuples() if int(r.rule_id) in labelled]
+    want = {}
+    for source, table in (("index", "index_notes"), ("history", "history_notes")):
+        for row in pd.read_parquet(f"{sf001}/{table}.parquet").itertuples():
+            text = py_clean(row.note_text, rules)
+            hit = any(m.end() > m.start() for rx in compiled for m in rx.finditer(text))
+            n, t = want.get((source, row.note_type), (0, 0))
+            want[(source, row.note_type)] = (n + 1, t + int(hit))
+    got = {(r["source"], r["note_type"]): (r["notes"], r["tagged_notes"])
+           for r in jobs.note_type_hit_rates(spark, sf001).collect()}
+    assert got == want
