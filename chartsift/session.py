@@ -33,13 +33,17 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
 def keep(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder (the normal case on a cluster) this is a reliable
-    checkpoint: the rows are written to the shared folder, so a lost executor
-    does not force recomputing them. Without one (a bare local session) the
-    rows are persisted in memory and on disk instead.
+    With a checkpoint folder (the normal case on a cluster) the rows are
+    written once as Parquet below it and read back, so a lost executor does
+    not force recomputing them and the plan runs a single time (an eager
+    ``checkpoint()`` of an unpersisted plan would compute it twice). Without
+    one (a bare local session) the rows are persisted in memory and on disk.
     """
-    if has_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
+        path = scratch_dir(spark, "kept")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     from pyspark import StorageLevel
 
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
