@@ -62,11 +62,11 @@ def with_zero_rows(counted: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def positive_from_state(dates: DataFrame, seen: DataFrame) -> DataFrame:
-    """nlp_positive rows from ``hit_dates`` and ``seen_encounters``."""
+    """nlp_positive rows from hit dates and seen encounters (repeats allowed in both)."""
     counted = dates.groupBy("studyid", "index_pat_enc_csn_id").agg(
-        F.count("note_date").cast("int").alias("note_count")
+        F.count_distinct("note_date").cast("int").alias("note_count")
     ).select(F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id"), "note_count")
-    return with_zero_rows(counted, seen)
+    return with_zero_rows(counted, seen.select("pat_enc_csn_id").distinct())
 
 
 def nlp_positive(

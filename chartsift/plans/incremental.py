@@ -111,11 +111,21 @@ class IncrementalBuild:
         if version is None or not self.state.has_version(version):
             self.state.commit(insert_new(self.state.read(), rows, STATE_KEYS), version)
         state = self.state.read(STATE_SCHEMA)
-        touched = batch_seen.select(F.col("pat_enc_csn_id").alias("index_pat_enc_csn_id")).distinct()
-        mine = state.join(touched, "index_pat_enc_csn_id", "left_semi")
+        return self.upsert_counts(
+            batch_seen,
+            state.filter(F.col("kind") == "date").select("studyid", "index_pat_enc_csn_id", "note_date"),
+            state.filter(F.col("kind") == "seen").select(F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id")),
+            version,
+        )
+
+    def upsert_counts(self, batch_seen: DataFrame, all_dates: DataFrame, all_seen: DataFrame,
+                      version: int | None = None) -> int:
+        """Recompute the counts of the encounters a batch touched from the state; upsert them."""
+        touched = batch_seen.select("pat_enc_csn_id").distinct()
         fresh = features.positive_from_state(
-            mine.filter(F.col("kind") == "date").select("studyid", "index_pat_enc_csn_id", "note_date"),
-            mine.filter(F.col("kind") == "seen").select(F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id")),
+            all_dates.join(touched.select(F.col("pat_enc_csn_id").alias("index_pat_enc_csn_id")),
+                           "index_pat_enc_csn_id", "left_semi"),
+            all_seen.join(touched, "pat_enc_csn_id", "left_semi"),
         )
         return self.positive.commit(upsert(self.positive.read(), fresh, "pat_enc_csn_id"), version)
 
@@ -146,9 +156,14 @@ def merge_in_batches(inc: IncrementalBuild, history: DataFrame, batch: Column, w
         seen = keep(parts["seen"])
         keys = [r["batch"] for r in seen.select("batch").distinct().orderBy("batch").collect()]
         order = keys + (keys[-1:] if repeat_last else [])
+        # The state after a batch is every contribution up to it, which is
+        # kept already, so only the counts are written batch by batch.
         for k in order:
-            inc.apply_positive_rows(dates.filter(F.col("batch") == F.lit(k)).drop("batch"),
-                                    seen.filter(F.col("batch") == F.lit(k)).drop("batch"))
+            inc.upsert_counts(
+                seen.filter(F.col("batch") == F.lit(k)).drop("batch"),
+                dates.filter(F.col("batch") <= F.lit(k)).drop("batch"),
+                seen.filter(F.col("batch") <= F.lit(k)).drop("batch"),
+            )
 
 
 def filing_month(history: DataFrame) -> Column:

@@ -97,14 +97,20 @@ def read_notes(
     given; a Spark or pandas DataFrame; otherwise a path or catalog table name,
     whose format is ``fmt`` or taken from its suffix (``.csv``, ``.parquet``,
     ``.sas7bdat``); a name without a known suffix is read as a catalog table.
+    Inputs read here that arrive in fewer splits than the cluster has cores
+    (a multi-line CSV file cannot be split, a JDBC read without a partition
+    column is one slice) are spread before the text work; a DataFrame passed
+    in is used as it is.
     """
+    from chartsift.session import spread
+
+    if isinstance(source, DataFrame) and jdbc_url is None:
+        return validate_notes(source, *extra_cols, history=history)
     if jdbc_url is not None:
         df = read_jdbc_table(
             spark, jdbc_url, source, jdbc_properties or {},
             partition_column=jdbc_partition_column, num_partitions=jdbc_num_partitions,
         )
-    elif isinstance(source, DataFrame):
-        df = source
     elif hasattr(source, "to_records") and hasattr(source, "columns"):
         df = spark.createDataFrame(source)
     else:
@@ -122,7 +128,7 @@ def read_notes(
             df = spark.read.table(name)
         else:
             raise ValueError(f"unknown note source format: {kind}")
-    return validate_notes(df, *extra_cols, history=history)
+    return spread(validate_notes(df, *extra_cols, history=history))
 
 
 def _suffix_format(name: str) -> str | None:
