@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.functions.config import LexiconRule, TagRule
-from chartsift.functions.matching import find_hits
+from chartsift.functions.matching import find_hits, find_hits_jvm
 from chartsift.functions.tagging import lexicon_labels, lexicon_labels_multilabel
 
 HIT_COLUMNS = ["rule_id", "match_no", "concept", "term", "capture"]
@@ -20,6 +20,7 @@ def concept_hits(
     ignore_case: bool = True,
     context: int = 0,
     keep_text: bool = False,
+    engine: str = "python",
 ) -> DataFrame:
     """One row per (note row, lexicon rule, match) of the cleaned ``note_text``.
 
@@ -28,9 +29,20 @@ def concept_hits(
     context size, ``precontext, postcontext``. The lexicon's concept and term
     come from a broadcast join on ``rule_id``; the lexicon is a configuration
     table whose size was checked when its rules were collected.
+
+    ``engine="jvm"`` matches rules in portable syntax with Spark's own regular
+    expressions (no context offsets there, so it needs ``context=0``).
     """
     note_cols = [c for c in notes.columns if keep_text or c != "note_text"]
-    hits = notes.withColumn("_hits", find_hits(F.col("note_text"), rules, ignore_case, context))
+    if engine == "jvm":
+        if context > 0:
+            raise ValueError("the JVM matcher gives no offsets; use the Python matcher for context")
+        found = find_hits_jvm(F.col("note_text"), rules, ignore_case)
+    elif engine == "python":
+        found = find_hits(F.col("note_text"), rules, ignore_case, context)
+    else:
+        raise ValueError(f"unknown matcher engine: {engine}")
+    hits = notes.withColumn("_hits", found)
     exploded = hits.select(*note_cols, F.inline("_hits"))
     lex = F.broadcast(lexicon.select("rule_id", "concept", "term"))
     extra = CONTEXT_COLUMNS if context > 0 else []

@@ -49,7 +49,9 @@ class BuildOptions:
     each hit; above 0 the nlp_regex audit table is built. ``window``: keep only
     history notes inside their look-back window. ``all_cohort``: give cohort
     encounters without any history a zero row in nlp_positive.
-    ``ignore_case``: case-insensitive lexicon matching.
+    ``ignore_case``: case-insensitive lexicon matching. ``engine``: "python"
+    (Python regular expressions, the default) or "jvm" (Spark's own for rules
+    in portable syntax; builds without context only).
     """
 
     multilabel: bool = False
@@ -57,6 +59,7 @@ class BuildOptions:
     window: bool = False
     all_cohort: bool = False
     ignore_case: bool = True
+    engine: str = "python"
 
 
 @dataclass
@@ -118,6 +121,7 @@ class FeatureBuild:
             notes, self.lexicon_entries, self._lexicon_df,
             ignore_case=self.options.ignore_case, context=self.options.context,
             keep_text=self.options.context > 0,
+            engine=self.options.engine if self.options.context <= 0 else "python",
         )
 
     @cached_property
