@@ -40,12 +40,17 @@ class MissingColumnsError(ValueError):
     """A note table lacks required columns."""
 
 
-def validate_notes(df: DataFrame, *extra_cols: str, history: bool = False) -> DataFrame:
+def validate_notes(
+    df: DataFrame, *extra_cols: str, history: bool = False, date_format: str | None = None
+) -> DataFrame:
     """Normalise headers, require the note columns, keep and type only them.
 
     ``history=True`` also requires ``index_pat_enc_csn_id``. Extra required
     columns may be named in ``extra_cols``. Values are never changed beyond the
-    cast to the column's note type; rows are never filtered.
+    cast to the column's note type; rows are never filtered. Text dates are
+    read as ``yyyy-MM-dd`` or in ``date_format`` (a Spark datetime pattern
+    such as ``MM/dd/yyyy``); a value that is not a date in that form fails the
+    job rather than becoming null.
     """
     lowered = [c.lower() for c in df.columns]
     df = df.toDF(*lowered)
@@ -61,7 +66,11 @@ def validate_notes(df: DataFrame, *extra_cols: str, history: bool = False) -> Da
         typ = _TYPES.get(name)
         c = F.col(name)
         if typ is not None and df.schema[name].dataType != typ:
-            c = c.cast(typ)
+            is_text = isinstance(df.schema[name].dataType, T.StringType)
+            if isinstance(typ, T.DateType) and is_text and date_format:
+                c = F.to_date(c, date_format)
+            else:
+                c = c.cast(typ)
         cols.append(c.alias(name))
     return df.select(*cols)
 
@@ -90,6 +99,7 @@ def read_notes(
     jdbc_num_partitions: int = 8,
     csv_options: dict | None = None,
     sas_encoding: str = "latin-1",
+    date_format: str | None = None,
 ) -> DataFrame:
     """Load notes from any supported source and validate them.
 
@@ -105,7 +115,7 @@ def read_notes(
     from chartsift.session import spread
 
     if isinstance(source, DataFrame) and jdbc_url is None:
-        return validate_notes(source, *extra_cols, history=history)
+        return validate_notes(source, *extra_cols, history=history, date_format=date_format)
     if jdbc_url is not None:
         df = read_jdbc_table(
             spark, jdbc_url, source, jdbc_properties or {},
@@ -128,7 +138,7 @@ def read_notes(
             df = spark.read.table(name)
         else:
             raise ValueError(f"unknown note source format: {kind}")
-    return spread(validate_notes(df, *extra_cols, history=history))
+    return spread(validate_notes(df, *extra_cols, history=history, date_format=date_format))
 
 
 def _suffix_format(name: str) -> str | None:
