@@ -185,6 +185,12 @@ class FeatureBuild:
     def nlp_model(self) -> DataFrame:
         return features.nlp_model(self.tagged_history_hits)
 
+    @property
+    def nlp_model_rows(self) -> DataFrame:
+        """nlp_model's (encounter, date, label) rows before de-duplication."""
+        return without_index_encounter(self.tagged_history_hits).select(
+            "index_pat_enc_csn_id", "note_date", "concept_term")
+
     @property
     def nlp_index(self) -> DataFrame:
         return features.nlp_index(self.tagged_index_hits)

@@ -7,8 +7,11 @@ and restart neither loses nor repeats a row:
 * ``stream_concept_hits`` appends hits through the file sink, which commits
   each micro-batch exactly once;
 * ``stream_cleaning_counts`` keeps running counts in Spark's state store;
-* ``stream_nlp_model`` and ``stream_nlp_positive`` merge each micro-batch
-  into stored tables under the batch id, so a replayed batch is skipped.
+* ``stream_nlp_model`` drops triples it has already seen with streaming
+  deduplication (the keys live in the state store) and appends only new ones
+  through the file sink;
+* ``stream_nlp_positive`` merges each micro-batch into stored tables under
+  the batch id, so a replayed batch is skipped.
 """
 
 from __future__ import annotations
@@ -92,10 +95,21 @@ def _incremental_stream(
             .trigger(availableNow=True).start())
 
 
-def stream_nlp_model(spark, build: FeatureBuild, source: str, schema, store: str, checkpoint: str,
+def stream_nlp_model(spark, build: FeatureBuild, source: str, schema, sink: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep ``<store>/nlp_model`` equal to nlp_model over the history arrived so far."""
-    return _incremental_stream(spark, build, source, schema, store, checkpoint, "model", max_files_per_trigger)
+    """Append to the Parquet table ``sink`` every nlp_model triple the first time it appears.
+
+    The cohort is fixed before the stream starts (a static side of the gate).
+    Arriving history rows are gated, cleaned, matched and tagged; leaked notes
+    of the index encounter are dropped; ``dropDuplicates`` keeps each
+    (encounter, date, label) once across all micro-batches and restarts.
+    """
+    _ = build.cohort_ids
+    arrived = read_history_stream(spark, source, schema, max_files_per_trigger)
+    triples = build.with_history(arrived).nlp_model_rows
+    return (triples.dropDuplicates(["index_pat_enc_csn_id", "note_date", "concept_term"])
+            .writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start(sink))
 
 
 def stream_nlp_positive(spark, build: FeatureBuild, source: str, schema, store: str, checkpoint: str,
