@@ -10,8 +10,9 @@ and restart neither loses nor repeats a row:
 * ``stream_nlp_model`` drops triples it has already seen with streaming
   deduplication (the keys live in the state store) and appends only new ones
   through the file sink;
-* ``stream_nlp_positive`` merges each micro-batch into stored tables under
-  the batch id, so a replayed batch is skipped.
+* ``stream_nlp_positive`` keeps de-duplicated hit dates and their counts in
+  the state store and commits the counts under the batch id, so a replayed
+  batch is skipped.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from chartsift.functions.config import CleaningRules, lexicon_rules
 from chartsift.operators.cleaning import clean_notes, fired_rules
 from chartsift.operators.extract import concept_hits
 from chartsift.plans.build import FeatureBuild
-from chartsift.plans.incremental import IncrementalBuild
 from chartsift.plans.tables import StoredTable
 from chartsift.sources.notes import as_note_rows, validate_notes
 
@@ -77,24 +77,6 @@ def stream_cleaning_counts(
             .foreachBatch(commit).trigger(availableNow=True).start())
 
 
-def _incremental_stream(
-    spark: SparkSession, build: FeatureBuild, source: str, schema, store: str, checkpoint: str,
-    what: str, max_files_per_trigger: int | None,
-) -> StreamingQuery:
-    inc = IncrementalBuild(build, store)
-    _ = build.cohort_ids  # the cohort is fixed before the stream starts
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if what == "model":
-            inc.merge_model(batch, batch_id)
-        else:
-            inc.apply_positive(batch, batch_id)
-
-    return (read_history_stream(spark, source, schema, max_files_per_trigger).writeStream
-            .option("checkpointLocation", checkpoint).foreachBatch(merge)
-            .trigger(availableNow=True).start())
-
-
 def stream_nlp_model(spark, build: FeatureBuild, source: str, schema, sink: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append to the Parquet table ``sink`` every nlp_model triple the first time it appears.
@@ -112,7 +94,48 @@ def stream_nlp_model(spark, build: FeatureBuild, source: str, schema, sink: str,
             .trigger(availableNow=True).start(sink))
 
 
+POSITIVE_GROUPS_SCHEMA = "index_pat_enc_csn_id bigint, studyid bigint, kind string, dates bigint"
+
+
 def stream_nlp_positive(spark, build: FeatureBuild, source: str, schema, store: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep ``<store>/nlp_positive`` equal to nlp_positive over the history arrived so far."""
-    return _incremental_stream(spark, build, source, schema, store, checkpoint, "positive", max_files_per_trigger)
+    """Keep per-(encounter, patient) hit-date counts of arriving history in the state store.
+
+    Arriving rows are gated to the fixed cohort. Each (encounter, patient,
+    date) with a hit, and each encounter with history (a 'seen' marker), is
+    kept once by streaming de-duplication, so a repeated or late row never
+    counts a date twice; the counts per group are then a streaming
+    aggregation. After every micro-batch the full counts are committed to the
+    stored table ``store`` under the batch id; ``positive_counts`` turns them
+    into nlp_positive rows.
+    """
+    _ = build.cohort_ids
+    arrived = build.with_history(read_history_stream(spark, source, schema, max_files_per_trigger))
+    dated = arrived.history_hits.filter(
+        F.col("studyid").isNotNull() & F.col("index_pat_enc_csn_id").isNotNull()
+    ).select("index_pat_enc_csn_id", "studyid", F.lit("date").alias("kind"), "note_date")
+    seen = arrived.cohort_history.filter(F.col("index_pat_enc_csn_id").isNotNull()).select(
+        "index_pat_enc_csn_id", F.lit(None).cast("bigint").alias("studyid"), F.lit("seen").alias("kind"),
+        F.lit(None).cast("date").alias("note_date"))
+    groups = (dated.unionByName(seen)
+              .dropDuplicates(["index_pat_enc_csn_id", "studyid", "kind", "note_date"])
+              .groupBy("index_pat_enc_csn_id", "studyid", "kind")
+              .agg(F.count("note_date").alias("dates")))
+    table_path = store
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        StoredTable(batch.sparkSession, table_path).commit(batch, batch_id)
+
+    return (groups.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+            .foreachBatch(commit).trigger(availableNow=True).start())
+
+
+def positive_counts(groups: DataFrame) -> DataFrame:
+    """nlp_positive rows from the group counts kept by ``stream_nlp_positive``."""
+    from chartsift.operators.features import with_zero_rows
+
+    counted = groups.filter(F.col("kind") == "date").select(
+        F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id"), F.col("dates").cast("int").alias("note_count"))
+    seen = groups.filter(F.col("kind") == "seen").select(
+        F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id")).distinct()
+    return with_zero_rows(counted, seen)
