@@ -82,7 +82,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     round-robin once.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the input as it is.
+        return df
+    if current < target:
         return df.repartition(target)
     return df
