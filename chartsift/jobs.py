@@ -291,6 +291,12 @@ def encounter_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
         b.cohort, b.nlp_positive, _reports.encounter_label_days(b.nlp_model), list(DEFAULT_LABELS))
 
 
+def label_first_documented(spark: SparkSession, folder: str) -> DataFrame:
+    """How long before the index date each label was first documented, per cohort encounter."""
+    b = build(spark, folder)
+    return _reports.label_first_documented(b.nlp_model, _reports.index_dates(b.index_rows))
+
+
 def label_recency(spark: SparkSession, folder: str) -> DataFrame:
     b = build(spark, folder)
     return _reports.label_recency(b.nlp_model, _reports.index_dates(b.index_rows))

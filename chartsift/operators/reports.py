@@ -233,3 +233,13 @@ def note_type_hit_rates(notes_with_hits: DataFrame, labelled_rule_ids: list[int]
         F.count(F.lit(1)).alias("notes"),
         F.sum(F.when(tagged, 1).otherwise(0)).cast("bigint").alias("tagged_notes"),
     ).withColumn("tagged_share", (F.col("tagged_notes") / F.col("notes")).cast("double"))
+
+
+def label_first_documented(nlp_model: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per encounter and label: the earliest labelled prior date and its distance to the index date."""
+    first = nlp_model.filter(F.col("note_date").isNotNull()).groupBy(
+        "index_pat_enc_csn_id", "concept_term").agg(F.min("note_date").alias("first_date"))
+    d = dates.select(F.col("pat_enc_csn_id").alias("index_pat_enc_csn_id"), "index_date")
+    return first.join(d, "index_pat_enc_csn_id").select(
+        "index_pat_enc_csn_id", "concept_term", "first_date",
+        F.datediff("index_date", "first_date").cast("int").alias("days_before"))

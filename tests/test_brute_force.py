@@ -215,3 +215,16 @@ def test_jvm_matcher_agrees_with_python_matcher(spark, data_root, folder_name, i
         return Counter(tuple(r) for r in hits.select(*cols).collect())
 
     assert run("jvm") == run("python")
+
+
+def test_label_first_documented_equals_brute_force(spark, sf001):
+    model = [r for r in jobs.nlp_model(spark, sf001).collect() if r["note_date"] is not None]
+    index = pd.read_parquet(f"{sf001}/index_notes.parquet")
+    index_date = index.dropna(subset=["note_date"]).groupby("pat_enc_csn_id")["note_date"].min().to_dict()
+    first = {}
+    for r in model:
+        k = (r["index_pat_enc_csn_id"], r["concept_term"])
+        first[k] = min(first.get(k, r["note_date"]), r["note_date"])
+    want = {(e, lab, d, (index_date[e] - d).days) for (e, lab), d in first.items() if e in index_date}
+    got = {tuple(r) for r in jobs.label_first_documented(spark, sf001).collect()}
+    assert got == want and len(got) > 0
