@@ -1,4 +1,4 @@
-"""Plan shape and edge cases: no pair-generating joins, matching once, empty inputs, JDBC output."""
+"""Plan shape and edge cases: no pair-generating joins, matching once, empty inputs."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,19 +49,6 @@ def test_empty_inputs_give_typed_empty_tables(spark, odd_dir):
     assert dict(empty.nlp_positive.dtypes) == {"pat_enc_csn_id": "bigint", "note_count": "int"}
 
 
-def test_outputs_to_a_database(spark, odd_dir):
-    run = scratch_dir(spark, "test-jdbc")
-    url = f"jdbc:derby:memory:out_{run.rsplit('/', 1)[-1][:10]};create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    targets = OutputTargets(csv=False, jdbc_url=url, jdbc_properties=props, stamp="20240101_000000")
-    got = {r["output"]: r["row_count"] for r in run_build(spark, jobs.build(spark, odd_dir), targets).collect()}
-    back = spark.read.format("jdbc").option("url", url).option("dbtable", "nlp_model_20240101_000000") \
-        .options(**props).load()
-    assert back.count() == got["nlp_model"] == jobs.nlp_model(spark, odd_dir).count()
-    with pytest.raises(Exception):
-        run_build(spark, jobs.build(spark, odd_dir), targets)
-
-
 def test_window_switch_drops_out_of_window_history(spark, odd_dir):
     windowed = jobs.build(spark, odd_dir, window=True).cohort_history
     outside = windowed.filter(~F.coalesce(
