@@ -2,8 +2,11 @@
 
 Files are written through Spark's commit protocol, so a table's folder only
 shows its part files once the whole write has committed (then ``_SUCCESS``
-appears). A restarted run treats a folder with ``_SUCCESS`` as done and
-rewrites one without it.
+appears); a job that fails first leaves no visible data files. A restarted
+run treats a folder with ``_SUCCESS`` as done and completes one without it
+by writing into it again; nothing is ever deleted. A folder holding data
+files but no ``_SUCCESS`` (a crash in the middle of the final commit) cannot
+be completed safely and stops the run with an error naming it.
 """
 
 from __future__ import annotations
@@ -56,10 +59,39 @@ def read_text_file(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds files that readers would see (not ``_``- or ``.``-prefixed)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
+def resume_mode(spark: SparkSession, path: str) -> str | None:
+    """How to write ``path`` in a possibly restarted run: None when it is done already.
+
+    "errorifexists" for a new folder, "append" for one a failed write left
+    without data files; a folder with data files but no commit marker is an
+    error, since completing it would need removing files.
+    """
+    if is_complete(spark, path):
+        return None
+    if not path_exists(spark, path):
+        return "errorifexists"
+    if has_data_files(spark, path):
+        raise RuntimeError(f"{path} holds files of an uncommitted write; move it aside to rerun")
+    return "append"
+
+
 def write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` unless a committed copy is there; read it back."""
-    if not is_complete(spark, path):
-        df.write.mode("overwrite").parquet(path)
+    mode = resume_mode(spark, path)
+    if mode is not None:
+        df.write.mode(mode).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -76,13 +108,13 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table as CSV: header line, ISO dates, empty fields for nulls.
 
     Text is quoted where needed (doubled quotes inside) and never trimmed. The
     folder holds one part file per task, each with the header line.
     """
-    writer = df.write.mode("overwrite" if overwrite else "errorifexists")
+    writer = df.write.mode(mode)
     for k, v in CSV_WRITE_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)

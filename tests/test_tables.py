@@ -51,3 +51,19 @@ def test_incomplete_versions_are_ignored(spark):
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/v00000007-deadbeef")
     assert table.version() == 0
     assert rows(table.read()) == Counter({(1, None, "anger"): 1})
+
+
+def test_resume_mode_never_needs_deleting(spark):
+    import pytest
+
+    from chartsift.plans.sinks import resume_mode, write_text_file
+
+    root = scratch_dir(spark, "test-resume")
+    assert resume_mode(spark, f"{root}/new") == "errorifexists"
+    write_text_file(spark, f"{root}/cut/_temporary/0/part-0", "x")
+    assert resume_mode(spark, f"{root}/cut") == "append"
+    write_text_file(spark, f"{root}/half/part-00000.csv", "x")
+    with pytest.raises(RuntimeError):
+        resume_mode(spark, f"{root}/half")
+    spark.range(1).write.parquet(f"{root}/done")
+    assert resume_mode(spark, f"{root}/done") is None
