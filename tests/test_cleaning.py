@@ -9,6 +9,8 @@ from chartsift.operators.cleaning import cleaning_counts, clean_notes, custom_cl
 RULES = CleaningRules(exclude=("no show",), boilerplate=("smoking tobacco use: (?:never smoker|not assessed)",))
 BOILER = "Smoking tobacco USE: never-smoker today"
 
+# Made-up note snippets for the test: null, line endings, exclusion phrases at
+# the 100-character edge, and boilerplate once and twice.
 CASES = [
     (None, "", None),
     ("a\nb", "a  b", None),
