@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or keep progress (streaming checkpoints,
     restartable outputs) work below this folder, so that it is shared by all
-    executors. It is read from the session and never invented here.
+    executors. It is read from the session. Only a local-mode session (one
+    machine, so a local folder is shared by definition) without the setting
+    gets a fresh temporary folder; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chartsift-ckpt-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; give the session a shared "
