@@ -136,3 +136,49 @@ SELECT note_id, revision, note_date, start_date, end_date,
        ) AS bad_columns
 FROM parsed
 """
+
+# Reference SQL for ``valid_notes(typed_feed(note_feed))``: rows whose ids are
+# ASCII digits fitting a bigint (or empty) and whose dates parse (or are empty).
+NOTE_FEED_INGEST_SQL = r"""
+WITH trimmed AS (
+  SELECT *,
+         nullif(regexp_replace(note_id, '^\s+|\s+$', '', 'g'), '') AS v_note,
+         nullif(regexp_replace(studyid, '^\s+|\s+$', '', 'g'), '') AS v_study,
+         nullif(regexp_replace(index_pat_enc_csn_id, '^\s+|\s+$', '', 'g'), '') AS v_index,
+         nullif(regexp_replace(pat_enc_csn_id, '^\s+|\s+$', '', 'g'), '') AS v_enc,
+         nullif(regexp_replace(note_date, '^\s+|\s+$', '', 'g'), '') AS nd,
+         nullif(regexp_replace(start_date, '^\s+|\s+$', '', 'g'), '') AS sd,
+         nullif(regexp_replace(end_date, '^\s+|\s+$', '', 'g'), '') AS ed
+  FROM note_feed
+), parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(v_note, '[0-9]+') THEN TRY_CAST(v_note AS BIGINT) END AS i_note,
+    CASE WHEN regexp_full_match(v_study, '[0-9]+') THEN TRY_CAST(v_study AS BIGINT) END AS i_study,
+    CASE WHEN regexp_full_match(v_index, '[0-9]+') THEN TRY_CAST(v_index AS BIGINT) END AS i_index,
+    CASE WHEN regexp_full_match(v_enc, '[0-9]+') THEN TRY_CAST(v_enc AS BIGINT) END AS i_enc,
+    CAST(CASE WHEN regexp_full_match(nd, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(nd, '%Y-%m-%d')
+              WHEN regexp_full_match(nd, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(nd, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(nd, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(nd, '%m/%d/%Y')
+         END AS DATE) AS d_note,
+    CAST(CASE WHEN regexp_full_match(sd, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(sd, '%Y-%m-%d')
+              WHEN regexp_full_match(sd, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(sd, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(sd, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(sd, '%m/%d/%Y')
+         END AS DATE) AS d_start,
+    CAST(CASE WHEN regexp_full_match(ed, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(ed, '%Y-%m-%d')
+              WHEN regexp_full_match(ed, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(ed, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(ed, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(ed, '%m/%d/%Y')
+         END AS DATE) AS d_end
+  FROM trimmed
+)
+SELECT i_note AS note_id, i_study AS studyid, i_index AS index_pat_enc_csn_id, i_enc AS pat_enc_csn_id,
+       d_note AS note_date, nullif(note_text, '') AS note_text, d_start AS start_date, d_end AS end_date,
+       CAST(revision AS INTEGER) AS revision, extracted_at
+FROM parsed
+WHERE (v_note IS NULL OR i_note IS NOT NULL) AND (v_study IS NULL OR i_study IS NOT NULL)
+  AND (v_index IS NULL OR i_index IS NOT NULL) AND (v_enc IS NULL OR i_enc IS NOT NULL)
+  AND (nd IS NULL OR d_note IS NOT NULL) AND (sd IS NULL OR d_start IS NOT NULL)
+  AND (ed IS NULL OR d_end IS NOT NULL)
+"""

@@ -25,6 +25,7 @@ CASES = [
     (jobs.encounter_patient_conflicts, quality.ENCOUNTER_PATIENT_CONFLICTS_SQL),
     (jobs.lexicon_duplicates, quality.LEXICON_DUPLICATES_SQL),
     (jobs.note_feed_dates, feed.NOTE_FEED_DATES_SQL),
+    (jobs.note_feed_ingest, feed.NOTE_FEED_INGEST_SQL),
 ]
 
 
