@@ -182,3 +182,15 @@ WHERE (v_note IS NULL OR i_note IS NOT NULL) AND (v_study IS NULL OR i_study IS
   AND (nd IS NULL OR d_note IS NOT NULL) AND (sd IS NULL OR d_start IS NOT NULL)
   AND (ed IS NULL OR d_end IS NOT NULL)
 """
+
+# Reference SQL for ``latest_revisions`` over the valid feed rows: per note_id
+# the highest revision, then the latest extraction, remaining ties broken by
+# the other columns in order, larger value first.
+NOTE_FEED_LATEST_SQL = "WITH valid AS (" + NOTE_FEED_INGEST_SQL + r""")
+SELECT * FROM valid
+QUALIFY row_number() OVER (
+  PARTITION BY note_id
+  ORDER BY revision DESC NULLS LAST, extracted_at DESC NULLS LAST, studyid DESC NULLS LAST,
+           index_pat_enc_csn_id DESC NULLS LAST, pat_enc_csn_id DESC NULLS LAST, note_date DESC NULLS LAST,
+           note_text DESC NULLS LAST, start_date DESC NULLS LAST, end_date DESC NULLS LAST) = 1
+"""

@@ -26,6 +26,7 @@ CASES = [
     (jobs.lexicon_duplicates, quality.LEXICON_DUPLICATES_SQL),
     (jobs.note_feed_dates, feed.NOTE_FEED_DATES_SQL),
     (jobs.note_feed_ingest, feed.NOTE_FEED_INGEST_SQL),
+    (jobs.note_feed_latest, feed.NOTE_FEED_LATEST_SQL),
 ]
 
 
