@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from chartsift.llm.blocks import in_blocks
 from chartsift.llm.groups import components
+from chartsift.llm.membership import listed, unlisted
 from chartsift.llm.texts import range_hashes, shingle_hashes, text_slices, word_hashes
 from chartsift.session import keep
 
@@ -198,11 +199,11 @@ def near_duplicates(
 
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
     placed = candidates.join(sizes, "component").select(
-        F.col("node").alias("text_id"), F.col("component").alias("candidates"), "parts", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
+        F.col("node").alias("doc_id"), F.col("component").alias("candidates"), "parts", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
     )
     sets = (
-        docs.join(placed, docs.doc_id == placed.text_id)
-        .select("text_id", "candidates", "part", "parts", "text")
+        listed(docs, placed)
+        .select(F.col("doc_id").alias("text_id"), "candidates", "part", "parts", "text")
         .mapInArrow(_shingle_sets(words), "text_id long, candidates long, part int, parts int, shingles array<long>")
     )
     sets = _paired_parts(sets)
@@ -228,10 +229,10 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Rows without a doc_id stay. If several rows share the doc_id that stays, one of them does.
     """
     docs = docs.select("*")
-    extra = near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti")
+    extra = keep(near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct())
     repeated = keep(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    kept = unlisted(docs, extra)
+    return unlisted(kept, repeated).unionByName(listed(kept, repeated).select(docs.columns).dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
