@@ -109,7 +109,8 @@ def with_clean_text(
     df = df.withColumn("_clean_0", F.when(blank, F.lit("")).otherwise(flatten_newlines(raw)))
     for k, pattern in enumerate(rules.boilerplate, start=1):
         prev = F.col(f"_clean_{k - 1}")
-        df = df.withColumn(f"_clean_{k}", remove_one(prev, pattern))
+        # A pattern may match empty text; blank notes stay blank all the same.
+        df = df.withColumn(f"_clean_{k}", F.when(blank, prev).otherwise(remove_one(prev, pattern)))
         if track:
             df = df.withColumn(f"changed_{k}", F.col(f"_clean_{k}") != prev)
     last = f"_clean_{len(rules.boilerplate)}"

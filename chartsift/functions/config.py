@@ -1,9 +1,6 @@
 """Small configuration tables (lexicon, cleaning rules, tag rules) on the driver.
 
-Configuration is the only data ever collected to the driver. Each table is
-bounded by what a site can author by hand, and that bound is checked before
-collecting, so a wrong table (say, the notes passed as a lexicon) fails fast
-instead of flooding the driver.
+Each table is what a site's staff write by hand, so it is collected whole.
 """
 
 from __future__ import annotations
@@ -12,16 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-#: Largest configuration table collected to the driver.
-MAX_CONFIG_ROWS = 100_000
 
-
-def collect_config(df: DataFrame, order_by: list[str], what: str) -> list:
-    """Collect a configuration table in order, after checking its size."""
-    rows = df.orderBy(*order_by).limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
-    return rows
+def collect_config(df: DataFrame, order_by: list[str]) -> list:
+    """Collect a whole configuration table in order."""
+    return df.orderBy(*order_by).collect()
 
 
 @dataclass(frozen=True)
@@ -40,7 +31,7 @@ class CleaningRules:
     def from_df(df: DataFrame | None) -> "CleaningRules":
         if df is None:
             return CleaningRules()
-        rows = collect_config(df.select("rule_id", "kind", "pattern"), ["rule_id"], "cleaning rules")
+        rows = collect_config(df.select("rule_id", "kind", "pattern"), ["rule_id"])
         exclude, boiler = [], []
         for r in rows:
             kind = (r["kind"] or "").strip().lower()
@@ -63,7 +54,7 @@ class LexiconRule:
 
 def lexicon_rules(lexicon: DataFrame) -> list[LexiconRule]:
     """The lexicon as a list of rules, in rule_id order."""
-    rows = collect_config(lexicon.select("rule_id", "concept", "term", "regex"), ["rule_id"], "lexicon")
+    rows = collect_config(lexicon.select("rule_id", "concept", "term", "regex"), ["rule_id"])
     return [LexiconRule(int(r[0]), r[1], r[2], r[3]) for r in rows]
 
 
@@ -114,7 +105,7 @@ def tag_rules(df: DataFrame | None) -> tuple[TagRule, ...]:
         return DEFAULT_TAG_RULES
     rows = collect_config(
         df.select("rule_no", "field", "needle", "label").distinct(),
-        ["rule_no", "field", "needle", "label"], "tag rules",
+        ["rule_no", "field", "needle", "label"],
     )
     out = []
     for r in rows:

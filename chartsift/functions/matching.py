@@ -91,7 +91,7 @@ def fold_safe(regex: str) -> bool:
     The pattern must be ASCII, its escapes must be case-free classes, anchors
     or escaped punctuation (no backreferences or character codes), it must
     set no inline flags, and its character classes must hold no upper-case
-    letters.
+    letters and only ranges within a-z or 0-9, as others may span capitals.
     """
     if not regex.isascii():
         return False
@@ -105,12 +105,19 @@ def fold_safe(regex: str) -> bool:
             if e.isalnum() and e not in _CASE_FREE_ESCAPES:
                 return False
             i += 2
+            if in_class and regex[i:i + 1] == "-" and regex[i + 1:i + 2] != "]":
+                return False
             continue
         if in_class:
             if c == "]":
                 in_class = False
             elif c.isupper():
                 return False
+            elif regex[i + 1:i + 2] == "-" and regex[i + 2:i + 3] not in ("]", ""):
+                ends = c + regex[i + 2]
+                if not (ends.islower() and ends.isalpha() or ends.isdigit()):
+                    return False
+                i += 2
         elif c == "[":
             in_class = True
             if regex[i + 1:i + 2] == "]":
@@ -123,15 +130,16 @@ def fold_safe(regex: str) -> bool:
 
 
 def folded_pattern(regex: str) -> str:
-    """Lower-case the pattern's letters, leaving escapes and ``(?P`` as they are."""
+    """Lower-case the pattern's letters, leaving escapes and group names as they are."""
     out, i = [], 0
     while i < len(regex):
         if regex[i] == "\\" and i + 1 < len(regex):
             out.append(regex[i:i + 2])
             i += 2
-        elif regex.startswith("(?P", i):
-            out.append("(?P")
-            i += 3
+        elif regex.startswith("(?P<", i):
+            end = regex.index(">", i) + 1
+            out.append(regex[i:end])
+            i = end
         else:
             out.append(regex[i].lower())
             i += 1

@@ -108,7 +108,7 @@ def write_cleaning_report(spark, counts: DataFrame, folder: str) -> None:
     """
     from chartsift.plans.sinks import write_text_file
 
-    rows = counts.orderBy("is_index", "pattern").limit(100_000).collect()
+    rows = [*counts.orderBy("is_index", "pattern").toLocalIterator()]
     for is_index, name in ((1, "index"), (0, "history")):
         lines = ["pattern\tfrequency"] + [
             f"{r['pattern']}\t{r['frequency']}" for r in rows if r["is_index"] == is_index]
