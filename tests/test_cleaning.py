@@ -6,8 +6,8 @@ from chartsift.functions.cleaning import is_portable
 from chartsift.functions.config import CleaningRules
 from chartsift.operators.cleaning import cleaning_counts, clean_notes, custom_clean
 
-RULES = CleaningRules(exclude=("no show",), boilerplate=("smoking tobacco use: (?:never smoker|not assessed)",))
-BOILER = "Smoking tobacco USE: never-smoker today"
+RULES = CleaningRules(exclude=("no show",), boilerplate=("printed by front desk: (?:copy one|copy two)",))
+BOILER = "Printed by front DESK: copy-one today"
 
 # Made-up note snippets for the test: null, line endings, exclusion phrases at
 # the 100-character edge, and boilerplate once and twice.

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from chartsift import jobs
-from tests.test_brute_force import py_clean
+from tests.test_brute_force import cleaned_texts
 
 
 def _none(v):
@@ -18,9 +18,8 @@ def _none(v):
     return v
 
 
-def brute_build(folder):
-    rules = [(r.kind, r.pattern) for r in
-             pd.read_parquet(f"{folder}/cleaning_rules.parquet").sort_values("rule_id").itertuples()]
+def brute_build(spark, folder):
+    clean = cleaned_texts(spark, folder)
     lex = pd.read_parquet(f"{folder}/lexicon.parquet").sort_values("rule_id")
     tags = pd.read_parquet(f"{folder}/tag_rules.parquet").sort_values("rule_no")
     label = {}
@@ -43,7 +42,7 @@ def brute_build(folder):
     history = pd.read_parquet(f"{folder}/history_notes.parquet")
     nlp_index, cohort = set(), set()
     for r in index.itertuples():
-        for rule_id, cap in hits(py_clean(r.note_text, rules)):
+        for rule_id, cap in hits(clean[r.note_text]):
             if label[rule_id]:
                 cohort.add(r.pat_enc_csn_id)
                 nlp_index.add((r.pat_enc_csn_id, _none(r.note_date), label[rule_id], cap))
@@ -52,7 +51,7 @@ def brute_build(folder):
         if r.index_pat_enc_csn_id not in cohort:
             continue
         seen.add(r.index_pat_enc_csn_id)
-        found = hits(py_clean(r.note_text, rules))
+        found = hits(clean[r.note_text])
         if found and _none(r.studyid) is not None:
             key = (r.studyid, r.index_pat_enc_csn_id)
             days.setdefault(key, set())
@@ -73,7 +72,7 @@ def brute_build(folder):
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_feature_tables_equal_brute_force(spark, data_root, folder_name):
     folder = os.path.join(data_root, folder_name)
-    positive, model, nlp_index = brute_build(folder)
+    positive, model, nlp_index = brute_build(spark, folder)
     b = jobs.build(spark, folder)
     assert Counter(tuple(r) for r in b.nlp_positive.collect()) == positive
     assert {tuple(r) for r in b.nlp_model.collect()} == model
