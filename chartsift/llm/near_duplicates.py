@@ -116,7 +116,7 @@ def _shingle_sets(width: int):
     return run
 
 
-def _shared_counts(sets: list[np.ndarray], chunk: int = 4096) -> np.ndarray:
+def shared_counts(sets: list[np.ndarray], chunk: int = 4096) -> np.ndarray:
     """How many elements each pair of sets shares, by products of 0/1 matrices over some elements at a time."""
     lengths = np.array([len(s) for s in sets])
     _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -142,7 +142,7 @@ def _verified(similarity: float):
         distinct = sorted({(i, s.tobytes()): k for k, (i, s) in enumerate(zip(table["text_id"].to_pylist(), sets))}.values())
         table, sets = table.take(distinct), [sets[k] for k in distinct]
         ids, part = table["text_id"].to_numpy(), table["part"].to_numpy()
-        shared, lengths = _shared_counts(sets), np.array([len(s) for s in sets], np.float64)
+        shared, lengths = shared_counts(sets), np.array([len(s) for s in sets], np.float64)
         similar = shared >= similarity * (lengths[:, None] + lengths[None, :] - shared) - 1e-6
         similar &= ids[:, None] != ids[None, :]
         if table["low"][0] != table["high"][0]:
@@ -152,7 +152,7 @@ def _verified(similarity: float):
     return run
 
 
-def _paired_parts(rows: DataFrame) -> DataFrame:
+def paired_parts(rows: DataFrame) -> DataFrame:
     """Copies each row to the blocks that pair its part with every part of its group, itself included."""
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     return rows.select("*", other).withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")
@@ -193,7 +193,7 @@ def near_duplicates(
     crowd = placed.groupBy("tree", "prefix").agg(F.count("*").alias("crowd")).where("crowd > 1")
     met = placed.join(crowd, ["tree", "prefix"]).withColumn("parts", F.ceil(F.col("crowd") / BLOCK_ROWS).cast("int"))
     met = met.withColumn("part", F.pmod(F.xxhash64("text_id"), F.col("parts")).cast("int"))
-    met = _paired_parts(met.join(texts.select("text_id", "signature"), "text_id"))
+    met = paired_parts(met.join(texts.select("text_id", "signature"), "text_id"))
     links = in_blocks(met, ["tree", "prefix", "low", "high"], ["text_id", "signature"], _agreeing(similarity - SIGNATURE_SLACK), "a long, b long")
     candidates = keep(components(links))
 
@@ -206,7 +206,7 @@ def near_duplicates(
         .select(F.col("doc_id").alias("text_id"), "candidates", "part", "parts", "text")
         .mapInArrow(_shingle_sets(words), "text_id long, candidates long, part int, parts int, shingles array<long>")
     )
-    sets = _paired_parts(sets)
+    sets = paired_parts(sets)
     verified = keep(in_blocks(sets, ["candidates", "low", "high"], ["text_id", "part", "shingles"], _verified(similarity), "text_id long, first long, n_links long"))
     counted = verified.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
     grouped = components(verified.where("text_id != first").select(F.col("text_id").alias("a"), F.col("first").alias("b")))
