@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.llm.blocks import in_blocks
+from chartsift.llm.blocks import changes, in_blocks
 from chartsift.llm.membership import listed
 from chartsift.llm.near_duplicates import paired_parts, shared_counts
 from chartsift.llm.texts import mixed, text_slices, word_hashes
@@ -104,20 +104,27 @@ def _lines(counts, similarity: float, whole: bool):
 
 
 def _may_match(similarity: float):
-    """The lines of a block that some other line may be similar to."""
+    """The lines that another line of their block may be similar to; a pair counts only where it first meets."""
 
     def run(table: pa.Table) -> pa.Table:
-        n, at, part = (table[c].to_numpy().astype(np.int32) for c in ("n", "at", "part"))
+        n, at, part, low, high, before = (table[c].to_numpy() for c in ("n", "at", "part", "low", "high", "before"))
         a, b = (table[c].to_numpy().view(np.uint64) for c in ("odd_a", "odd_b"))
-        both = n[:, None] + n[None, :]
-        needed = np.ceil(both * (similarity / (1 + similarity)) - 1e-6)
-        apart = np.bitwise_count(a[:, None] ^ a[None, :]).astype(np.int32) + np.bitwise_count(b[:, None] ^ b[None, :])
-        rest = n - at
-        close = (apart <= both - 2 * needed) & (np.minimum(at[:, None], at[None, :]) + np.minimum(rest[:, None], rest[None, :]) >= needed)
-        np.fill_diagonal(close, False)
-        if table["low"][0] != table["high"][0]:
-            close &= part[:, None] != part[None, :]
-        return table.select(["line_id", "word", "low", "high"]).filter(pa.array(close.any(1)))
+        starts = changes(table, ["word", "low", "high"])
+        ends = np.repeat(np.append(starts[1:], len(n)), np.diff(np.append(starts, len(n))))
+        close, i, step = np.zeros(len(n), bool), np.arange(len(n)), 1
+        while len(i := i[i + step < ends[i]]):
+            j = i + step
+            both = n[i] + n[j]
+            needed = np.ceil(both * (similarity / (1 + similarity)) - 1e-6)
+            meets = np.minimum(at[i], at[j]) + np.minimum(n[i] - at[i], n[j] - at[j]) >= needed
+            meets &= (before[i] != before[j]) | (at[i] == 0) | (at[j] == 0)
+            meets &= (low[i] == high[i]) | (part[i] != part[j])
+            x, y = i[meets], j[meets]
+            apart = np.bitwise_count(a[x] ^ a[y]).astype(np.int64) + np.bitwise_count(b[x] ^ b[y])
+            may = apart <= (both - 2 * needed)[meets]
+            close[x[may]] = close[y[may]] = True
+            step += 1
+        return table.select(["line_id", "word", "low", "high"]).filter(pa.array(close))
 
     return run
 
@@ -144,13 +151,15 @@ def _place() -> Column:
 def _similar_earlier(texts: DataFrame, different: DataFrame, counts, similarity: float) -> DataFrame:
     """``line_id`` and ``like``, the first earlier line that is similar, for the lines of ``different`` that have one."""
     cell = F.pmod(F.xxhash64("word"), F.lit(CELLS)).alias("cell")
-    meeting = different.select("line_id", "n", "odd_a", "odd_b", F.posexplode("few").alias("at", "word"))
+    meeting = different.select("*", F.posexplode("few").alias("at", "word"))
+    meeting = meeting.select("line_id", "n", "odd_a", "odd_b", "at", "word", F.coalesce(F.get("few", F.col("at") - 1), F.lit(0)).alias("before"))
     # at most one row for each cell
     crowds = meeting.groupBy(cell).agg(F.count("*").alias("crowd")).where("crowd > 1")
     meeting = meeting.withColumn("cell", cell).join(F.broadcast(crowds), "cell").withColumn("parts", F.ceil(F.col("crowd") / BLOCK_ROWS).cast("int"))
     meeting = paired_parts(meeting.withColumn("part", F.pmod(F.xxhash64("line_id"), F.col("parts")).cast("int")))
     block = ["word", "low", "high"]
-    close = keep(in_blocks(meeting, block, ["line_id", "n", "at", "part", "odd_a", "odd_b"], _may_match(similarity), "line_id long, word long, low int, high int"))
+    columns = ["line_id", "n", "at", "part", "before", "odd_a", "odd_b"]
+    close = keep(in_blocks(meeting, block, columns, _may_match(similarity), "line_id long, word long, low int, high int", together=True))
 
     words = texts.mapInArrow(_lines(counts, similarity, True), "doc long, copy long, line int, words array<long>")
     words = listed(words.withColumn("doc_id", F.xxhash64(*_PLACE)), close.select(F.col("line_id").alias("doc_id")).distinct())
@@ -184,7 +193,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     counts = docs.sparkSession.sparkContext.broadcast(counts)
 
     schema = "doc long, copy long, line int, digest long, n int, few array<long>, odd_a long, odd_b long"
-    lines = keep(texts.mapInArrow(_lines(counts, similarity, False), schema))
+    lines = texts.mapInArrow(_lines(counts, similarity, False), schema)
     same = ["digest", "n"]
     different = lines.groupBy(*same).agg(F.min(_place()).alias("first"), F.max(_place()).alias("last"), *(F.first(c).alias(c) for c in ("few", "odd_a", "odd_b")))
     different = keep(different.withColumn("line_id", F.xxhash64("first.doc", "first.copy", "first.line")))
