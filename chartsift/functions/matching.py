@@ -5,7 +5,7 @@ groups, Unicode ``\\b`` and word classes as Python defines them), so the
 matcher runs Python's ``re`` inside an Arrow-batched scalar UDF. Only the text
 column crosses into Python; the note's other columns stay in the JVM and the
 returned ``array<struct>`` is exploded there with ``inline``. Patterns are
-compiled once per Python worker (``re``'s own cache).
+compiled once per Python worker.
 
 Case-insensitive matching is the slow part of Python's ``re``: it cannot use
 its fast literal search. For a pattern written in ASCII with no escape or
@@ -27,6 +27,8 @@ clipped at the ends of the text.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -167,8 +169,9 @@ def fold_text(text: str, table: dict) -> str:
     return text.lower()
 
 
+@lru_cache(maxsize=4)
 def _compiled(specs: tuple, flags: int) -> tuple:
-    # re.compile keeps its own cache, so each pattern is parsed once per worker.
+    """The lexicon's compiled rules, kept by the worker from batch to batch."""
     out = []
     for rule_id, regex, fold in specs:
         if fold:
@@ -243,40 +246,3 @@ def check_pattern(regex: str) -> tuple[bool, bool | None]:
     except (re.error, TypeError, ValueError):
         return False, None
     return True, rx.search("") is not None
-
-
-def _jvm_rule_hits(text: Column, rule: LexiconRule, ignore_case: bool) -> Column:
-    """Hits of one portable rule as ``array<struct>``, from ``regexp_extract_all``.
-
-    Empty matches are dropped before numbering, as in the Python matcher.
-    Offsets are not available on this path (they stay null).
-    """
-    pattern = ("(?iu)" if ignore_case else "") + rule.regex
-    found = F.filter(F.regexp_extract_all(text, F.lit(pattern), 0), lambda s: F.length(s) > 0)
-    return F.transform(found, lambda s, i: F.struct(
-        F.lit(rule.rule_id).cast("int").alias("rule_id"),
-        (i + 1).cast("int").alias("match_no"),
-        s.alias("capture"),
-        F.lit(None).cast("int").alias("start"),
-        F.lit(None).cast("int").alias("end"),
-    ))
-
-
-def find_hits_jvm(text: Column, rules: list[LexiconRule], ignore_case: bool = True) -> Column:
-    """Like ``find_hits`` without context, matching portable rules inside the JVM.
-
-    Rules written only with syntax Python and Java read alike (literal text,
-    alternation, groups, ``?``/``*``/``+``) run as ``regexp_extract_all``;
-    the others still run through the Python matcher. The results are
-    concatenated per note.
-    """
-    from chartsift.functions.cleaning import is_portable
-
-    native = [r for r in rules if is_portable(r.regex)]
-    python = [r for r in rules if not is_portable(r.regex)]
-    parts = [_jvm_rule_hits(text, r, ignore_case) for r in native]
-    if python:
-        parts.append(find_hits(text, python, ignore_case, 0))
-    if not parts:
-        return F.array().cast(hits_type(0))
-    return F.concat(*parts) if len(parts) > 1 else parts[0]

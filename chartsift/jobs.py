@@ -24,7 +24,7 @@ from chartsift.operators.extract import concept_hits as _concept_hits
 from chartsift.operators.extract import labels_table, tag_hits
 from chartsift.operators.features import hit_days_per_encounter as _hit_days
 from chartsift.plans.build import BuildOptions, FeatureBuild
-from chartsift.session import spread
+from chartsift.session import broadcast_rows_limit, keep, spread
 from chartsift.sources.notes import HISTORY_COLUMNS, INDEX_COLUMNS, as_note_rows, read_table, validate_notes
 
 HIT_OUTPUT = ["is_index", "note_id", "index_pat_enc_csn_id", "pat_enc_csn_id", "note_date",
@@ -273,14 +273,6 @@ def run_summary(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
 
 
 # -- label analytics -----------------------------------------------------------------------------
-def _labels(spark: SparkSession, folder: str) -> list[str]:
-    seen = []
-    for r in sorted(tag_rules(read_table(spark, folder, "tag_rules")), key=lambda r: r.rule_no):
-        if r.label not in seen:
-            seen.append(r.label)
-    return seen or list(DEFAULT_LABELS)
-
-
 def encounter_label_days(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.encounter_label_days(build(spark, folder).nlp_model)
 
@@ -313,7 +305,7 @@ def label_prevalence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
-    return _reports.label_cooccurrence(build(spark, folder).nlp_model, _labels(spark, folder))
+    return _reports.label_cooccurrence(build(spark, folder).nlp_model)
 
 
 def label_trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,8 +401,12 @@ def attach_in_window(spark: SparkSession, folder: str) -> DataFrame:
     """
     b = build(spark, folder)
     encounters = b.cohort_index_notes.select("studyid", "pat_enc_csn_id", "start_date", "end_date").distinct()
-    all_history_hits = b._hits(b.clean_history)
-    tagged = tag_hits(all_history_hits, b.single_labels).select(
+    patients = keep(encounters.select("studyid").distinct())
+    history = b.history_rows
+    if patients.count() <= broadcast_rows_limit(spark):
+        # Other patients' notes can't be linked, so they need no matching.
+        history = history.join(F.broadcast(patients), "studyid", "left_semi")
+    tagged = tag_hits(b._hits(b._clean(history)), b.single_labels).select(
         "studyid", "note_id", "note_date", "concept_term").distinct()
     return _attach.attach_in_window(encounters, tagged)
 
@@ -487,6 +483,37 @@ def feature_build_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "feature_build_catalog", targets=targets)
 
 
+def without_screening_lines(text: str | None) -> str:
+    """An example site cleaner: drops screening templates and joins the other lines."""
+    return "  ".join(line for line in (text or "").split("\n") if not line.startswith("Screening template:"))
+
+
+def feature_build_site_cleaner(spark: SparkSession, folder: str) -> DataFrame:
+    """The default build with the site's own text cleaner in place of the cleaning rules.
+
+    Returns the rows of the three tables it wrote, named by ``output``.
+    """
+    from chartsift.plans.run import OUTPUT_SCHEMAS, OutputTargets, csv_path, run_build
+    from chartsift.plans.sinks import read_csv_table, run_stamp
+    from chartsift.session import scratch_dir
+
+    site = FeatureBuild(
+        index_notes=index_notes(spark, folder),
+        history_notes=history_notes(spark, folder),
+        lexicon=lexicon_table(spark, folder),
+        tag_rules=read_table(spark, folder, "tag_rules"),
+        cleaner=without_screening_lines,
+    )
+    targets = OutputTargets(outpath=scratch_dir(spark, "feature_build_site_cleaner"), stamp=run_stamp())
+    run_build(spark, site, targets)
+    positive, model, index = (
+        read_csv_table(spark, csv_path(targets.outpath, o, targets.stamp), OUTPUT_SCHEMAS[o]).withColumn("output", F.lit(o))
+        for o in ("nlp_positive", "nlp_model", "nlp_index"))
+    model = model.withColumnRenamed("index_pat_enc_csn_id", "pat_enc_csn_id")
+    rows = positive.unionByName(model, allowMissingColumns=True).unionByName(index, allowMissingColumns=True)
+    return rows.select("output", "pat_enc_csn_id", "note_count", "note_date", "concept_term", "text_string")
+
+
 def cleaning_report_tsv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write index.tsv and history.tsv cleaning reports and read them back."""
     from chartsift.session import scratch_dir

@@ -59,8 +59,8 @@ def custom_clean(notes: DataFrame, cleaner: Callable, kind: str = "text") -> Dat
     """Clean ``note_text`` with a site-supplied function instead of a rule table.
 
     ``kind="column"``: ``cleaner`` maps a ``Column`` to a ``Column`` and stays in
-    the JVM. ``kind="text"``: ``cleaner`` maps one ``str`` to a ``str`` and runs
-    vectorised over Arrow batches; it receives '' for a null text.
+    the JVM. ``kind="text"``: ``cleaner`` maps one text, None where it is null,
+    to its cleaned text, over Arrow batches. A null result counts as ''.
     """
     if kind == "column":
         text = cleaner(F.col("note_text"))
@@ -69,12 +69,12 @@ def custom_clean(notes: DataFrame, cleaner: Callable, kind: str = "text") -> Dat
     elif kind == "text":
         @F.pandas_udf("string")
         def run(texts: pd.Series) -> pd.Series:
-            return texts.fillna("").map(cleaner)
+            return pd.Series([cleaner(t if isinstance(t, str) else None) for t in texts], dtype=object)
 
         text = run(F.col("note_text"))
     else:
         raise ValueError(f"unknown cleaner kind: {kind}")
-    return notes.withColumn("note_text", text)
+    return notes.withColumn("note_text", F.coalesce(text, F.lit("")))
 
 
 # Reference SQL for ``excluded_notes`` over ``index_notes``, ``history_notes``

@@ -8,11 +8,11 @@ uses ordered limits that Spark evaluates per partition first.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartsift.session import keep
+
 
 # -- lexicon tuning --------------------------------------------------------------------
 def hits_per_rule(hits: DataFrame, labelled_lexicon: DataFrame) -> DataFrame:
@@ -52,6 +52,7 @@ def frequent_hit_contexts(tagged_context_hits: DataFrame, top: int = 50) -> Data
         F.count_distinct("note_id").alias("note_count"),
         F.count(F.lit(1)).alias("hit_count"),
     )
+    per_context = keep(per_context)
     threshold = (
         per_context.select("note_count").orderBy(F.col("note_count").desc()).limit(top)
         .agg(F.min("note_count"))
@@ -144,29 +145,15 @@ def label_prevalence(nlp_model: DataFrame, nlp_index: DataFrame, cohort_ids: Dat
     )
 
 
-def label_cooccurrence(nlp_model: DataFrame, labels: list[str]) -> DataFrame:
-    """Encounters whose history shows both labels, for each unordered label pair.
+def label_cooccurrence(nlp_model: DataFrame) -> DataFrame:
+    """(label_a, label_b, encounters): encounters whose history shows both labels, for each unordered pair that occurs.
 
-    Each encounter's label set is bounded by the tag rules, and every pair is
-    an aggregate column evaluated against that set, so no pairs of rows are
-    ever generated.
+    Pairs come from one encounter's set of labels, which the tag rules bound.
     """
     per_enc = nlp_model.groupBy("index_pat_enc_csn_id").agg(F.collect_set("concept_term").alias("labels"))
-    ordered = sorted(set(labels))
-    pairs = list(combinations(ordered, 2))
-    if not pairs:
-        return nlp_model.sparkSession.createDataFrame([], "label_a string, label_b string, encounters bigint")
-    sums = [
-        F.sum(F.when(F.array_contains("labels", a) & F.array_contains("labels", b), 1).otherwise(0))
-        .cast("bigint").alias(f"p{i}")
-        for i, (a, b) in enumerate(pairs)
-    ]
-    totals = per_enc.agg(*sums)
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("label_a"), F.lit(b).alias("label_b"), F.col(f"p{i}").alias("encounters"))
-        for i, (a, b) in enumerate(pairs)
-    ])).alias("pair")
-    return totals.select(stack).select("pair.*").filter(F.col("encounters") > 0)
+    pairs = per_enc.select("labels", F.explode("labels").alias("label_a")).select(
+        "label_a", F.explode(F.filter("labels", lambda label: label > F.col("label_a"))).alias("label_b"))
+    return pairs.groupBy("label_a", "label_b").agg(F.count(F.lit(1)).alias("encounters"))
 
 
 def label_trend_monthly(nlp_model: DataFrame) -> DataFrame:

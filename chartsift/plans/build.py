@@ -20,6 +20,7 @@ persists them, or writes them to a folder so a restarted run reuses them.
 from __future__ import annotations
 
 import copy
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from chartsift.functions.config import CleaningRules, lexicon_rules, tag_rules
 from chartsift.functions.matching import check_pattern
-from chartsift.operators.cleaning import clean_notes
+from chartsift.operators.cleaning import clean_notes, custom_clean
 from chartsift.operators.cohort import cohort, in_cohort, in_lookback_window, without_index_encounter
 from chartsift.operators.extract import concept_hits, labels_table, tag_hits
 from chartsift.operators import features
@@ -49,9 +50,7 @@ class BuildOptions:
     each hit; above 0 the nlp_regex audit table is built. ``window``: keep only
     history notes inside their look-back window. ``all_cohort``: give cohort
     encounters without any history a zero row in nlp_positive.
-    ``ignore_case``: case-insensitive lexicon matching. ``engine``: "python"
-    (Python regular expressions, the default) or "jvm" (Spark's own for rules
-    in portable syntax; builds without context only).
+    ``ignore_case``: case-insensitive lexicon matching.
     """
 
     multilabel: bool = False
@@ -59,12 +58,15 @@ class BuildOptions:
     window: bool = False
     all_cohort: bool = False
     ignore_case: bool = True
-    engine: str = "python"
 
 
 @dataclass
 class FeatureBuild:
-    """A lazily planned feature build over two note inputs and the site configuration."""
+    """A lazily planned feature build over two note inputs and the site configuration.
+
+    ``cleaner``, the site's own function from a raw note text to its cleaned
+    text, replaces the cleaning rules (see ``operators.cleaning.custom_clean``).
+    """
 
     index_notes: DataFrame
     history_notes: DataFrame
@@ -73,6 +75,8 @@ class FeatureBuild:
     tag_rules: DataFrame | None = None
     options: BuildOptions = field(default_factory=BuildOptions)
     check_lexicon: bool = True
+    cleaner: Callable | None = None
+    cleaner_kind: str = "text"
 
     def __post_init__(self):
         self.rules = CleaningRules.from_df(self.cleaning_rules)
@@ -98,13 +102,18 @@ class FeatureBuild:
     def history_rows(self) -> DataFrame:
         return as_note_rows(validate_notes(self.history_notes, history=True), is_index=False)
 
+    def _clean(self, notes: DataFrame) -> DataFrame:
+        if self.cleaner is not None:
+            return custom_clean(notes, self.cleaner, self.cleaner_kind)
+        return clean_notes(notes, self.rules)
+
     @cached_property
     def clean_index(self) -> DataFrame:
-        return clean_notes(self.index_rows, self.rules)
+        return self._clean(self.index_rows)
 
     @cached_property
     def clean_history(self) -> DataFrame:
-        return clean_notes(self.history_rows, self.rules)
+        return self._clean(self.history_rows)
 
     # -- labels ----------------------------------------------------------------
     @cached_property
@@ -121,7 +130,6 @@ class FeatureBuild:
             notes, self.lexicon_entries, self._lexicon_df,
             ignore_case=self.options.ignore_case, context=self.options.context,
             keep_text=self.options.context > 0,
-            engine=self.options.engine if self.options.context <= 0 else "python",
         )
 
     @cached_property
@@ -150,10 +158,8 @@ class FeatureBuild:
         can split when an encounter is skewed.
         """
         ids = keep(self.cohort)
-        self.cohort_size = ids.count()
-        if self.cohort_size <= broadcast_rows_limit(ids.sparkSession):
-            return F.broadcast(ids)
-        return ids
+        self.gated_at_scan = ids.count() <= broadcast_rows_limit(ids.sparkSession)
+        return F.broadcast(ids) if self.gated_at_scan else ids
 
     @cached_property
     def cohort_index_notes(self) -> DataFrame:
@@ -165,11 +171,16 @@ class FeatureBuild:
         gated = in_cohort(self.history_rows, self.cohort_ids, "index_pat_enc_csn_id")
         if self.options.window:
             gated = in_lookback_window(gated)
-        return clean_notes(gated, self.rules)
+        return self._clean(gated)
 
     @cached_property
     def history_hits(self) -> DataFrame:
-        return self._hits(self.cohort_history)
+        ids = self.cohort_ids
+        if self.gated_at_scan or self.options.context > 0:
+            return self._hits(self.cohort_history)
+        # A cohort too large to broadcast gates the narrow hits, so that no note text is shuffled.
+        rows = in_lookback_window(self.history_rows) if self.options.window else self.history_rows
+        return in_cohort(self._hits(self._clean(rows)), ids, "index_pat_enc_csn_id")
 
     @cached_property
     def tagged_history_hits(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -65,13 +66,8 @@ BYTES_PER_KEY_ROW = 32
 def broadcast_rows_limit(spark: SparkSession) -> int:
     """Most single-key rows worth broadcasting, from the session's broadcast threshold."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        threshold = int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        threshold = 10 * 1024 * 1024
-    if threshold <= 0:
-        return 0
-    return threshold // BYTES_PER_KEY_ROW
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)i?b?", str(raw).strip().lower()).groups()
+    return max(0, int(number) * 1024 ** " kmgtp".index(unit or " ")) // BYTES_PER_KEY_ROW
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:

@@ -8,7 +8,7 @@ are cast to their note types by name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,22 @@ def validate_notes(
     return df.select(*cols)
 
 
+def with_note_ids(notes: DataFrame) -> DataFrame:
+    """Give notes without a ``note_id`` a stable one, for inputs that carry no key of their own.
+
+    Ids are unique and never null. They depend only on the rows' values, so the
+    same rows get the same ids in any order and from any files; rows equal in
+    every column may swap theirs. An id is a range of the row's hash, followed
+    by the row's place among those in the range. The step deals whole rows out
+    by hash once.
+    """
+    first, second = F.xxhash64(*notes.columns), F.xxhash64(F.lit(1), *notes.columns)
+    hashed = notes.withColumns({"_first": first, "_second": second}).withColumn("_range", F.shiftrightunsigned("_first", 31))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy("_first", "_second"))
+    note_id = F.shiftleft("_range", 30) + place
+    return hashed.select(note_id.alias("note_id"), *notes.columns)
+
+
 def as_note_rows(df: DataFrame, is_index: bool) -> DataFrame:
     """Put validated index or history notes into the unified note row."""
     if is_index:

@@ -189,25 +189,6 @@ def test_note_type_hit_rates_equal_brute_force(spark, sf001):
     assert got == want
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("ignore_case", [True, False])
-def test_jvm_matcher_agrees_with_python_matcher(spark, data_root, folder_name, ignore_case):
-    from chartsift.functions.config import lexicon_rules
-    from chartsift.operators import cleaning
-    from chartsift.operators.extract import concept_hits
-
-    folder = os.path.join(data_root, folder_name)
-    lex = jobs.lexicon_table(spark, folder)
-    notes = cleaning.clean_notes(jobs.all_note_rows(spark, folder), jobs.cleaning_config(spark, folder))
-    cols = ["is_index", "note_id", "rule_id", "match_no", "capture"]
-
-    def run(engine):
-        hits = concept_hits(notes, lexicon_rules(lex), lex, ignore_case=ignore_case, engine=engine)
-        return Counter(tuple(r) for r in hits.select(*cols).collect())
-
-    assert run("jvm") == run("python")
-
-
 def test_label_first_documented_equals_brute_force(spark, sf001):
     model = [r for r in jobs.nlp_model(spark, sf001).collect() if r["note_date"] is not None]
     index = pd.read_parquet(f"{sf001}/index_notes.parquet")
