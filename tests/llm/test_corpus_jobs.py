@@ -149,6 +149,8 @@ def test_language_model_base_and_gain(spark):
         words = [*re.findall(r"\S+", text or ""), None]
         assert found[k]["base_score"] == pytest.approx(sum(math.log10((known[w] + 0.5) / (total + 0.5 * (len(known) + 1))) for w in words))
         assert (found[k]["n_tokens"], found[k]["n_known"]) == (len(words), sum(w in known for w in words))
+        bits = -found[k]["score"] / math.log10(2)
+        assert found[k]["bits_per_byte"] == (pytest.approx(bits / len(text.encode())) if text else None)
     assert sum(found[k]["score"] for k in range(150, 200)) > sum(found[k]["base_score"] for k in range(150, 200))
 
 
