@@ -55,21 +55,24 @@ def cleaning_counts(notes: DataFrame, rules: CleaningRules) -> DataFrame:
     return fired_rules(notes, rules).groupBy("is_index", "pattern").agg(F.count(F.lit(1)).alias("frequency"))
 
 
-def custom_clean(notes: DataFrame, cleaner: Callable, kind: str = "text") -> DataFrame:
+def custom_clean(notes: DataFrame, cleaner: Callable, kind: str = "text", nulls: bool = False) -> DataFrame:
     """Clean ``note_text`` with a site-supplied function instead of a rule table.
 
     ``kind="column"``: ``cleaner`` maps a ``Column`` to a ``Column`` and stays in
-    the JVM. ``kind="text"``: ``cleaner`` maps one text, None where it is null,
-    to its cleaned text, over Arrow batches. A null result counts as ''.
+    the JVM. ``kind="text"``: ``cleaner`` maps one text to its cleaned text,
+    over Arrow batches; for a null text it receives '', or None with ``nulls``.
+    A null result counts as ''.
     """
     if kind == "column":
         text = cleaner(F.col("note_text"))
         if not isinstance(text, Column):
             raise TypeError("a column cleaner must return a Column")
     elif kind == "text":
+        missing = None if nulls else ""
+
         @F.pandas_udf("string")
         def run(texts: pd.Series) -> pd.Series:
-            return pd.Series([cleaner(t if isinstance(t, str) else None) for t in texts], dtype=object)
+            return pd.Series([cleaner(t if isinstance(t, str) else missing) for t in texts], dtype=object)
 
         text = run(F.col("note_text"))
     else:

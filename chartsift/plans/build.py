@@ -64,8 +64,8 @@ class BuildOptions:
 class FeatureBuild:
     """A lazily planned feature build over two note inputs and the site configuration.
 
-    ``cleaner``, the site's own function from a raw note text to its cleaned
-    text, replaces the cleaning rules (see ``operators.cleaning.custom_clean``).
+    ``cleaner``, the site's own function from a raw note text, None if null, to
+    its cleaned text, replaces the cleaning rules (see ``operators.cleaning.custom_clean``).
     """
 
     index_notes: DataFrame
@@ -104,7 +104,7 @@ class FeatureBuild:
 
     def _clean(self, notes: DataFrame) -> DataFrame:
         if self.cleaner is not None:
-            return custom_clean(notes, self.cleaner, self.cleaner_kind)
+            return custom_clean(notes, self.cleaner, self.cleaner_kind, nulls=True)
         return clean_notes(notes, self.rules)
 
     @cached_property
