@@ -154,6 +154,25 @@ def test_language_model_base_and_gain(spark):
     assert sum(found[k]["score"] for k in range(150, 200)) > sum(found[k]["base_score"] for k in range(150, 200))
 
 
+def test_rare_words_follow_their_context(spark):
+    """Of more words than fit in memory's share, rare ones that only follow "de" or "le" are likelier there."""
+    common = [f"c{k}" for k in range(66_000)] * 3
+    rare = [f"de x{k} le y{k}" for k in range(3000)] * 2
+    rows = [(k, " ".join(part)) for k, part in enumerate([*(common[i::20] for i in range(20)), *(rare[i::20] for i in range(20))])]
+    rows += [(100, " ".join(f"de x{k} le y{k}" for k in range(500))), (101, " ".join(f"de y{k} le x{k}" for k in range(500)))]
+    found = {r["doc_id"]: r for r in language_model.scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["score"] > found[101]["score"] + 100
+
+
+def test_code_probabilities_add_up():
+    draw = np.random.default_rng(4)
+    code, kind = np.divmod(np.arange(37 * 64), 64)
+    n = draw.poisson(3 / (1 + code)) + (kind == 5)
+    found = 10 ** language_model.code_scores(code, kind, n, 7)
+    assert np.allclose(np.bincount(kind, found), 1)
+
+
 def test_neighbours_reach_recall(spark):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(1500, 16)).astype(np.float32)
