@@ -4,7 +4,8 @@ Every source asks for words in proportion to its weight, but none may be read
 more than a given number of times. Sources at that cap are clamped and what
 they leave is shared out again by weight. The mix then takes each document a
 whole number of times, and once more if it comes early enough in a seeded order
-of its source; the document where the target is reached is taken in part.
+of its source. Of the document where the target is reached, a share is counted;
+the mix itself has it whole or not at all, whichever comes nearer to the target.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from chartsift.session import keep
 
-SPACES = r"[\x20\x09-\x0D]"
 WEIGHTS = (5, 2, 1)
 #: Words of the mix, as a share of all words.
 SHARE = 1.5
@@ -51,17 +51,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def _plan(rows: DataFrame, seed: int, **options) -> DataFrame:
+def _plan(rows: DataFrame, **options) -> DataFrame:
     """For each source: whole repetitions, and how far its seeded order is read once more.
 
-    ``rows`` has ``doc_id``, ``source`` and ``size``. Sums over parts of the
+    ``rows`` has ``place``, ``source`` and ``size``. Sums over parts of the
     order find the part where the target is reached, so single documents are
     only put in order within that part.
     """
     sources = keep(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), **options))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = sources.withColumn("whole", whole).withColumn("more", F.round("target").cast("long") - F.col("whole") * F.col("source_size"))
-    placed = rows.select("source", "size", _place(seed).alias("place")).withColumn("part", F.pmod(F.shiftright("place", 40), F.lit(ORDER_PARTS)))
+    placed = rows.select("source", "size", "place").withColumn("part", F.pmod(F.shiftright("place", 40), F.lit(ORDER_PARTS)))
 
     def reached(table: DataFrame, by: str) -> DataFrame:
         """The first row of each source, ordered by ``by``, with which the words so far reach ``more``."""
@@ -77,13 +77,12 @@ def _plan(rows: DataFrame, seed: int, **options) -> DataFrame:
     return keep(sources.join(last, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "more").withColumnRenamed("source", "planned_source"))
 
 
-def _taken(seed: int) -> Column:
-    """Words that the mix takes of a document joined with its source's plan."""
-    place, size = _place(seed), F.col("size")
+def _once_more(last: Column) -> Column:
+    """1 for a row that the mix takes once more after the whole repetitions, ``last`` where the target is reached, else 0."""
+    place = F.col("place")
     part = F.pmod(F.shiftright(place, 40), F.lit(ORDER_PARTS))
     earlier = (part < F.col("last_part")) | ((part == F.col("last_part")) & (place < F.col("last_place")))
-    once_more = F.when(earlier, size).when(place == F.col("last_place"), F.round(F.col("last_share") * size).cast("long")).otherwise(0)
-    return (F.col("whole") * size + F.coalesce(once_more, F.lit(0))).cast("long")
+    return F.when(earlier, 1).when(place == F.col("last_place"), last).otherwise(0)
 
 
 def mixture(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
@@ -94,34 +93,26 @@ def mixture(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
     own. Rows that share a doc_id stand at one place of the order and are taken
     alike. Other columns are ignored; the same rows and seed give the same mix.
     """
-    rows = keep(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")))
-    plan = _plan(rows, seed, **options)
+    rows = keep(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), _place(seed).alias("place")))
+    plan = _plan(rows, **options)
     joined = rows.join(plan, F.col("source").eqNullSafe(F.col("planned_source")))
-    return joined.select("doc_id", "size", "source_size", "target", _taken(seed).alias("taken"))
+    taken = (F.col("whole") * F.col("size") + F.round(_once_more(F.col("last_share")) * F.col("size"))).cast("long")
+    return joined.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mixed(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
-    """The mix itself: rows of ``docs`` as often as they are taken, whole, and the leading words of those taken in part.
+    """The mix itself: rows of ``docs`` as often as they are taken, always whole.
 
-    ``n_chars``, if there, follows a shortened text. Documents without words carry nothing into the mix and stay once.
+    Rows without a doc_id are placed by their text. Documents without words carry nothing into the mix and stay once.
     """
     names = docs.columns
-    size = word_count(F.col("text"))
-    plan = _plan(keep(docs.select("doc_id", "source", size.alias("size"))), seed, **options)
-    carried = F.struct(*names).alias("row")
-    joined = docs.select(carried, "doc_id", "source", size.alias("size")).join(plan, F.col("source").eqNullSafe(F.col("planned_source")))
-    joined = joined.select("row", "size", _taken(seed).alias("taken"))
-    copies = F.when(F.col("size") == 0, F.array(F.lit(0).cast("long"))).otherwise(
-        F.filter(F.transform(F.sequence(F.lit(0).cast("long"), F.floor(F.col("taken") / F.greatest("size", F.lit(1)))), lambda k: F.least(F.col("size"), F.col("taken") - k * F.col("size"))), lambda w: w > 0)
-    )
-    taken = joined.select("row", "size", F.explode(copies).alias("words"))
-    text = F.col("row.text")
-    leading = F.when(text.rlike(f"^{SPACES}"), 2).otherwise(1)
-    rest = F.element_at(F.split(text, f"{SPACES}+", (F.col("words") + leading).cast("int")), -1)
-    text = F.when(F.col("words") == F.col("size"), text).otherwise(F.substring(text, F.lit(1), F.length(text) - F.length(rest)))
-    out = taken.withColumn("text", text)
-    changed = {"text": F.col("text"), "n_chars": F.when(F.col("words") == F.col("size"), F.col("row.n_chars")).otherwise(F.length("text")).alias("n_chars") if "n_chars" in names else None}
-    return out.select(*(changed.get(c) if changed.get(c) is not None else F.col("row")[c].alias(c) for c in names))
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(_place(seed)).alias("place")
+    size = word_count(F.col("text")).alias("size")
+    plan = _plan(keep(docs.select("source", size, place)), **options)
+    joined = docs.select(F.struct(*names).alias("row"), "source", size, place).join(plan, F.col("source").eqNullSafe(F.col("planned_source")))
+    again = _once_more((F.col("last_share") >= 0.5).cast("int"))
+    times = F.when(F.col("size") == 0, 1).otherwise(F.col("whole") + again).cast("int")
+    return joined.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

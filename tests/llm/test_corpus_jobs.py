@@ -99,10 +99,24 @@ def test_mixture_meets_targets(docs, texts):
     assert math.isclose(sum(target.values()), 1.5 * sum(r["size"] for r in found))
     mixed = mixing.mixed(docs)
     assert mixed.columns == docs.columns
-    assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
+    words, longest = Counter(), Counter()
+    for r in mixed.collect():
+        assert r["text"] == texts[r["doc_id"]]
+        words[r["source"]] += len((r["text"] or "").split())
+    for k, t in texts.items():
+        source = None if k % 5 == 0 else f"s{k % 3}"
+        longest[source] = max(longest[source], len((t or "").split()))
+    assert all(abs(words[k if k is None else f"s{k}"] - target[k]) <= longest[k if k is None else f"s{k}"] / 2 + 1 for k in target)
     assert mixing.mixture(docs.limit(0)).count() == 0
 
 
+def test_mix_places_rows_without_id_by_text(spark):
+    rows = [(None, prose(k), "a" if k < 50 else "b") for k in range(100)]
+    found = Counter(r["text"] for r in mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.5).collect())
+    assert found.keys() <= {t for _, t, _ in rows} and sum(found.values()) == 50
+    assert 0 < sum(found[t] for _, t, s in rows if s == "b") < 50
+
+
 def test_targets_are_reshared(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000)], "source string, source_size long")
     found = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
