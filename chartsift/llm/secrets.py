@@ -2,13 +2,15 @@
 
 A byte-pair vocabulary spends one token on several letters of a word or name,
 but about one on every letter or two of a random string. Long strings without
-spaces that mix letters and digits count as random if they have few characters
-for each token, unless they are of a well-known kind that is no secret.
+spaces count as random if they have few characters for each token, unless they
+are of a well-known kind that is no secret. Within a longer string, such as a
+path, every stretch is looked at, so that words beside a secret don't hide it.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -31,8 +33,16 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: Message digests (MD5 to SHA-512) and UUIDs in either case, and plain numbers.
-_KNOWN = re.compile(r"(?i)[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+")
+#: Message digests (MD5 to SHA-512) and UUIDs.
+_NAMED = r"[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+#: These in either case, and plain numbers.
+_KNOWN = re.compile(rf"(?i)(?:{_NAMED}|[0-9+/_=-]+)")
+#: Known ones within a longer string.
+_KNOWN_PART = re.compile(rf"(?i)(?<![A-Za-z0-9])(?:{_NAMED})(?![A-Za-z0-9])")
+_SEPARATORS = "/+=_-"
+#: Words in capitals, which the vocabulary knows in lower case.
+_CAPITALS = re.compile(r"(?<![A-Za-z0-9])[A-Z]+(?![A-Za-z0-9])")
+LEAST_CHARS = 20
 #: A longer string is tokenized in parts, as the tokenizer's time grows faster than a part's length.
 _PART = 512
 
@@ -46,6 +56,49 @@ def chars_per_token(string: str, encoding: tiktoken.Encoding) -> float:
     return len(string) / sum(len(encoding.encode_ordinary(string[i : i + _PART])) for i in range(0, len(string), _PART))
 
 
+def random_stretches(string: str, encoding: tiktoken.Encoding, least: float = CHARS_PER_TOKEN) -> Iterator[tuple[int, int]]:
+    """Where a string without spaces has ``LEAST_CHARS`` or more letters and digits with few of them for each token.
+
+    Tokens shorter than ``least`` speak for a stretch, longer ones against it.
+    It ends where its sum is highest, and goes on to the separators around it if it stays random.
+    """
+    plain = _CAPITALS.sub(lambda m: m[0].lower(), string)
+    ends, at = [0], 0
+    for i in range(0, len(plain), _PART):
+        for token in encoding.encode_ordinary(plain[i : i + _PART]):
+            at += len(encoding.decode_single_token_bytes(token))
+            ends.append(at)
+    apart = [plain[i] in _SEPARATORS for i in ends[:-1]]
+
+    def random(first: int, last: int) -> bool:
+        inside = [ends[k + 1] - ends[k] for k in range(first, last) if not apart[k]]
+        part = string[ends[first] : ends[last]]
+        one_kind = part.isdigit() or not (any(c.isdigit() for c in part) or part.isalpha())
+        return sum(inside) >= LEAST_CHARS and sum(inside) < least * len(inside) and not one_kind and not _KNOWN.fullmatch(part)
+
+    first = peak = done = 0
+    total = highest = 0.0
+    for k in range(len(apart) + 1):
+        total += -math.inf if k == len(apart) else 0 if apart[k] else least - (ends[k + 1] - ends[k])
+        if total > highest:
+            highest, peak = total, k + 1
+        elif total <= 0:
+            if highest:
+                low, high = first, peak
+                while low and not apart[low - 1] and ends[low - 1] >= done:
+                    low -= 1
+                while high < len(apart) and not apart[high]:
+                    high += 1
+                for i, j in ((low, high), (first, peak)):
+                    while i < j and apart[i]:
+                        i += 1
+                    if random(i, j):
+                        yield ends[i], ends[j]
+                        done = ends[j]
+                        break
+            first, total, highest = k + 1, 0.0, 0.0
+
+
 def find_secrets(text: str, encoding: tiktoken.Encoding, least: float = CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
     """(start, number of the kind, end) of every secret, in order, in code points; ``end`` is exclusive."""
     found = []
@@ -62,6 +115,13 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, least: float = CHARS_PE
         mixed = any(c.isdigit() for c in run[0]) and any(c.isalpha() for c in run[0])
         if mixed and not overlaps and not _KNOWN.fullmatch(run[0]) and chars_per_token(run[0], encoding) < least:
             found.append((run.start(), 3, run.end()))
+            continue
+        taken = [(start - run.start(), end - run.start()) for start, _, end in known if start < run.end() and run.start() < end]
+        start = 0
+        for i, j in sorted([*taken, *(m.span() for m in _KNOWN_PART.finditer(run[0])), (len(run[0]), len(run[0]))]):
+            if i - start >= LEAST_CHARS:
+                found += [(run.start() + start + a, 3, run.start() + start + b) for a, b in random_stretches(run[0][start:i], encoding, least)]
+            start = max(start, j)
     return sorted(found)
 
 

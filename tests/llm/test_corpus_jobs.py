@@ -154,6 +154,16 @@ def test_secrets(spark):
     assert found == {1: [("assign", 2, 22), ("access", 28, 48)], 2: [("hex", 7, 39)], 3: [], 4: [], 5: [("random", 0, 22)]}
 
 
+def test_words_beside_a_random_string_do_not_hide_it(spark):
+    """The random strings are made up for the test."""
+    random_, letters = "x9Qz7Lk2Vw8Rt4Np6Bj3Hs", "xQzvLkJwVwGRtqNpYBjfHs"
+    path, name = "/static/documentation/configuration/international/", "name_of_setting_for_international_documents="
+    plain = ["getInternationalizedDocumentConfigurationById", "/users/550e8400-e29b-41d4-a716-446655440000/profile/settings", name + "documentation"]
+    rows = [*enumerate([path + random_, name + random_, path + letters, letters, *plain])]
+    found = {r[0]: [(s["kind"], r[1][s["start"] : s["end"]]) for s in r[2]] for r in secrets.secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: [("random", random_)], 1: [("random", random_)], 2: [("random", letters)], 3: [("random", letters)], 4: [], 5: [], 6: []}
+
+
 def test_language_model_base_and_gain(spark):
     rows = [(k, prose(k, 200, 60) if k % 2 else prose(k, 200, 60).replace("w", "de v")) for k in range(200)] + [(200, None), (201, "never seen")]
     found = {r["doc_id"]: r for r in language_model.scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 150).collect()}
