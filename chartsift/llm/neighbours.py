@@ -7,8 +7,10 @@ the nearest they have met. A query walks the graph greedily: it looks at the
 neighbours of the nearest nodes it knows until it has looked at enough of them.
 
 Equal vectors are one node, however many there are. The graph works on vectors
-of 8-bit components, lengthened by one component so that the largest inner
-product becomes the smallest angle; results are ranked by the original vectors.
+of 8-bit components, each with a scale of its own, lengthened by one component
+so that the largest inner product becomes the smallest distance. Few nodes are
+near to very long vectors, so every query is held against the longest ones too.
+Results are ranked by the original vectors.
 """
 
 from __future__ import annotations
@@ -29,21 +31,27 @@ DEGREE = 32
 TREES = 8
 #: Vectors compared with each other in a leaf of a random tree.
 LEAF_ROWS = 400
-TURNS = 4
+#: Turns end when less than this share of the links is new, or after so many.
+FEW_NEW = 0.02
+MOST_TURNS = 12
 #: Neighbours, of either direction, that a node introduces to each other in a turn.
 INTRODUCED = 40
 #: Nodes that a query keeps in view, how many of them it looks around in a step, and its steps.
 IN_VIEW = 160
 LOOKED_AROUND = 64
 STEPS = 5
+#: Longest vectors that every query is held against.
+LONGEST = 64
 
 _MET = "node long, ids array<long>, nearness array<float>"
 
 
 def _codes(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Vectors of a column of byte strings, as rows of a matrix."""
+    """Vectors of a column of byte strings, as rows of a matrix; the squared length and the extra component come last."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype(np.float32)
+    rows = np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1)
+    scale, *more = np.ascontiguousarray(rows[:, -12:]).view(np.float32).T
+    return np.column_stack([rows[:, :-12] * scale[:, None], *more])
 
 
 def _lists(rows: np.ndarray, dtype) -> pa.ListArray:
@@ -55,7 +63,8 @@ def _introduced(most: int):
 
     def run(table: pa.Table) -> pa.Table:
         ids, vectors = table["id"].to_numpy(), _codes(table["code"])
-        near = vectors @ vectors.T
+        x, (square, extra) = vectors[:, :-2], vectors[:, -2:].T
+        near = x @ x.T - (square[:, None] + square + (extra[:, None] - extra) ** 2) / 2
         np.fill_diagonal(near, -np.inf)
         k = min(most, len(ids) - 1)
         best = np.argpartition(-near, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), int)
@@ -87,14 +96,15 @@ def _nodes(vectors: DataFrame) -> DataFrame:
 
 
 def _coded(nodes: DataFrame) -> DataFrame:
-    """``id`` and ``code``: unit vectors whose angles order as inner products with any query do."""
+    """``id`` and ``code``: vectors, all made equally long by the extra component, whose distances order as inner products with any query do."""
     longest = nodes.agg(F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()[0] or 1.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1) / np.sqrt(longest)
-            x = np.hstack([x, np.sqrt(np.maximum(0, 1 - (x**2).sum(1, keepdims=True)))])
-            codes = np.rint(x / max(np.abs(x).max(), 1e-30) * 127).astype(np.int8) if x.shape[1] < 4 else np.clip(np.rint(x * 24 * np.sqrt(x.shape[1])), -127, 127).astype(np.int8)
+            x = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
+            scale, square = np.abs(x).max(1) / 127, (x**2).sum(1)
+            more = np.column_stack([scale, square, np.sqrt(np.maximum(0, longest - square))]).astype(np.float32)
+            codes = np.hstack([np.rint(x / scale[:, None]).astype(np.int8), more.view(np.int8)])
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array([c.tobytes() for c in codes], pa.binary())], ["id", "code"])
 
     return keep(nodes.select("id", "embedding").mapInArrow(run, "id long, code binary"))
@@ -105,13 +115,14 @@ def _leaves(coded: DataFrame, trees: int) -> DataFrame:
     n = coded.count()
     planes = max(0, int(np.ceil(np.log2(max(n, 1) / LEAF_ROWS))))
     middle = coded.where(F.pmod(F.xxhash64("id"), F.lit(max(1, n // 2000))) == 0).select("code").toArrow()
-    middle = _codes(middle["code"]).mean(0) if len(middle) else 0
+    # The median, as one very long vector would draw the mean away from all others.
+    middle = np.median(np.delete(_codes(middle["code"]), -2, 1), 0) if len(middle) else 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            x = _codes(batch["code"]) - middle
+            x = np.delete(_codes(batch["code"]), -2, 1) - middle
             normals = np.random.default_rng(5).normal(size=(x.shape[1], trees * planes)).astype(np.float32)
             sides = (x @ normals > 0).reshape(len(x), trees, planes)
             leaves = (sides * (1 << np.arange(planes))).sum(2)
@@ -122,7 +133,7 @@ def _leaves(coded: DataFrame, trees: int) -> DataFrame:
     return placed.join(crowd, ["tree", "leaf"]).withColumn("part", F.pmod(F.xxhash64("id", "tree"), F.col("parts")))
 
 
-def neighbour_graph(coded: DataFrame, degree: int = DEGREE, trees: int = TREES, turns: int = TURNS) -> DataFrame:
+def neighbour_graph(coded: DataFrame, degree: int = DEGREE, trees: int = TREES, turns: int = MOST_TURNS) -> DataFrame:
     """``node`` with the ``ids`` and ``nearness`` of its nearest neighbours found, from ``id`` and ``code``."""
     met = in_blocks(_leaves(coded, trees), ["tree", "leaf", "part"], ["id", "code"], _introduced(degree // 2), _MET)
     graph = keep(in_blocks(met, ["node"], ["ids", "nearness"], _nearest_met(degree), _MET))
@@ -132,7 +143,11 @@ def neighbour_graph(coded: DataFrame, degree: int = DEGREE, trees: int = TREES,
         chosen = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("host", "id", F.lit(turn))))
         guests = links.withColumn("chosen", chosen).where(F.col("chosen") <= INTRODUCED).join(coded, "id")
         met = in_blocks(guests, ["host"], ["id", "code"], _introduced(degree // 4), _MET)
-        graph = keep(in_blocks(graph.union(met), ["node"], ["ids", "nearness"], _nearest_met(degree), _MET))
+        before, graph = graph, keep(in_blocks(graph.union(met), ["node"], ["ids", "nearness"], _nearest_met(degree), _MET))
+        both = graph.select("node", "ids").join(before.select("node", F.col("ids").alias("old")), "node")
+        new, every = both.agg(F.sum(F.size(F.array_except("ids", "old"))), F.sum(F.size("ids"))).first()
+        if (new or 0) <= FEW_NEW * (every or 0):
+            break
     return graph
 
 
@@ -142,7 +157,7 @@ def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, near, seen = [], [], batch["seen"].to_pylist()
         for query, neighbours, codes in zip(_codes(batch["query"]) if len(batch) else (), batch["ids"], batch["codes"]):
             ids.append(neighbours.values.to_numpy())
-            near.append(_codes(codes.values)[:, :-1] @ query[:-1])
+            near.append(_codes(codes.values)[:, :-2] @ query[:-2])
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         lists = [pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, t), *x])) for x, t in ((ids, np.int64), (near, np.float32))]
         yield pa.RecordBatch.from_arrays([batch["node"], *lists, pa.array(seen, pa.int64())], ["node", "ids", "nearness", "seen"])
@@ -194,7 +209,10 @@ def nearest(vectors: DataFrame, query_ids: DataFrame, k: int = NEIGHBOURS) -> Da
     # Queries with equal vectors walk once.
     starts = asked.select(F.col("id").alias("node")).distinct().join(coded.select(F.col("id").alias("node"), F.col("code").alias("query")), "node")
     found = greedy_search(starts.withColumn("start", F.col("node")), graph, coded)
-    pairs = found.select("node", F.explode(F.array_union("ids", F.array("node"))).alias("id")).distinct()
+    length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
+    longest = [r["id"] for r in nodes.select("id", length.alias("length")).orderBy(F.desc("length"), "id").limit(LONGEST).collect()]
+    others = F.array(F.col("node"), *map(F.lit, longest)).cast("array<long>")
+    pairs = found.select("node", F.explode(F.array_union("ids", others)).alias("id")).distinct()
     vector = nodes.select("id", "embedding", "vec_ids")
     pairs = pairs.join(vector, "id").join(nodes.select(F.col("id").alias("node"), F.col("embedding").alias("query")), "node")
     score = F.aggregate(F.zip_with("embedding", "query", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)

@@ -212,3 +212,16 @@ def test_neighbours_reach_recall(spark):
         exact[q // 20, q] = -np.inf
         hits += len({r["vec_id"] for r in own} & set(np.argsort(-exact[q // 20])[:20].tolist()))
     assert len(found) == 1500 and hits / 1500 >= 0.9
+
+
+def test_one_very_long_vector_hides_no_neighbours(spark):
+    draw = np.random.default_rng(6)
+    x = draw.normal(size=(4000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= 300
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0")).collect()
+    exact = x[::20] @ x.T
+    exact[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    best = {(q * 20, v) for q, row in enumerate(exact) for v in np.argsort(-row)[:20].tolist()}
+    assert len({(r["query_id"], r["vec_id"]) for r in found} & best) >= 0.9 * len(best)
