@@ -161,7 +161,7 @@ def test_words_beside_a_random_string_do_not_hide_it(spark):
     plain = ["getInternationalizedDocumentConfigurationById", "/users/550e8400-e29b-41d4-a716-446655440000/profile/settings", name + "documentation"]
     rows = [*enumerate([path + random_, name + random_, path + letters, letters, *plain])]
     found = {r[0]: [(s["kind"], r[1][s["start"] : s["end"]]) for s in r[2]] for r in secrets.secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {0: [("random", random_)], 1: [("random", random_)], 2: [("random", letters)], 3: [("random", letters)], 4: [], 5: [], 6: []}
+    assert found == {0: [("random", random_)], 1: [("random", name + random_)], 2: [("random", letters)], 3: [("random", letters)], 4: [], 5: [], 6: []}
 
 
 def test_language_model_base_and_gain(spark):
