@@ -30,7 +30,7 @@ def _word_bytes() -> np.ndarray:
 
 
 WORD_BYTES = _word_bytes()
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -58,7 +58,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(values) + 1)[starts])
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, their UTF-8 bytes, each text's bounds in these bytes); null texts are empty."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
@@ -68,23 +68,27 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, "right")) - 1)
+        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
         yield first, end, data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first]
         first = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and each text's bounds in these hashes."""
-    folded = WORD_BYTES[data]
-    inside = folded != 0
+def word_ranges(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of some texts begin and end, given which of their bytes belong to a word."""
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
     filled = bounds[:-1] < bounds[1:]
     begins[bounds[:-1][filled]] = inside[bounds[:-1][filled]]
     ends[bounds[1:][filled] - 1] = inside[bounds[1:][filled] - 1]
-    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return range_hashes(_BYTE_VALUES[folded], begins, ends), np.searchsorted(begins, bounds)
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and each text's bounds in these hashes."""
+    folded = WORD_BYTES[data]
+    begins, ends = word_ranges(folded != 0, bounds)
+    return range_hashes(BYTE_VALUES[folded], begins, ends), np.searchsorted(begins, bounds)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
