@@ -24,7 +24,8 @@ from chartsift.operators.extract import concept_hits as _concept_hits
 from chartsift.operators.extract import labels_table, tag_hits
 from chartsift.operators.features import hit_days_per_encounter as _hit_days
 from chartsift.plans.build import BuildOptions, FeatureBuild
-from chartsift.session import broadcast_rows_limit, keep, spread
+from chartsift.plans.incremental import FeatureStore, filing_month
+from chartsift.session import broadcast_rows_limit, keep, scratch_dir, spread
 from chartsift.sources.notes import HISTORY_COLUMNS, INDEX_COLUMNS, as_note_rows, read_table, validate_notes
 
 HIT_OUTPUT = ["is_index", "note_id", "index_pat_enc_csn_id", "pat_enc_csn_id", "note_date",
@@ -412,40 +413,59 @@ def attach_in_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- incremental builds -----------------------------------------------------------------------------
-def nlp_model_merge(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
-    """Merge each filing month's history into a stored nlp_model, in month order.
+def _by_month(spark: SparkSession, folder: str, store_dir: str, output: str) -> FeatureStore:
+    """Apply history month by month, with the cohort of all index notes; the last month comes twice, which changes nothing."""
+    store = FeatureStore(build(spark, folder), store_dir)
+    history = read_table(spark, folder, "history_notes")
+    month = filing_month(history)
+    months = [r["month"] for r in history.select(month.alias("month")).distinct().orderBy("month").collect()]
+    store.add_notes(F.lit(months[0] if months else None).cast("date"), index_notes=index_notes(spark, folder))
+    store.add_notes(month, history_notes=spread(history))
+    for batch in months + months[-1:]:
+        store.update(batch, (output,))
+    return store
 
-    The last month is merged a second time to show that a repeated merge
-    changes nothing. Returns the stored table after all months.
-    """
-    from chartsift.plans.incremental import IncrementalBuild, filing_month, merge_in_batches
-    from chartsift.session import scratch_dir
 
-    inc = IncrementalBuild(build(spark, folder), store_dir or scratch_dir(spark, "nlp_model_merge"))
-    history = read_table(spark, folder, "history_notes")
-    merge_in_batches(inc, history, filing_month(history), "model")
-    return inc.model_table()
+def nlp_model_merge(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Merge each filing month's history into a stored nlp_model, in month order."""
+    return _by_month(spark, folder, store_dir or scratch_dir(spark, "nlp_model_merge"), "nlp_model").nlp_model()
 
 
 def nlp_positive_upsert(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
-    """Upsert positive-day counts per filing month of history, in month order.
+    """Update stored positive-day counts with each filing month's history, in month order."""
+    return _by_month(spark, folder, store_dir or scratch_dir(spark, "nlp_positive_upsert"), "nlp_positive").nlp_positive()
 
-    The last month is applied a second time to show that re-applying a batch
-    changes nothing. Returns the stored counts after all months.
-    """
-    from chartsift.plans.incremental import IncrementalBuild, filing_month, merge_in_batches
-    from chartsift.session import scratch_dir
 
-    inc = IncrementalBuild(build(spark, folder), store_dir or scratch_dir(spark, "nlp_positive_upsert"))
-    history = read_table(spark, folder, "history_notes")
-    merge_in_batches(inc, history, filing_month(history), "positive")
-    return inc.positive_table()
+def feature_build_incremental(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Keep the three feature tables current as index and history notes arrive by quarter of signing.
+
+    The cohort grows with each quarter. Returns the size of each stored table
+    right after each quarter; the last quarter is applied twice, which changes
+    nothing.
+    """
+    store = FeatureStore(build(spark, folder), store_dir or scratch_dir(spark, "feature_build_incremental"))
+    quarter = F.trunc(F.to_utc_timestamp("filed_at", F.current_timezone()).cast("date"), "quarter")
+    notes = [read_table(spark, folder, t) for t in ("index_notes", "history_notes")]
+    filed = notes[0].select(quarter.alias("quarter")).union(notes[1].select(quarter))
+    quarters = [r["quarter"] for r in filed.distinct().orderBy("quarter").collect()]
+    sizes = []
+    for day in quarters + quarters[-1:]:
+        store.add_notes(F.lit(day), *(spread(n.where(quarter == F.lit(day))) for n in notes))
+        store.update(day)
+        tables = {"nlp_positive": store.nlp_positive(day), "nlp_model": store.nlp_model(day), "nlp_index": store.nlp_index(day)}
+        counts = [_table_size(name, table) for name, table in tables.items()]
+        sizes = [s for s in sizes if s[0] != day] + [(day, *r) for r in counts[0].union(counts[1]).union(counts[2]).collect()]
+    return spark.createDataFrame(sizes, "quarter date, output string, row_count bigint, encounters bigint, note_count_sum bigint")
+
+
+def _table_size(name: str, table: DataFrame) -> DataFrame:
+    total = F.coalesce(F.sum("note_count"), F.lit(0)) if "note_count" in table.columns else F.lit(None)
+    return table.agg(F.lit(name), F.count("*"), F.count_distinct(table.columns[0]), total.cast("long"))
 
 
 # -- whole builds with outputs ------------------------------------------------------------------------------
 def _run(spark: SparkSession, folder: str, job: str, targets=None, **options) -> DataFrame:
     from chartsift.plans.run import OutputTargets, run_build
-    from chartsift.session import scratch_dir
 
     targets = targets or OutputTargets(outpath=scratch_dir(spark, job))
     return run_build(spark, build(spark, folder, **options), targets)
@@ -472,7 +492,6 @@ def feature_build_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The default build written as catalog tables of a database located in the run folder."""
     from chartsift.plans.run import OutputTargets
     from chartsift.plans.sinks import run_stamp
-    from chartsift.session import scratch_dir
 
     location = scratch_dir(spark, "feature_build_catalog")
     stamp = run_stamp()
@@ -495,7 +514,6 @@ def feature_build_site_cleaner(spark: SparkSession, folder: str) -> DataFrame:
     """
     from chartsift.plans.run import OUTPUT_SCHEMAS, OutputTargets, csv_path, run_build
     from chartsift.plans.sinks import read_csv_table, run_stamp
-    from chartsift.session import scratch_dir
 
     site = FeatureBuild(
         index_notes=index_notes(spark, folder),
@@ -516,7 +534,6 @@ def feature_build_site_cleaner(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_report_tsv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write index.tsv and history.tsv cleaning reports and read them back."""
-    from chartsift.session import scratch_dir
 
     out_dir = out_dir or scratch_dir(spark, "cleaning_report_tsv")
     _cleaning.write_cleaning_report(spark, cleaning_counts(spark, folder), out_dir)
@@ -543,7 +560,6 @@ def note_feed_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def note_feed_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Type the feed; write typed notes and the quarantine; return the typed notes as written."""
-    from chartsift.session import scratch_dir
     from chartsift.session import keep as _keep
     from chartsift.sources.feed import quarantine, typed_feed, valid_notes
 
@@ -555,17 +571,12 @@ def note_feed_ingest(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def note_feed_latest(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
-    """Merge the feed's valid rows into a notes table keyed by note_id, newest revision kept."""
-    from chartsift.plans.tables import StoredTable
-    from chartsift.session import scratch_dir
+    """Add the feed's valid rows to a notes table; the newest revision of each note counts."""
     from chartsift.sources.feed import latest_revisions, typed_feed, valid_notes
 
-    table = StoredTable(spark, store_dir or scratch_dir(spark, "note_feed_latest"))
-    incoming = valid_notes(typed_feed(read_table(spark, folder, "note_feed")))
-    stored = table.read()
-    merged = incoming if stored is None else stored.unionByName(incoming)
-    table.commit(latest_revisions(merged))
-    return table.read()
+    table = store_dir or scratch_dir(spark, "note_feed_latest")
+    valid_notes(typed_feed(read_table(spark, folder, "note_feed"))).write.mode("append").parquet(table)
+    return latest_revisions(spark.read.parquet(table))
 
 
 # -- own additions -----------------------------------------------------------------------------------------

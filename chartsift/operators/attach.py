@@ -30,12 +30,12 @@ def _month_no(d: Column) -> Column:
     return F.year(d) * 12 + F.month(d)
 
 
-def attach_in_window(encounters: DataFrame, tagged_notes: DataFrame) -> DataFrame:
-    """Link encounters to their patient's tagged notes dated inside the look-back window.
+def in_windows(encounters: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each row of a patient for each of the patient's encounters whose window holds its ``note_date``.
 
-    ``encounters``: (studyid, pat_enc_csn_id, start_date, end_date);
-    ``tagged_notes``: (studyid, note_id, note_date, concept_term). A pair
-    matches on equal studyid and start_date <= note_date <= end_date.
+    ``encounters``: (studyid, index_pat_enc_csn_id, start_date, end_date);
+    ``rows``: studyid, note_date and others. A pair matches on equal studyid
+    and start_date <= note_date <= end_date.
 
     This is a range join. Each encounter's window is cut into the calendar
     months it spans (13 at most for a year), and the join key is (patient,
@@ -43,20 +43,22 @@ def attach_in_window(encounters: DataFrame, tagged_notes: DataFrame) -> DataFram
     exactly once, and a patient with very many notes is spread over months
     instead of pairing every encounter with every note.
     """
-    enc = encounters.filter(
-        F.col("studyid").isNotNull() & F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-        & (F.col("start_date") <= F.col("end_date"))
-    ).select(
-        "studyid", F.col("pat_enc_csn_id").alias("index_pat_enc_csn_id"), "start_date", "end_date",
-        F.explode(F.sequence(_month_no(F.col("start_date")), _month_no(F.col("end_date")))).alias("_month"),
-    )
-    notes = tagged_notes.filter(F.col("note_date").isNotNull() & F.col("studyid").isNotNull()).select(
-        F.col("studyid").alias("_sid"), "note_id", "note_date", "concept_term",
-        _month_no(F.col("note_date")).alias("_nmonth"))
-    joined = enc.join(
-        notes,
-        (enc["studyid"] == notes["_sid"]) & (enc["_month"] == notes["_nmonth"])
-        & notes["note_date"].between(enc["start_date"], enc["end_date"]),
-        "inner",
-    )
-    return joined.select("index_pat_enc_csn_id", "note_id", "note_date", "concept_term").distinct()
+    months = F.sequence(_month_no(F.col("start_date")), _month_no(F.col("end_date")))
+    windows = encounters.where("start_date <= end_date").select(
+        F.col("studyid").alias("_sid"), "index_pat_enc_csn_id", "start_date", "end_date", F.explode(months).alias("_month"))
+    dated = rows.where("note_date is not null")
+    return dated.join(
+        windows,
+        (dated["studyid"] == windows["_sid"]) & (_month_no(dated["note_date"]) == windows["_month"])
+        & dated["note_date"].between(windows["start_date"], windows["end_date"]),
+    ).drop("_sid", "_month")
+
+
+def attach_in_window(encounters: DataFrame, tagged_notes: DataFrame) -> DataFrame:
+    """Link encounters to their patient's tagged notes dated inside the look-back window.
+
+    ``encounters``: (studyid, pat_enc_csn_id, start_date, end_date);
+    ``tagged_notes``: (studyid, note_id, note_date, concept_term). See :func:`in_windows`.
+    """
+    windows = encounters.withColumnRenamed("pat_enc_csn_id", "index_pat_enc_csn_id")
+    return in_windows(windows, tagged_notes).select("index_pat_enc_csn_id", "note_id", "note_date", "concept_term").distinct()

@@ -30,17 +30,6 @@ def hit_days_per_encounter(history_hits: DataFrame) -> DataFrame:
     )
 
 
-def hit_dates(history_hits: DataFrame) -> DataFrame:
-    """Distinct (studyid, index_pat_enc_csn_id, note_date) of history notes with a hit.
-
-    The state behind nlp_positive: counts are distinct non-null dates per
-    (patient, encounter), so a batch's contribution is just these triples.
-    """
-    return history_hits.filter(
-        F.col("studyid").isNotNull() & F.col("index_pat_enc_csn_id").isNotNull()
-    ).select("studyid", "index_pat_enc_csn_id", "note_date").distinct()
-
-
 def seen_encounters(cohort_history: DataFrame) -> DataFrame:
     """Distinct index encounters (as pat_enc_csn_id) that have history rows."""
     return cohort_history.filter(F.col("index_pat_enc_csn_id").isNotNull()).select(
@@ -61,14 +50,6 @@ def with_zero_rows(counted: DataFrame, seen: DataFrame) -> DataFrame:
         (F.col("_counted") == 1) | (F.col("_any") == 0)).select("pat_enc_csn_id", "note_count")
 
 
-def positive_from_state(dates: DataFrame, seen: DataFrame) -> DataFrame:
-    """nlp_positive rows from hit dates and seen encounters (repeats allowed in both)."""
-    counted = dates.groupBy("studyid", "index_pat_enc_csn_id").agg(
-        F.count_distinct("note_date").cast("int").alias("note_count")
-    ).select(F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id"), "note_count")
-    return with_zero_rows(counted, seen.select("pat_enc_csn_id").distinct())
-
-
 def nlp_positive(
     history_hits: DataFrame,
     cohort_history: DataFrame,

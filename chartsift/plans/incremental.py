@@ -1,181 +1,126 @@
-"""Keeping nlp_model and nlp_positive current as history rows arrive in batches.
-
-The cohort is fixed from the index notes. Each batch of history rows is gated
-to the cohort, cleaned and matched on its own; what it adds is merged into
-stored tables (``plans.tables.StoredTable``):
-
-* nlp_model: the batch's (encounter, date, label) triples not stored yet;
-* nlp_positive: a narrow state table of the distinct hit dates per
-  (patient, encounter) and the encounters seen with history, from which the
-  stored counts of the encounters the batch touched are recomputed and
-  upserted. Counts are distinct dates, so a repeated or late row never counts
-  a date twice, and re-applying a batch changes nothing.
-
-Every commit can carry a version (a streaming batch id, a month number); a
-version that is already complete is skipped, which makes replays after a
-restart idempotent.
+"""Feature tables that are kept current as notes arrive in batches.
+
+Every table is a folder of Parquet files partitioned by ``batch``. A batch only
+adds files; what counts now is worked out when a table is read: repeated rows
+count once, and a value that was written again is taken from its last batch.
+Nothing is rewritten or deleted, and a batch that is applied again adds nothing
+or only repeats.
+
+:class:`FeatureStore` matches each note once, when it arrives, and keeps a
+narrow row for it, whether its encounter is in the cohort or not. So an
+encounter that joins the cohort late finds its history from earlier batches
+without any text being read again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.operators import features
+from chartsift.functions.matching import find_hits
 from chartsift.operators.cohort import without_index_encounter
+from chartsift.operators.features import with_zero_rows
 from chartsift.plans.build import FeatureBuild
-from chartsift.plans.tables import StoredTable, insert_new, upsert
-from chartsift.session import keep
+from chartsift.plans.sinks import is_complete, path_exists
+from chartsift.sources.notes import validate_notes
 
-MODEL_KEYS = ["index_pat_enc_csn_id", "note_date", "concept_term"]
-MODEL_SCHEMA = "index_pat_enc_csn_id bigint, note_date date, concept_term string"
-STATE_KEYS = ["kind", "studyid", "index_pat_enc_csn_id", "note_date"]
-STATE_SCHEMA = "kind string, studyid bigint, index_pat_enc_csn_id bigint, note_date date"
-POSITIVE_SCHEMA = "pat_enc_csn_id bigint, note_count int"
 
+def add_batch(rows: DataFrame, table: str, batch) -> None:
+    """Add ``rows`` to ``table`` as one batch, unless that batch is already there whole."""
+    path = f"{table.rstrip('/')}/batch={batch}"
+    if not is_complete(rows.sparkSession, path):
+        rows.write.mode("append").parquet(path)
 
-class IncrementalBuild:
-    """Batch contributions of history rows, for a build whose cohort is fixed."""
 
-    def __init__(self, build: FeatureBuild, store_dir: str):
-        self.build = build
-        self.spark: SparkSession = build.index_notes.sparkSession
-        self.store_dir = store_dir.rstrip("/")
-        self.model = StoredTable(self.spark, f"{self.store_dir}/nlp_model")
-        self.state = StoredTable(self.spark, f"{self.store_dir}/positive_state")
-        self.positive = StoredTable(self.spark, f"{self.store_dir}/nlp_positive")
-
-    # -- what a batch contributes ---------------------------------------------------
-    def contributions(self, history: DataFrame, batch: Column | None = None) -> dict[str, DataFrame]:
-        """The model triples, hit dates and seen encounters of ``history``.
-
-        With a ``batch`` expression over the raw history rows (a filing month,
-        say) every contribution carries that batch key, so many batches are
-        matched in one pass and merged one by one afterwards.
-        """
-        b = self.build.with_history(history)
-        model = without_index_encounter(b.tagged_history_hits).select("note_id", *MODEL_KEYS)
-        dates = b.history_hits.filter(
-            F.col("studyid").isNotNull() & F.col("index_pat_enc_csn_id").isNotNull()
-        ).select("note_id", "studyid", "index_pat_enc_csn_id", "note_date")
-        seen = b.cohort_history.filter(F.col("index_pat_enc_csn_id").isNotNull()).select(
-            "note_id", "index_pat_enc_csn_id")
-        if batch is None:
-            return {
-                "model": model.drop("note_id").distinct(),
-                "dates": dates.drop("note_id").distinct(),
-                "seen": seen.select(F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id")).distinct(),
-            }
-        keys = history.select("note_id", "index_pat_enc_csn_id", batch.alias("batch")).distinct()
-        on = ["note_id", "index_pat_enc_csn_id"]
-        return {
-            "model": model.join(keys, on).select("batch", *MODEL_KEYS).distinct(),
-            "dates": dates.join(keys, on).select("batch", "studyid", "index_pat_enc_csn_id", "note_date").distinct(),
-            "seen": seen.join(keys, on).select(
-                "batch", F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id")).distinct(),
-        }
-
-    # -- merging a batch into the stored tables --------------------------------------
-    def merge_model(self, history_batch: DataFrame, version: int | None = None) -> int:
-        """Insert the batch's nlp_model triples that are not stored yet."""
-        if version is not None and self.model.has_version(version):
-            return version
-        return self.merge_model_rows(self.contributions(history_batch)["model"], version)
-
-    def merge_model_rows(self, triples: DataFrame, version: int | None = None) -> int:
-        if version is not None and self.model.has_version(version):
-            return version
-        merged = insert_new(self.model.read(), triples, MODEL_KEYS)
-        return self.model.commit(merged, version)
-
-    def apply_positive(self, history_batch: DataFrame, version: int | None = None) -> int:
-        """Update the state with the batch and upsert the counts of the encounters it touched."""
-        if version is not None and self.positive.has_version(version):
-            return version
-        c = self.contributions(history_batch)
-        return self.apply_positive_rows(c["dates"], c["seen"], version)
-
-    def apply_positive_rows(self, batch_dates: DataFrame, batch_seen: DataFrame, version: int | None = None) -> int:
-        """Merge a batch's hit dates and seen encounters into the state, then upsert counts.
-
-        The state is one narrow table: ``kind`` 'date' rows are distinct
-        (studyid, encounter, date) of notes with a hit, ``kind`` 'seen' rows
-        the encounters with history.
-        """
-        if version is not None and self.positive.has_version(version):
-            return version
-        rows = batch_dates.select(F.lit("date").alias("kind"), "studyid", "index_pat_enc_csn_id", "note_date") \
-            .unionByName(batch_seen.select(
-                F.lit("seen").alias("kind"), F.lit(None).cast("bigint").alias("studyid"),
-                F.col("pat_enc_csn_id").alias("index_pat_enc_csn_id"), F.lit(None).cast("date").alias("note_date")))
-        if version is None or not self.state.has_version(version):
-            self.state.commit(insert_new(self.state.read(), rows, STATE_KEYS), version)
-        state = self.state.read(STATE_SCHEMA)
-        return self.upsert_counts(
-            batch_seen,
-            state.filter(F.col("kind") == "date").select("studyid", "index_pat_enc_csn_id", "note_date"),
-            state.filter(F.col("kind") == "seen").select(F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id")),
-            version,
-        )
-
-    def upsert_counts(self, batch_seen: DataFrame, all_dates: DataFrame, all_seen: DataFrame,
-                      version: int | None = None) -> int:
-        """Recompute the counts of the encounters a batch touched from the state; upsert them."""
-        touched = batch_seen.select("pat_enc_csn_id").distinct()
-        fresh = features.positive_from_state(
-            all_dates.join(touched.select(F.col("pat_enc_csn_id").alias("index_pat_enc_csn_id")),
-                           "index_pat_enc_csn_id", "left_semi"),
-            all_seen.join(touched, "pat_enc_csn_id", "left_semi"),
-        )
-        return self.positive.commit(upsert(self.positive.read(), fresh, "pat_enc_csn_id"), version)
-
-    def model_table(self) -> DataFrame:
-        return self.model.read(MODEL_SCHEMA)
-
-    def positive_table(self) -> DataFrame:
-        return self.positive.read(POSITIVE_SCHEMA)
-
-
-def merge_in_batches(inc: IncrementalBuild, history: DataFrame, batch: Column, what: str,
-                     repeat_last: bool = True) -> None:
-    """Apply ``history`` batch by batch (ordered by the ``batch`` key) to stored tables.
-
-    All batches are matched in one pass; their narrow contributions are kept
-    (checkpointed) and then merged in key order. With ``repeat_last`` the last
-    batch is applied twice, which must leave the tables unchanged.
-    """
-    parts = inc.contributions(history, batch)
-    if what == "model":
-        rows = keep(parts["model"])
-        keys = [r["batch"] for r in rows.select("batch").distinct().orderBy("batch").collect()]
-        order = keys + (keys[-1:] if repeat_last else [])
-        for k in order:
-            inc.merge_model_rows(rows.filter(F.col("batch") == F.lit(k)).drop("batch"))
-    else:
-        dates = keep(parts["dates"])
-        seen = keep(parts["seen"])
-        keys = [r["batch"] for r in seen.select("batch").distinct().orderBy("batch").collect()]
-        order = keys + (keys[-1:] if repeat_last else [])
-        # The state after a batch is every contribution up to it, which is
-        # kept already, so only the counts are written batch by batch.
-        for k in order:
-            inc.upsert_counts(
-                seen.filter(F.col("batch") == F.lit(k)).drop("batch"),
-                dates.filter(F.col("batch") <= F.lit(k)).drop("batch"),
-                seen.filter(F.col("batch") <= F.lit(k)).drop("batch"),
-            )
+def newest(rows: DataFrame, *keys: str) -> DataFrame:
+    """The values that each key's last ``batch`` gave it, without ``batch``."""
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("last"))
+    return last.select(*keys, "last.*")
 
 
 def filing_month(history: DataFrame) -> Column:
-    """The calendar month of ``filed_at``, the batch key of monthly merges."""
+    """The calendar month in which a note was signed."""
     return F.trunc(F.col("filed_at").cast("date"), "month")
 
 
-def filed_months(history: DataFrame) -> list:
-    """The calendar months of ``filed_at``, in order (a few dozen values)."""
-    rows = history.select(F.trunc(F.col("filed_at").cast("date"), "month").alias("m")).distinct().orderBy("m").collect()
-    return [r["m"] for r in rows]
+_SCHEMAS = {
+    "history": "studyid long, index_pat_enc_csn_id long, pat_enc_csn_id long, note_date date, hit boolean, labels array<string>",
+    "nlp_index": "pat_enc_csn_id long, note_date date, concept_term string, text_string string",
+    "nlp_model": "index_pat_enc_csn_id long, note_date date, concept_term string",
+    "nlp_positive": "pat_enc_csn_id long, studyid long, note_count int",
+}
+
 
+class FeatureStore:
+    """nlp_positive, nlp_model and nlp_index below one folder, for the configuration of ``build``.
 
-def month_batch(history: DataFrame, month) -> DataFrame:
-    return history.filter(F.trunc(F.col("filed_at").cast("date"), "month") == F.lit(month))
+    Notes are handed over with :meth:`add_notes`, in any portions; then
+    :meth:`update` brings the feature tables up to a batch. Batches are applied
+    in the order of their keys, which are of type ``key``.
+    """
+
+    def __init__(self, build: FeatureBuild, folder: str, key: str = "date"):
+        self.key = key
+        self.build = build
+        self.folder = folder.rstrip("/")
+        self.spark = build.lexicon.sparkSession
+        found: dict[int, list[str]] = {}
+        for r in build.labels.select("rule_id", "concept_term").collect():
+            found.setdefault(r["rule_id"], []).append(r["concept_term"])
+        entries = [x for rule, labels in found.items() for x in (F.lit(rule), F.array(*map(F.lit, labels)))]
+        self._labels = F.create_map(*entries) if entries else F.lit(None).cast("map<int, array<string>>")
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}"
+
+    def _read(self, table: str, until=None) -> DataFrame:
+        schema = f"{_SCHEMAS[table]}, batch {self.key}"
+        known = path_exists(self.spark, self._path(table))
+        rows = self.spark.read.schema(schema).parquet(self._path(table)) if known else self.spark.createDataFrame([], schema)
+        return rows if until is None else rows.where(F.col("batch") <= F.lit(until))
+
+    def _matched(self, notes: DataFrame, batch: Column, history: bool) -> DataFrame:
+        notes = validate_notes(notes.withColumn("batch", batch), "batch", history=history)
+        hits = find_hits(F.col("note_text"), self.build.lexicon_entries, self.build.options.ignore_case)
+        return self.build._clean(notes).withColumn("hits", hits).drop("note_text")
+
+    def add_notes(self, batch: Column, index_notes: DataFrame | None = None, history_notes: DataFrame | None = None) -> None:
+        """Match new notes; ``batch``, an expression over their rows, says which batch each belongs to."""
+        if index_notes is not None:
+            hits = self._matched(index_notes, batch, False).select("batch", "pat_enc_csn_id", "note_date", F.explode("hits").alias("hit"))
+            rows = hits.select("batch", "pat_enc_csn_id", "note_date", F.explode(self._labels[F.col("hit.rule_id")]).alias("concept_term"), F.col("hit.capture").alias("text_string"))
+            rows.distinct().write.mode("append").partitionBy("batch").parquet(self._path("nlp_index"))
+        if history_notes is not None:
+            rows = self._matched(history_notes, batch, True)
+            if self.build.options.window:
+                rows = rows.where(F.col("note_date").between(F.col("start_date"), F.col("end_date")))
+            labels = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.coalesce(self._labels[h["rule_id"]], F.array().cast("array<string>")))))
+            rows = rows.select("batch", "studyid", "index_pat_enc_csn_id", "pat_enc_csn_id", "note_date", (F.size("hits") > 0).alias("hit"), labels.alias("labels"))
+            rows.write.mode("append").partitionBy("batch").parquet(self._path("history"))
+
+    def update(self, batch, outputs: tuple[str, ...] = ("nlp_positive", "nlp_model")) -> None:
+        """Add to the feature tables what ``batch`` brings: its own history, and that of encounters new in the cohort."""
+        cohort = self._read("nlp_index", batch).groupBy(F.col("pat_enc_csn_id").alias("encounter")).agg(F.min("batch").alias("since"))
+        history = self._read("history", batch).join(cohort, F.col("index_pat_enc_csn_id") == F.col("encounter"))
+        new = history.where(F.greatest("batch", "since") == F.lit(batch))
+        if "nlp_model" in outputs:
+            rows = without_index_encounter(new).select("index_pat_enc_csn_id", "note_date", F.explode("labels").alias("concept_term"))
+            add_batch(rows.distinct(), self._path("nlp_model"), batch)
+        if "nlp_positive" in outputs:
+            touched = new.select("encounter").distinct()
+            days = F.count_distinct(F.when(F.col("hit"), F.col("note_date"))).cast("int")
+            counts = history.join(touched, "encounter", "left_semi").groupBy(F.col("encounter").alias("pat_enc_csn_id"), "studyid")
+            counts = counts.agg(F.when(F.max("hit") & F.col("studyid").isNotNull(), days).alias("note_count"))
+            add_batch(counts, self._path("nlp_positive"), batch)
+
+    def nlp_index(self, until=None) -> DataFrame:
+        return self._read("nlp_index", until).drop("batch").distinct()
+
+    def nlp_model(self, until=None) -> DataFrame:
+        return self._read("nlp_model", until).drop("batch").distinct()
+
+    def nlp_positive(self, until=None) -> DataFrame:
+        """Counts by patient and encounter; an encounter without any hit has one row with 0."""
+        groups = newest(self._read("nlp_positive", until), "pat_enc_csn_id", "studyid")
+        return with_zero_rows(groups.where("note_count is not null"), groups.select("pat_enc_csn_id").distinct())

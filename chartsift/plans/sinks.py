@@ -38,16 +38,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file (a report or marker) through the Hadoop file system."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one file through the Hadoop file system."""
     fs, hpath = _fs_path(spark, path)
     out = fs.create(hpath, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(content))
     finally:
         out.close()
 
 
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file (a report or marker)."""
+    write_file(spark, path, text.encode("utf-8"))
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_path(spark, path)
     jvm = spark.sparkContext._jvm

@@ -114,8 +114,9 @@ def read_notes(
     jdbc_partition_column: str | None = None,
     jdbc_num_partitions: int = 8,
     csv_options: dict | None = None,
-    sas_encoding: str = "latin-1",
+    sas_encoding: str = "infer",
     date_format: str | None = None,
+    add_ids: bool = False,
 ) -> DataFrame:
     """Load notes from any supported source and validate them.
 
@@ -126,12 +127,18 @@ def read_notes(
     Inputs read here that arrive in fewer splits than the cluster has cores
     (a multi-line CSV file cannot be split, a JDBC read without a partition
     column is one slice) are spread before the text work; a DataFrame passed
-    in is used as it is.
+    in is used as it is. With ``add_ids``, notes that come without a
+    ``note_id`` column get ids of their own (see ``with_note_ids``).
     """
     from chartsift.session import spread
 
+    def validated(df: DataFrame) -> DataFrame:
+        if add_ids and "note_id" not in map(str.lower, df.columns):
+            df = with_note_ids(df)
+        return validate_notes(df, *extra_cols, history=history, date_format=date_format)
+
     if isinstance(source, DataFrame) and jdbc_url is None:
-        return validate_notes(source, *extra_cols, history=history, date_format=date_format)
+        return validated(source)
     if jdbc_url is not None:
         df = read_jdbc_table(
             spark, jdbc_url, source, jdbc_properties or {},
@@ -149,12 +156,13 @@ def read_notes(
         elif kind == "sas7bdat":
             from chartsift.sources.sas import read_sas_folder
 
-            df = read_sas_folder(spark, name, encoding=sas_encoding)
+            columns = [*(HISTORY_COLUMNS if history else INDEX_COLUMNS), *map(str.lower, extra_cols)]
+            df = read_sas_folder(spark, name, [c for c in columns if c != "note_id" or not add_ids], sas_encoding)
         elif kind == "table":
             df = spark.read.table(name)
         else:
             raise ValueError(f"unknown note source format: {kind}")
-    return spread(validate_notes(df, *extra_cols, history=history, date_format=date_format))
+    return spread(validated(df))
 
 
 def _suffix_format(name: str) -> str | None:

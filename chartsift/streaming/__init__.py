@@ -11,8 +11,10 @@ and restart neither loses nor repeats a row:
   deduplication (the keys live in the state store) and appends only new ones
   through the file sink;
 * ``stream_nlp_positive`` keeps de-duplicated hit dates and their counts in
-  the state store and commits the counts under the batch id, so a replayed
-  batch is skipped.
+  the state store.
+
+Counts that changed in a micro-batch are added to a table under the batch id,
+so a replayed batch is skipped; readers take each count's last value.
 """
 
 from __future__ import annotations
@@ -24,8 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from chartsift.functions.config import CleaningRules, lexicon_rules
 from chartsift.operators.cleaning import clean_notes, fired_rules
 from chartsift.operators.extract import concept_hits
+from chartsift.operators.features import with_zero_rows
 from chartsift.plans.build import FeatureBuild
-from chartsift.plans.tables import StoredTable
+from chartsift.plans.incremental import add_batch, newest
 from chartsift.sources.notes import as_note_rows, validate_notes
 
 STREAM_HIT_COLUMNS = ["note_id", "index_pat_enc_csn_id", "pat_enc_csn_id", "note_date",
@@ -61,19 +64,18 @@ def stream_cleaning_counts(
 ) -> StreamingQuery:
     """Running per-rule counts of arriving history notes, kept in the state store.
 
-    After each micro-batch the full counts are committed to the stored table
-    ``store`` under the batch id.
+    Each micro-batch adds the counts that it changed to the table ``store``;
+    :func:`cleaning_counts` reads it.
     """
     rules = CleaningRules.from_df(cleaning_rules)
     rows = as_note_rows(validate_notes(read_history_stream(spark, source, schema, max_files_per_trigger),
                                        history=True), False)
     counts = fired_rules(rows, rules).groupBy("pattern").agg(F.count(F.lit(1)).alias("frequency"))
-    table_path = store
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        StoredTable(batch.sparkSession, table_path).commit(batch.select("pattern", "frequency"), batch_id)
+        add_batch(batch.select("pattern", "frequency"), store, batch_id)
 
-    return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(commit).trigger(availableNow=True).start())
 
 
@@ -94,7 +96,9 @@ def stream_nlp_model(spark, build: FeatureBuild, source: str, schema, sink: str,
             .trigger(availableNow=True).start(sink))
 
 
-POSITIVE_GROUPS_SCHEMA = "index_pat_enc_csn_id bigint, studyid bigint, kind string, dates bigint"
+def cleaning_counts(spark: SparkSession, store: str) -> DataFrame:
+    """``pattern`` and ``frequency`` as last written by ``stream_cleaning_counts``."""
+    return newest(spark.read.parquet(store), "pattern")
 
 
 def stream_nlp_positive(spark, build: FeatureBuild, source: str, schema, store: str, checkpoint: str,
@@ -105,9 +109,8 @@ def stream_nlp_positive(spark, build: FeatureBuild, source: str, schema, store:
     date) with a hit, and each encounter with history (a 'seen' marker), is
     kept once by streaming de-duplication, so a repeated or late row never
     counts a date twice; the counts per group are then a streaming
-    aggregation. After every micro-batch the full counts are committed to the
-    stored table ``store`` under the batch id; ``positive_counts`` turns them
-    into nlp_positive rows.
+    aggregation. Each micro-batch adds the counts that it changed to the table
+    ``store``; :func:`positive_counts` turns them into nlp_positive rows.
     """
     _ = build.cohort_ids
     arrived = build.with_history(read_history_stream(spark, source, schema, max_files_per_trigger))
@@ -121,19 +124,17 @@ def stream_nlp_positive(spark, build: FeatureBuild, source: str, schema, store:
               .dropDuplicates(["index_pat_enc_csn_id", "studyid", "kind", "note_date"])
               .groupBy("index_pat_enc_csn_id", "studyid", "kind")
               .agg(F.count("note_date").alias("dates")))
-    table_path = store
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        StoredTable(batch.sparkSession, table_path).commit(batch, batch_id)
+        add_batch(batch, store, batch_id)
 
-    return (groups.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return (groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(commit).trigger(availableNow=True).start())
 
 
-def positive_counts(groups: DataFrame) -> DataFrame:
+def positive_counts(spark: SparkSession, store: str) -> DataFrame:
     """nlp_positive rows from the group counts kept by ``stream_nlp_positive``."""
-    from chartsift.operators.features import with_zero_rows
-
+    groups = newest(spark.read.parquet(store), "index_pat_enc_csn_id", "studyid", "kind")
     counted = groups.filter(F.col("kind") == "date").select(
         F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id"), F.col("dates").cast("int").alias("note_count"))
     seen = groups.filter(F.col("kind") == "seen").select(
