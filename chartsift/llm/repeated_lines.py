@@ -27,7 +27,7 @@ from chartsift.llm.texts import mixed, text_slices, word_hashes
 from chartsift.session import keep
 
 SIMILARITY = 0.8
-#: Cells of the tables that count words.
+#: Cells of the table that counts words.
 CELLS = 1 << 18
 #: Lines compared at once; more that meet at a word are cut into parts of about this size.
 BLOCK_ROWS = 1024
@@ -150,12 +150,12 @@ def _place() -> Column:
 
 def _similar_earlier(texts: DataFrame, different: DataFrame, counts, similarity: float) -> DataFrame:
     """``line_id`` and ``like``, the first earlier line that is similar, for the lines of ``different`` that have one."""
-    cell = F.pmod(F.xxhash64("word"), F.lit(CELLS)).alias("cell")
     meeting = different.select("*", F.posexplode("few").alias("at", "word"))
     meeting = meeting.select("line_id", "n", "odd_a", "odd_b", "at", "word", F.coalesce(F.get("few", F.col("at") - 1), F.lit(0)).alias("before"))
-    # at most one row for each cell
-    crowds = meeting.groupBy(cell).agg(F.count("*").alias("crowd")).where("crowd > 1")
-    meeting = meeting.withColumn("cell", cell).join(F.broadcast(crowds), "cell").withColumn("parts", F.ceil(F.col("crowd") / BLOCK_ROWS).cast("int"))
+    # few words are in so many lines that these must be cut into parts
+    crowds = keep(different.select(F.explode("few").alias("word")).groupBy("word").agg(F.count("*").alias("crowd")).where(F.col("crowd") > BLOCK_ROWS))
+    parts = F.coalesce(F.ceil(F.col("crowd") / BLOCK_ROWS), F.lit(1)).cast("int")
+    meeting = meeting.join(crowds, "word", "left").withColumn("parts", parts)
     meeting = paired_parts(meeting.withColumn("part", F.pmod(F.xxhash64("line_id"), F.col("parts")).cast("int")))
     block = ["word", "low", "high"]
     columns = ["line_id", "n", "at", "part", "before", "odd_a", "odd_b"]
@@ -193,7 +193,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     counts = docs.sparkSession.sparkContext.broadcast(counts)
 
     schema = "doc long, copy long, line int, digest long, n int, few array<long>, odd_a long, odd_b long"
-    lines = texts.mapInArrow(_lines(counts, similarity, False), schema)
+    lines = keep(texts.mapInArrow(_lines(counts, similarity, False), schema))
     same = ["digest", "n"]
     different = lines.groupBy(*same).agg(F.min(_place()).alias("first"), F.max(_place()).alias("last"), *(F.first(c).alias(c) for c in ("few", "odd_a", "odd_b")))
     different = keep(different.withColumn("line_id", F.xxhash64("first.doc", "first.copy", "first.line")))
