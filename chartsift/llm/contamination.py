@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartsift.llm.membership import chosen
 from chartsift.llm.texts import WORD_BYTES
 from chartsift.session import keep
 
@@ -143,7 +144,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, whole."""
-    return contamination(docs, benchmark).where("not contaminated").select(docs.columns)
+    return chosen(docs, lambda rows: contamination(rows, benchmark), "not contaminated")
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

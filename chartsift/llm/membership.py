@@ -6,7 +6,9 @@ bit is not set are surely not listed, so only the others are joined exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bits of the map: 16 million, in at most 262,144 rows of 64.
@@ -31,3 +33,12 @@ def unlisted(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not in ``ids``, or null."""
     marked = _marked(rows, ids)
     return marked.where("not _listed").drop("_listed").unionByName(marked.where("_listed").drop("_listed").join(ids, "doc_id", "left_anti"))
+
+
+def chosen(docs: DataFrame, judged: Callable[[DataFrame], DataFrame], condition: str | Column) -> DataFrame:
+    """The rows of ``docs`` that meet ``condition``, which may name columns that ``judged`` adds.
+
+    The rows come back whole, also where they have columns of these names themselves.
+    """
+    own = {c: f"_own_{k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return judged(docs.withColumnsRenamed(own)).where(condition).select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartsift.llm.membership import chosen
 from chartsift.llm.texts import fold, text_slices, word_hashes
 
 #: Most labelled documents that vote.
@@ -163,7 +164,7 @@ def scored(docs: DataFrame, labels: DataFrame, usable: Column | None = None, lab
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score as good, whole."""
-    return scored(docs, labels).where(F.col("score") >= KEEP_FROM).select(docs.columns)
+    return chosen(docs, lambda rows: scored(rows, labels), F.col("score") >= KEEP_FROM)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.llm.blocks import changes, in_blocks
-from chartsift.llm.membership import listed
+from chartsift.llm.membership import chosen, listed
 from chartsift.llm.near_duplicates import paired_parts, shared_counts
 from chartsift.llm.texts import mixed, text_slices, word_hashes
 from chartsift.session import keep
@@ -214,7 +214,7 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """``docs`` with every line that repeats an earlier one removed from its text; a text may become empty, null stays null."""
     gone = F.transform("repeats", lambda r: r["line"])
     kept = F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains(gone, number))
-    return repeated_lines(docs, similarity).withColumn("text", F.array_join(kept, "\n")).select(docs.columns)
+    return chosen(docs, lambda rows: repeated_lines(rows, similarity).withColumn("text", F.array_join(kept, "\n")), F.lit(True))
 
 
 def document_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Shards of near-equal bytes by a k-d tree over document metadata.
 
-All documents start in one node. A node is split in two along the axis on which
-its documents spread most, at the weighted median: the place with the wanted
+All documents start in one node. A node is split in two along the axis (source,
+language or length) on which its documents spread most, at the weighted median: the place with the wanted
 share of the node's bytes on either side. The places are found by adding up
 bytes by leading digits of a sort key, so no pass gathers or sorts documents,
 and the tree is a few expressions that any later read can apply again.
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from chartsift.session import keep
 
 SHARDS = 16
+#: Bytes of text that a shard should have.
+TARGET_BYTES = 64 << 20
 #: How far a split may miss the median, as a share of a shard's bytes. Equal texts are parted only if together they are larger.
 TOLERANCE = 0.005
 #: Documents numbered by one task.
@@ -30,14 +32,10 @@ def byte_size(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
-def default_axes(text: Column) -> list[Column]:
-    """A text's length, its share of characters beyond ASCII (which tells languages apart) and its checksum, from 0 to 1.
-
-    They depend on the text alone, so equal texts stand at one point.
-    """
-    text = F.coalesce(text, F.lit(""))
-    size = byte_size(text)
-    return [F.least(F.log2(size) / 40, F.lit(1.0)), 1 - (F.length(text) + 1) / size, checksum(text) / float(_AXIS_MAX)]
+def metadata_axes(docs: DataFrame) -> list[Column]:
+    """Source and language, each value at a place of its own, and length, from 0 to 1; columns that ``docs`` lacks give no axis."""
+    named = [F.col(c).cast("string") for c in ("source", "lang") if c in docs.columns]
+    return [*(checksum(value) / float(_AXIS_MAX) for value in named), F.least(F.log2(byte_size(F.col("text"))) / 40, F.lit(1.0))]
 
 
 def checksum(text: Column) -> Column:
@@ -135,26 +133,36 @@ def _cuts(placed: DataFrame, axis: dict[int, int], wanted: dict[int, tuple[int,
     return cuts
 
 
-def assigned(docs: DataFrame, n_shards: int = SHARDS, axes: Sequence[Column] | None = None) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) with the column ``shard``, from 0; no row moves."""
-    axes = list(axes or default_axes(F.col("text")))
+def assigned(docs: DataFrame, target_bytes: int = TARGET_BYTES, axes: Sequence[Column] | None = None) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``, ...) with the column ``shard``, from 0; no row moves.
+
+    Nodes are split until each leaf has about ``target_bytes``, or less. The
+    tree is part of the query, so there should be some thousand leaves at most:
+    larger collections need larger shards. A column called ``shard`` is replaced.
+    """
+    axes = list(axes or metadata_axes(docs))
     points = _points(docs, axes)
-    tree = fit(keep(points.select("_size", "_axes", "_ties")), len(axes), n_shards)
-    return points.withColumn("shard", tree.leaf()).select(*(c for c in docs.columns if c != "shard"), "shard")
+    kept = keep(points.select("_size", "_axes", "_ties"))
+    n_shards = max(1, -(-(kept.agg(F.sum("_size")).first()[0] or 0) // target_bytes))
+    return points.withColumn("shard", fit(kept, len(axes), n_shards).leaf()).select(*(c for c in docs.columns if c != "shard"), "shard")
 
 
 def shards(docs: DataFrame, n_shards: int = SHARDS, axes: Sequence[Column] | None = None) -> DataFrame:
-    """Where each row of ``docs`` (``doc_id``, ``text``) is stored.
+    """Where each row of ``docs`` (``doc_id``, ``text``, and ``source`` and ``lang`` if it has them) is stored.
 
     Returns ``doc_id``; ``size``, the text's UTF-8 bytes and one more (a null
     text has none); ``text_crc32``; ``law``, always ``bytes``: the shards' sizes
     are near equal; ``shard``; ``slot``, numbering the shard's rows from 0
     without gaps; ``grown_shard``, always null, as another number of shards
-    moves most rows. Other columns are ignored.
+    moves most rows. Equal texts of several sources or languages stand together
+    at one of them. Other columns are ignored.
     """
-    axes = list(axes or default_axes(F.col("text")))
-    points = _points(docs.select("doc_id", "text"), axes).withColumn("text_crc32", checksum(F.col("text"))).drop("text")
-    points = keep(points)
+    axes = list(axes or metadata_axes(docs))
+    copy = F.xxhash64(F.coalesce("text", F.lit(""))).alias("_copy")
+    points = keep(_points(docs, axes).select("doc_id", copy, "_size", "_axes", "_ties", checksum(F.col("text")).alias("text_crc32")))
+    apart = points.groupBy("_copy").agg(F.min("_axes").alias("_first"), F.max("_axes").alias("_last")).where("_first != _last")
+    points = points.join(keep(apart.select("_copy", "_first")), "_copy", "left")
+    points = keep(points.withColumn("_axes", F.coalesce("_first", "_axes")).drop("_copy", "_first"))
     placed = points.withColumn("shard", fit(points, len(axes), n_shards).leaf())
     parts = max(1, -(-points.count() // (n_shards * ROWS_NUMBERED)))
     placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id", "_ties"), F.lit(parts)))

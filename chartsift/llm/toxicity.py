@@ -26,8 +26,8 @@ from chartsift.session import keep
 #: Most labelled documents that the voters and the classifier learn from.
 MAX_LABELLED = 20_000
 MAX_TERMS = 400
-#: Bytes of a word's beginning.
-BEGINNINGS = (4, 6)
+#: Bytes of the beginnings looked at; longer ones stand for whole words.
+BEGINNINGS = (4, 6, 9, 12)
 #: A lexicon entry occurs in so many toxic documents and in such a share of them at least, and mostly in toxic ones.
 LEAST_TOXIC = 4
 LEAST_SHARE = 0.01
@@ -44,7 +44,7 @@ _PATTERNS = (
 def beginnings(text: str | None) -> set[bytes]:
     """How the text's words begin, in lower case; a short word stands for itself."""
     words = set((text or "").encode().translate(_LETTERS).split())
-    return {w[:n] for n in BEGINNINGS for w in words if n == BEGINNINGS[0] or len(w) > BEGINNINGS[0]}
+    return {w[:n] for n, shorter in zip(BEGINNINGS, (-1, *BEGINNINGS)) for w in words if len(w) > shorter}
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
