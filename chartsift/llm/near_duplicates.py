@@ -1,10 +1,10 @@
-"""Near-duplicate documents: an n-gram Jaccard join over a MinHash LSH forest.
+"""Near-duplicate documents: an n-gram Jaccard join over bands of MinHash values.
 
-Every text gets a signature of MinHash values, cut into trees. A tree sorts the
-texts by its own run of values, so texts that share a prefix stand together, as
-in a trie. The prefix that must match starts at the tree's whole depth and is
-shortened until pairs at the wanted similarity meet in some tree with the
-target probability. Texts that meet and whose signatures agree well enough form
+Every text gets a signature of MinHash values, cut into as many bands as there
+are trees. Texts meet where all values of a band agree. A band is as long as it
+can be while pairs at the wanted similarity still meet in some band with the
+target probability; one length serves all texts, as all pairs are held to one
+similarity. Texts that meet and whose signatures agree well enough form
 candidate groups; inside each, every pair's exact Jaccard similarity decides.
 
 Groups may be large. They are compared in blocks of bounded size, spread over
