@@ -330,12 +330,48 @@ def approx_patients_per_label(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.approx_patients_per_label(build(spark, folder).tagged_history_hits)
 
 
+def scoring_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """nlp_positive and nlp_model as live scoring saw them: from notes signed when the encounter entered the cohort.
+
+    An encounter enters it when the first of its notes with a tagged hit is signed.
+    """
+    b = build(spark, folder)
+    signed = read_table(spark, folder, "index_notes").select("note_id", "pat_enc_csn_id", "filed_at")
+    tagged = b.tagged_index_hits.select("note_id", "pat_enc_csn_id").distinct()
+    scored = keep(signed.join(tagged, ["note_id", "pat_enc_csn_id"]).groupBy("pat_enc_csn_id").agg(F.min("filed_at").alias("scored_at")))
+    history = read_table(spark, folder, "history_notes")
+    entered = scored.select(F.col("pat_enc_csn_id").alias("index_pat_enc_csn_id"), "scored_at")
+    known = b.with_history(spread(history.join(entered, "index_pat_enc_csn_id").where("filed_at <= scored_at").select(history.columns)))
+    known.__dict__["history_hits"] = keep(known.history_hits)
+    model = known.nlp_model.withColumnRenamed("index_pat_enc_csn_id", "pat_enc_csn_id").withColumn("output", F.lit("nlp_model"))
+    both = known.nlp_positive.withColumn("output", F.lit("nlp_positive")).unionByName(model, allowMissingColumns=True)
+    return both.join(scored, "pat_enc_csn_id").select("output", "pat_enc_csn_id", "scored_at", "note_count", "note_date", "concept_term")
+
+
+def cleaning_rules_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the three feature tables that the cleaning rules remove or add."""
+    cleaned = build(spark, folder)
+    plain = FeatureBuild(cleaned.index_notes, cleaned.history_notes, cleaned.lexicon, tag_rules=cleaned.tag_rules)
+    cleaned, plain = cleaned.materialize().outputs(), plain.materialize().outputs()
+    changed = None
+    for output in cleaned:
+        for change, one, other in (("removed", plain, cleaned), ("added", cleaned, plain)):
+            rows = one[output].subtract(other[output]).withColumnRenamed("index_pat_enc_csn_id", "pat_enc_csn_id")
+            rows = rows.withColumns({"output": F.lit(output), "change": F.lit(change)})
+            changed = rows if changed is None else changed.unionByName(rows, allowMissingColumns=True)
+    return changed.select("output", "change", "pat_enc_csn_id", "note_count", "note_date", "concept_term", "text_string")
+
+
 # -- data quality -------------------------------------------------------------------------------------
 def history_note_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return _quality.history_note_fanout(
         read_table(spark, folder, "history_notes"), read_table(spark, folder, "index_notes"))
 
 
+def history_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.history_completeness(read_table(spark, folder, "index_notes"), read_table(spark, folder, "history_notes"))
+
+
 def history_index_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return _quality.history_index_leaks(read_table(spark, folder, "history_notes"))
 

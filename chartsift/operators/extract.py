@@ -27,7 +27,7 @@ def concept_hits(
     ``rule_id, match_no, concept, term, capture, start, end`` and, with a
     context size, ``precontext, postcontext``. The lexicon's concept and term
     come from a broadcast join on ``rule_id``; the lexicon is a configuration
-    table whose size was checked when its rules were collected.
+    table, whose rules every task holds anyway.
     """
     note_cols = [c for c in notes.columns if keep_text or c != "note_text"]
     hits = notes.withColumn("_hits", find_hits(F.col("note_text"), rules, ignore_case, context))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.functions.matching import check_pattern
+from chartsift.operators.attach import in_windows
 
 
 def history_note_fanout(history: DataFrame, index: DataFrame) -> DataFrame:
@@ -23,6 +24,40 @@ def history_note_fanout(history: DataFrame, index: DataFrame) -> DataFrame:
         "note_id", "index_encounters", F.coalesce("_is_index", F.lit(False)).alias("also_index"))
 
 
+def history_completeness(index: DataFrame, history: DataFrame) -> DataFrame:
+    """Per index encounter: the patient's notes of its look-back window, and how many of them its history lacks.
+
+    A note is known from either table, whatever encounter it is listed under.
+    """
+    columns = ["note_id", "studyid", "pat_enc_csn_id", "note_date"]
+    known = index.select(columns).union(history.select(columns)).distinct()
+    windows = index.select("studyid", F.col("pat_enc_csn_id").alias("index_pat_enc_csn_id"), "start_date", "end_date").distinct()
+    keys = ["index_pat_enc_csn_id", "note_id"]
+    expected = in_windows(windows, known).where("pat_enc_csn_id != index_pat_enc_csn_id").select(keys).distinct()
+    listed = history.select(keys).distinct().withColumn("listed", F.lit(True))
+    counts = expected.join(listed, keys, "left").groupBy(F.col("index_pat_enc_csn_id").alias("pat_enc_csn_id")).agg(
+        F.count("*").alias("expected_notes"), F.count_if(F.col("listed").isNull()).alias("missing_notes"))
+    return index.select("pat_enc_csn_id").distinct().join(counts, "pat_enc_csn_id", "left").fillna(0, ["expected_notes", "missing_notes"])
+
+
+HISTORY_COMPLETENESS_SQL = """
+WITH known AS (
+    SELECT note_id, studyid, pat_enc_csn_id, note_date FROM index_notes
+    UNION SELECT note_id, studyid, pat_enc_csn_id, note_date FROM history_notes
+), expected AS (
+    SELECT DISTINCT e.pat_enc_csn_id, k.note_id
+    FROM index_notes e JOIN known k
+    ON k.studyid = e.studyid AND k.pat_enc_csn_id <> e.pat_enc_csn_id AND k.note_date BETWEEN e.start_date AND e.end_date
+), missing AS (
+    SELECT * FROM expected EXCEPT SELECT index_pat_enc_csn_id, note_id FROM history_notes
+)
+SELECT pat_enc_csn_id,
+    (SELECT count(*) FROM expected x WHERE x.pat_enc_csn_id = e.pat_enc_csn_id) AS expected_notes,
+    (SELECT count(*) FROM missing x WHERE x.pat_enc_csn_id = e.pat_enc_csn_id) AS missing_notes
+FROM (SELECT DISTINCT pat_enc_csn_id FROM index_notes) e
+"""
+
+
 def history_index_leaks(history: DataFrame) -> DataFrame:
     """Per index encounter: history rows that are notes of that encounter itself."""
     leaks = history.filter(F.col("pat_enc_csn_id") == F.col("index_pat_enc_csn_id"))

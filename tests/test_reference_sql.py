@@ -17,6 +17,7 @@ CASES = [
     (jobs.lexicon_labels_multilabel, tagging.LEXICON_LABELS_MULTILABEL_SQL),
     (jobs.excluded_notes, cleaning.EXCLUDED_NOTES_SQL),
     (jobs.history_note_fanout, quality.HISTORY_NOTE_FANOUT_SQL),
+    (jobs.history_completeness, quality.HISTORY_COMPLETENESS_SQL),
     (jobs.history_index_leaks, quality.HISTORY_INDEX_LEAKS_SQL),
     (jobs.out_of_window_history, quality.OUT_OF_WINDOW_HISTORY_SQL),
     (jobs.window_bounds_mismatch, quality.WINDOW_BOUNDS_MISMATCH_SQL),
