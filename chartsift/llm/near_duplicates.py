@@ -1,11 +1,13 @@
-"""Near-duplicate documents: an n-gram Jaccard join over bands of MinHash values.
+"""Near-duplicate documents: an n-gram Jaccard join over a forest of MinHash prefix trees.
 
-Every text gets a signature of MinHash values, cut into as many bands as there
-are trees. Texts meet where all values of a band agree. A band is as long as it
-can be while pairs at the wanted similarity still meet in some band with the
-target probability; one length serves all texts, as all pairs are held to one
-similarity. Texts that meet and whose signatures agree well enough form
-candidate groups; inside each, every pair's exact Jaccard similarity decides.
+Every text gets one label of MinHash values for each tree. Sorted by labels, the
+texts of a tree form a trie: those below one of its nodes share a prefix. Texts
+first meet at the longest prefixes, where hardly any but close copies do. Those
+whose whole signatures agree well enough form groups. Then the prefix is
+shortened, but only at nodes that still hold texts of several groups, until it is
+so short that a pair at the wanted similarity shares one in some tree with the
+target probability. Inside each group, every pair's exact Jaccard similarity
+decides.
 
 Groups may be large. They are compared in blocks of bounded size, spread over
 tasks, and a block returns one row for each text, never its pairs.
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.llm.blocks import in_blocks
@@ -37,8 +39,8 @@ BLOCK_ROWS = 512
 SIGNATURE_SLACK = 0.25
 
 
-def matched_prefix(similarity: float, target_recall: float, trees: int, depth: int) -> int:
-    """The longest prefix with which pairs at ``similarity`` meet in some tree with the target probability."""
+def shortest_prefix(similarity: float, target_recall: float, trees: int, depth: int) -> int:
+    """Where shortening may stop: pairs at ``similarity`` then meet in some tree with the target probability."""
     for length in range(depth, 1, -1):
         if 1 - (1 - similarity**length) ** trees >= target_recall:
             return length
@@ -87,10 +89,12 @@ def _stars(similar: np.ndarray) -> np.ndarray:
 
 
 def _agreeing(least: float):
-    """Links texts of one bucket whose signatures agree, each to the first of its local group."""
+    """Links texts of one block whose signatures agree, each to the first of its local group."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids = table["text_id"].to_numpy()
+        ids, group = table["text_id"].to_numpy(), table["group"].to_numpy()
+        if (group == group[0]).all():
+            return pa.table({"a": ids[:0], "b": ids[:0]})
         values = table["signature"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         agree = np.zeros((len(ids), len(ids)), np.uint16)
         for column in values.T:
@@ -101,6 +105,33 @@ def _agreeing(least: float):
     return run
 
 
+def _candidates(texts: DataFrame, trees: int, depth: int, shortest: int, least: float) -> DataFrame:
+    """``node`` and ``component``: groups of ``texts`` (``text_id``, ``signature``) that meet in a tree and agree."""
+
+    def prefix(tree: Column | int, length: int) -> Column:
+        return F.xxhash64(F.lit(tree), F.slice("signature", F.lit(tree) * depth + 1, length))
+
+    # who meets nobody at the shortest prefix doesn't at a longer one
+    placed = texts.select("text_id", F.posexplode(F.array(*(prefix(t, shortest) for t in range(trees)))).alias("tree", "root"))
+    shared = placed.groupBy("root").agg(F.count("*").alias("crowd")).where("crowd > 1").select("root")
+    signatures = texts.select("text_id", "signature")
+    path = F.array(*(prefix(F.col("tree"), length) for length in range(depth, shortest - 1, -1)))
+    met = keep(placed.join(shared, "root").join(signatures, "text_id").select("text_id", path.alias("path")))
+
+    groups = keep(met.select(F.col("text_id").alias("node"), F.col("text_id").alias("component")).distinct())
+    for step in range(depth - shortest + 1):
+        here = met.select("text_id", F.get("path", F.lit(step)).alias("prefix"))
+        here = here.join(groups.select(F.col("node").alias("text_id"), F.col("component").alias("group")), "text_id")
+        apart = here.groupBy("prefix").agg(F.count("*").alias("crowd"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        here = here.join(apart.select("prefix", F.ceil(F.col("crowd") / BLOCK_ROWS).cast("int").alias("parts")), "prefix")
+        here = here.withColumn("part", F.pmod(F.xxhash64("text_id"), F.col("parts")).cast("int"))
+        blocks = paired_parts(here.join(signatures, "text_id"))
+        links = keep(in_blocks(blocks, ["prefix", "low", "high"], ["text_id", "group", "signature"], _agreeing(least), "a long, b long"))
+        if not links.isEmpty():
+            groups = keep(components(links.union(groups.select("node", "component"))))
+    return groups
+
+
 def _shingle_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,25 +210,17 @@ def near_duplicates(
     ``n_words``. Null and wordless texts are copies of each other. A row without
     doc_id has null ids and joins no group. Other columns are ignored.
     """
-    length = matched_prefix(similarity, target_recall, trees, depth)
+    shortest = shortest_prefix(similarity, target_recall, trees, depth)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = keep(docs.mapInArrow(_signatures(trees * length, words), "doc_id long, copies long, n_words long, signature array<int>"))
+    signed = keep(docs.mapInArrow(_signatures(trees * depth, words), "doc_id long, copies long, n_words long, signature array<int>"))
     texts = keep(
         signed.where("doc_id is not null")
         .groupBy("copies", "n_words")
         .agg(F.min("doc_id").alias("text_id"), F.min_by("signature", "doc_id").alias("signature"))
     )
 
-    tree = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.xxhash64(F.slice("signature", t * length + 1, length)))).alias("tree", "prefix")
-    placed = texts.where("n_words > 0").select("text_id", tree)
-    crowd = placed.groupBy("tree", "prefix").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    met = placed.join(crowd, ["tree", "prefix"]).withColumn("parts", F.ceil(F.col("crowd") / BLOCK_ROWS).cast("int"))
-    met = met.withColumn("part", F.pmod(F.xxhash64("text_id"), F.col("parts")).cast("int"))
-    met = paired_parts(met.join(texts.select("text_id", "signature"), "text_id"))
-    links = in_blocks(met, ["tree", "prefix", "low", "high"], ["text_id", "signature"], _agreeing(similarity - SIGNATURE_SLACK), "a long, b long")
-    candidates = keep(components(links))
-
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
+    candidates = _candidates(texts.where("n_words > 0"), trees, depth, shortest, similarity - SIGNATURE_SLACK)
+    sizes = candidates.groupBy("component").agg(F.count("*").alias("size")).where("size > 1").select("component", F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("parts"))
     placed = candidates.join(sizes, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("candidates"), "parts", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
     )

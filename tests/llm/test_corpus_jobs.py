@@ -58,6 +58,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r["doc_id"]: r["n_links"] for r in found} == links
 
 
+def test_near_duplicates_find_pairs_at_the_least_similarity(spark):
+    """Pairs just above 0.8, which mostly differ in their longest prefixes; half of them have a close copy, too."""
+    rows = []
+    for k in range(300):
+        words = prose(1000 + k, 104).split()
+        near = [*words[:50], "other", *words[51:], *(f"y{k}x{i}" for i in range(10))]
+        rows += [(3 * k, " ".join(words)), (3 * k + 1, " ".join(near))]
+        if k % 2:
+            rows.append((3 * k + 2, " ".join([*words, "end"])))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(v // 3 == k // 3 for k, v in found.items())
+    assert sum(found[3 * k + 1] == 3 * k for k in range(300)) >= 0.98 * 300
+
+
 def test_ids_are_selected_without_loss(spark):
     rows = spark.createDataFrame([(k,) for k in [None, 1, 2, 2, 3]], "doc_id long")
     ids = spark.createDataFrame([(2,), (9,)], "doc_id long")
