@@ -362,6 +362,12 @@ def cleaning_rules_impact(spark: SparkSession, folder: str) -> DataFrame:
     return changed.select("output", "change", "pat_enc_csn_id", "note_count", "note_date", "concept_term", "text_string")
 
 
+def lexicon_rule_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each lexicon entry contributes to the cohort and the feature tables that no other entry does."""
+    b = build(spark, folder).materialize()
+    return _reports.lexicon_rule_impact(b.lexicon, b.tagged_index_hits, b.history_hits, b.tagged_history_hits)
+
+
 # -- data quality -------------------------------------------------------------------------------------
 def history_note_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return _quality.history_note_fanout(

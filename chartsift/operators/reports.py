@@ -8,9 +8,12 @@ uses ordered limits that Spark evaluates per partition first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartsift.operators.cohort import without_index_encounter
 from chartsift.session import keep
 
 
@@ -230,3 +233,40 @@ def label_first_documented(nlp_model: DataFrame, dates: DataFrame) -> DataFrame:
     return first.join(d, "index_pat_enc_csn_id").select(
         "index_pat_enc_csn_id", "concept_term", "first_date",
         F.datediff("index_date", "first_date").cast("int").alias("days_before"))
+
+
+def lexicon_rule_impact(
+    lexicon: DataFrame, tagged_index_hits: DataFrame, history_hits: DataFrame, tagged_history_hits: DataFrame
+) -> DataFrame:
+    """Per lexicon rule: what the cohort and the feature tables would lose without it.
+
+    A row of an output is lost with a rule if only that rule's hits lead to it,
+    or if the rule alone brings its encounter into the cohort. Both are read off
+    one build's hits, so nothing is matched again for each rule.
+    """
+
+    def only_rule(hits: DataFrame, *row) -> DataFrame:
+        """Each output row with its rule, null where several rules lead to it."""
+        return hits.groupBy(*row).agg(F.when(F.min("rule_id") == F.max("rule_id"), F.min("rule_id")).alias("row_rule"))
+
+    entered = keep(only_rule(tagged_index_hits, F.col("pat_enc_csn_id").alias("encounter")).withColumnRenamed("row_rule", "entry_rule"))
+
+    def lost(rows: DataFrame, name: str) -> DataFrame:
+        counts = rows.groupBy(F.col("encounter").alias("of"), "row_rule").agg(F.count(F.lit(1)).alias("rows"))
+        rules = F.array_distinct(F.array_compact(F.array("row_rule", "entry_rule")))
+        both = counts.join(entered, F.col("of").eqNullSafe(F.col("encounter")))
+        return both.select(F.explode(rules).alias("rule_id"), F.col("rows").alias(name))
+
+    history = F.col("index_pat_enc_csn_id").alias("encounter")
+    days = history_hits.where("studyid is not null and index_pat_enc_csn_id is not null and note_date is not null")
+    losses = [
+        entered.where("entry_rule is not null").select(F.col("entry_rule").alias("rule_id"), F.lit(1).alias("encounters_lost")),
+        lost(only_rule(days, history, "studyid", "note_date"), "note_days_lost"),
+        lost(only_rule(without_index_encounter(tagged_history_hits), history, "note_date", "concept_term"), "model_rows_lost"),
+        lost(only_rule(tagged_index_hits, F.col("pat_enc_csn_id").alias("encounter"), "note_date", "concept_term", "capture"), "index_rows_lost"),
+    ]
+    names = [df.columns[1] for df in losses]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), losses)
+    summed = every.groupBy("rule_id").agg(*(F.sum(name).alias(name) for name in names))
+    return lexicon.select("rule_id").join(summed, "rule_id", "left").select(
+        "rule_id", *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in names))
