@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.llm.blocks import in_blocks
@@ -88,48 +88,51 @@ def _stars(similar: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _agreeing(least: float):
-    """Links texts of one block whose signatures agree, each to the first of its local group."""
-
-    def run(table: pa.Table) -> pa.Table:
-        ids, group = table["text_id"].to_numpy(), table["group"].to_numpy()
-        if (group == group[0]).all():
-            return pa.table({"a": ids[:0], "b": ids[:0]})
-        values = table["signature"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        agree = np.zeros((len(ids), len(ids)), np.uint16)
+def _agreeing(values: np.ndarray, least: float) -> np.ndarray:
+    """Which of some signatures agree in at least this share of their values."""
+    if len(values) < 64:
+        agree = (values[:, None] == values[None]).sum(2)
+    else:
+        agree = np.zeros((len(values), len(values)), np.uint16)
         for column in values.T:
             agree += column[:, None] == column[None, :]
-        first = _stars(agree >= least * values.shape[1])
-        return pa.table({"a": ids, "b": ids[first]}).filter(pa.array(first != np.arange(len(ids))))
-
-    return run
+    return agree >= least * values.shape[1]
 
 
-def _candidates(texts: DataFrame, trees: int, depth: int, shortest: int, least: float) -> DataFrame:
-    """``node`` and ``component``: groups of ``texts`` (``text_id``, ``signature``) that meet in a tree and agree."""
+def trie_groups(labels: np.ndarray, signatures: np.ndarray, shortest: int, least: float) -> np.ndarray:
+    """For each row, the first row of its group, in a trie of sorted ``labels``.
 
-    def prefix(tree: Column | int, length: int) -> Column:
-        return F.xxhash64(F.lit(tree), F.slice("signature", F.lit(tree) * depth + 1, length))
+    Rows that share a whole label are compared first. The prefix then shrinks to
+    ``shortest`` values, and only nodes with several groups are looked at again.
+    """
+    group = np.arange(len(labels))
+    shared = np.cumprod(labels[1:] == labels[:-1], axis=1).sum(1)
+    for length in range(labels.shape[1], shortest - 1, -1):
+        starts = np.flatnonzero(np.append(True, shared < length))
+        ends = np.append(starts[1:], len(labels))
+        apart = np.minimum.reduceat(group, starts) < np.maximum.reduceat(group, starts)
+        for i, j in zip(starts[apart], ends[apart]):
+            # mostly the groups' first rows agree; if not, all rows are compared
+            heads, own = np.unique(group[i:j], return_inverse=True)
+            group[i:j] = heads[_stars(_agreeing(signatures[heads], least))][own]
+            if len(heads) < j - i and (group[i:j] != i).any():
+                similar = _agreeing(signatures[i:j], least) | (group[i:j, None] == group[None, i:j])
+                group[i:j] = i + _stars(similar)
+    return group
+
+
+def _met(depth: int, shortest: int, least: float):
+    """Links texts below one node of a tree, each to the first of its group there."""
 
-    # who meets nobody at the shortest prefix doesn't at a longer one
-    placed = texts.select("text_id", F.posexplode(F.array(*(prefix(t, shortest) for t in range(trees)))).alias("tree", "root"))
-    shared = placed.groupBy("root").agg(F.count("*").alias("crowd")).where("crowd > 1").select("root")
-    signatures = texts.select("text_id", "signature")
-    path = F.array(*(prefix(F.col("tree"), length) for length in range(depth, shortest - 1, -1)))
-    met = keep(placed.join(shared, "root").join(signatures, "text_id").select("text_id", path.alias("path")))
+    def run(table: pa.Table) -> pa.Table:
+        values = table["signature"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        first = table["tree"][0].as_py() * depth
+        labels = values[:, first : first + depth]
+        order = np.lexsort(labels.T[::-1])
+        ids, group = table["text_id"].to_numpy()[order], trie_groups(labels[order], values[order], shortest, least)
+        return pa.table({"a": ids, "b": ids[group]}).filter(pa.array(group != np.arange(len(ids))))
 
-    groups = keep(met.select(F.col("text_id").alias("node"), F.col("text_id").alias("component")).distinct())
-    for step in range(depth - shortest + 1):
-        here = met.select("text_id", F.get("path", F.lit(step)).alias("prefix"))
-        here = here.join(groups.select(F.col("node").alias("text_id"), F.col("component").alias("group")), "text_id")
-        apart = here.groupBy("prefix").agg(F.count("*").alias("crowd"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        here = here.join(apart.select("prefix", F.ceil(F.col("crowd") / BLOCK_ROWS).cast("int").alias("parts")), "prefix")
-        here = here.withColumn("part", F.pmod(F.xxhash64("text_id"), F.col("parts")).cast("int"))
-        blocks = paired_parts(here.join(signatures, "text_id"))
-        links = keep(in_blocks(blocks, ["prefix", "low", "high"], ["text_id", "group", "signature"], _agreeing(least), "a long, b long"))
-        if not links.isEmpty():
-            groups = keep(components(links.union(groups.select("node", "component"))))
-    return groups
+    return run
 
 
 def _shingle_sets(width: int):
@@ -219,8 +222,17 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("text_id"), F.min_by("signature", "doc_id").alias("signature"))
     )
 
-    candidates = _candidates(texts.where("n_words > 0"), trees, depth, shortest, similarity - SIGNATURE_SLACK)
-    sizes = candidates.groupBy("component").agg(F.count("*").alias("size")).where("size > 1").select("component", F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("parts"))
+    # the tries are dealt out by their nodes at the shortest prefix; who meets nobody there meets nobody below
+    node = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.xxhash64(F.slice("signature", t * depth + 1, shortest)))).alias("tree", "node")
+    placed = texts.where("n_words > 0").select("text_id", node)
+    crowd = placed.groupBy("tree", "node").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    met = placed.join(crowd, ["tree", "node"]).withColumn("parts", F.ceil(F.col("crowd") / BLOCK_ROWS).cast("int"))
+    met = met.withColumn("part", F.pmod(F.xxhash64("text_id"), F.col("parts")).cast("int"))
+    met = paired_parts(met.join(texts.select("text_id", "signature"), "text_id"))
+    links = in_blocks(met, ["tree", "node", "low", "high"], ["text_id", "signature"], _met(depth, shortest, similarity - SIGNATURE_SLACK), "a long, b long")
+    candidates = keep(components(links))
+
+    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
     placed = candidates.join(sizes, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("candidates"), "parts", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
     )

@@ -72,6 +72,20 @@ def test_near_duplicates_find_pairs_at_the_least_similarity(spark):
     assert sum(found[3 * k + 1] == 3 * k for k in range(300)) >= 0.98 * 300
 
 
+def test_prefixes_shorten_until_groups_meet():
+    """Signatures of two labels of four values: rows that agree enough and share two values or more are one group."""
+    draw = np.random.default_rng(4)
+    for _ in range(200):
+        rows = draw.integers(0, 2, (12, 8))
+        rows = rows[np.lexsort(rows[:, 3::-1].T)]
+        found = near_duplicates.trie_groups(rows[:, :4], rows, 2, 0.7)
+        linked = ((rows[:, None] == rows[None]).sum(2) >= 0.7 * 8) & (rows[:, None, :2] == rows[None, :, :2]).all(2)
+        expected = np.arange(12)
+        for _ in range(12):
+            expected = np.where(linked, expected[None], 12).min(1)
+        assert (found == expected).all()
+
+
 def test_ids_are_selected_without_loss(spark):
     rows = spark.createDataFrame([(k,) for k in [None, 1, 2, 2, 3]], "doc_id long")
     ids = spark.createDataFrame([(2,), (9,)], "doc_id long")
