@@ -26,6 +26,8 @@ DIMENSIONS = 48
 NEIGHBOURS = 15
 #: Documents that score at least this much are kept.
 KEEP_FROM = 0.3
+#: Texts whose counts of all terms, and whose cosines with all voters, are held at once.
+_COUNTED, _COMPARED = 128, 512
 
 _SHAPES = " \n.,|!*-'\"()/:;#$%&="
 _N_SHAPES = len(_SHAPES) + 6
@@ -104,7 +106,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Colum
 def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's non-zero terms, which are few."""
     for batch in batches:
-        for first, end, data, bounds in text_slices(batch["text"]):
+        for first, end, data, bounds in text_slices(batch["text"], rows=_COUNTED):
             shares = term_shares(data, bounds)
             row, term = np.nonzero(shares)
             at = np.searchsorted(row, np.arange(end - first + 1)).astype(np.int32)
@@ -155,7 +157,7 @@ def scored(docs: DataFrame, labels: DataFrame, usable: Column | None = None, lab
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space, vectors, marks = sent.value
         for batch in batches:
-            scores = [_votes(space, vectors, marks, term_shares(data, bounds, space.terms)) for _, _, data, bounds in text_slices(batch["text"])]
+            scores = [_votes(space, vectors, marks, term_shares(data, bounds, space.terms)) for _, _, data, bounds in text_slices(batch["text"], rows=_COMPARED)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *scores]))], [*names, "score"])
 
     schema = docs.withColumn("score", F.lit(0.0).cast("double")).schema

@@ -58,8 +58,11 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(values) + 1)[starts])
 
 
-def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, their UTF-8 bytes, each text's bounds in these bytes); null texts are empty."""
+def text_slices(column: pa.Array, size: int = SLICE_BYTES, rows: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, their UTF-8 bytes, each text's bounds in these bytes); null texts are empty.
+
+    A slice has about ``size`` bytes, more only if one text has, and at most ``rows`` texts.
+    """
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -69,6 +72,7 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
     first = 0
     while first < len(column):
         end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
+        end = min(end, first + (rows or end))
         yield first, end, data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first]
         first = end
 
