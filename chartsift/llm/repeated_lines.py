@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +29,12 @@ from chartsift.session import keep
 
 SIMILARITY = 0.8
 #: Cells of the table that counts words.
-CELLS = 1 << 18
+CELL_BITS = 18
+CELLS = 1 << CELL_BITS
 #: Lines compared at once; more that meet at a word are cut into parts of about this size.
 BLOCK_ROWS = 1024
+#: Blocks of at most so many lines are compared together, pair by pair; larger ones each by a product of matrices.
+FEW_LINES = 8
 
 _PLACE = ["doc", "copy", "line"]
 
@@ -58,32 +62,44 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
 
-def _word_sets(data: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_sets(data: np.ndarray, bounds: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different words of each line, rarest first, and each line's bounds in them."""
     words, at = word_hashes(data, bounds)
-    line = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    order = np.lexsort((words, counts[_cell(words)], line))
-    words, line = words[order], line[order]
+    line, rank = np.repeat(np.arange(len(at) - 1), np.diff(at)), ranks[_cell(words)]
+    # line, rank and some bits of the word make one number, which sorts much faster than three columns
+    rest = min(40, 64 - CELL_BITS - len(at).bit_length())
+    key = (line << CELL_BITS | rank).astype(np.uint64) << np.uint64(rest) | words & np.uint64((1 << rest) - 1)
+    order = np.argsort(key)
+    key, sorted_words = key[order], words[order]
     new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-    return words[new], np.searchsorted(line[new], np.arange(len(at)))
+    new[1:] = key[1:] != key[:-1]
+    if (sorted_words[1:] != sorted_words[:-1])[~new[1:]].any():
+        order = np.lexsort((words, rank, line))
+        sorted_words = words[order]
+        new[1:] = (sorted_words[1:] != sorted_words[:-1]) | (line[order][1:] != line[order][:-1])
+    return sorted_words[new], np.searchsorted(line[order][new], np.arange(len(at)))
+
+
+def _places(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of some runs, one run after the other, and each run's bounds in them."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes), ends
 
 
 def _lists(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """For each line, ``sizes`` values from ``starts`` on."""
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    picked = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)
+    picked, ends = _places(starts, sizes)
     return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(values[picked].view(np.int64)))
 
 
-def _lines(counts, similarity: float, whole: bool):
+def _lines(ranks, similarity: float, whole: bool):
     """Each line with words: its place and all its words, or a digest of them, their number, first few and parity map."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, bounds in text_slices(batch["text"]):
                 bounds, text, number = _line_bounds(data, bounds)
-                words, at = _word_sets(data, bounds, counts.value)
+                words, at = _word_sets(data, bounds, ranks.value)
                 filled = np.flatnonzero(np.diff(at))
                 starts, sizes = at[filled], np.diff(at)[filled]
                 rows = pa.array(first + text[filled])
@@ -107,9 +123,9 @@ def _may_match(similarity: float):
     """The lines that another line of their block may be similar to; a pair counts only where it first meets."""
 
     def run(table: pa.Table) -> pa.Table:
-        n, at, part, low, high, before = (table[c].to_numpy() for c in ("n", "at", "part", "low", "high", "before"))
+        n, at, part, before = (table[c].to_numpy() for c in ("n", "at", "part", "before"))
         a, b = (table[c].to_numpy().view(np.uint64) for c in ("odd_a", "odd_b"))
-        starts = changes(table, ["word", "low", "high"])
+        starts = changes(table, ["block"])
         ends = np.repeat(np.append(starts[1:], len(n)), np.diff(np.append(starts, len(n))))
         close, i, step = np.zeros(len(n), bool), np.arange(len(n)), 1
         while len(i := i[i + step < ends[i]]):
@@ -118,27 +134,50 @@ def _may_match(similarity: float):
             needed = np.ceil(both * (similarity / (1 + similarity)) - 1e-6)
             meets = np.minimum(at[i], at[j]) + np.minimum(n[i] - at[i], n[j] - at[j]) >= needed
             meets &= (before[i] != before[j]) | (at[i] == 0) | (at[j] == 0)
-            meets &= (low[i] == high[i]) | (part[i] != part[j])
+            meets &= (part[i] < 0) | (part[i] != part[j])
             x, y = i[meets], j[meets]
             apart = np.bitwise_count(a[x] ^ a[y]).astype(np.int64) + np.bitwise_count(b[x] ^ b[y])
             may = apart <= (both - 2 * needed)[meets]
             close[x[may]] = close[y[may]] = True
             step += 1
-        return table.select(["line_id", "word", "low", "high"]).filter(pa.array(close))
+        return table.select(["line_id", "block"]).filter(pa.array(close))
 
     return run
 
 
+def _shared_words(codes: np.ndarray, at: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """How many words line i[k] shares with line j[k], for every k; a line names no word twice."""
+    lines = np.concatenate([i, j])
+    sizes = np.diff(at)[lines]
+    pair, width = np.repeat(np.tile(np.arange(len(i)), 2), sizes), int(codes.max(initial=0)) + 1
+    both = np.sort(pair * width + codes[_places(at[lines], sizes)[0]])
+    return np.bincount(both[1:][both[1:] == both[:-1]] // width, minlength=len(i))
+
+
 def _earliest(similarity: float):
     """For each line of a block that has an earlier similar one, the first of these."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.take(np.lexsort([table[c].to_numpy() for c in reversed(_PLACE)]))
-        sets = [words.values.to_numpy() for words in table["words"]]
-        shared, n = shared_counts(sets), np.array([len(s) for s in sets], np.float64)
-        similar = np.tril(shared >= similarity * (n[:, None] + n[None, :] - shared) - 1e-6, -1)
-        later = np.flatnonzero(similar.any(1))
-        found = table.take(similar[later].argmax(1))
+        table = table.take(np.lexsort([table[c].to_numpy() for c in (*reversed(_PLACE), "block")])).combine_chunks()
+        lists = table["words"].combine_chunks()
+        n = pc.list_value_length(lists).to_numpy().astype(np.int64)
+        at, codes = np.concatenate([[0], np.cumsum(n)]), np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+        starts = changes(table, ["block"])
+        ends = np.append(starts[1:], len(n))[: len(starts)]
+        small, first = ends - starts <= FEW_LINES, np.full(len(n), -1)
+        end, i, step = np.repeat(np.where(small, ends, starts), ends - starts), np.arange(len(n)), 1
+        while len(i := i[i + step < end[i]]):
+            near = i[np.minimum(n[i], n[i + step]) >= similarity * np.maximum(n[i], n[i + step]) - 1e-6]
+            shared = _shared_words(codes, at, near, near + step)
+            near = near[shared >= similarity * (n[near] + n[near + step] - shared) - 1e-6]
+            first[near + step] = near
+            step += 1
+        for start, stop in zip(starts[~small], ends[~small]):
+            shared, size = shared_counts([codes[at[k] : at[k + 1]] for k in range(start, stop)]), n[start:stop]
+            similar = np.tril(shared >= similarity * (size[:, None] + size[None, :] - shared) - 1e-6, -1)
+            first[start:stop] = np.where(similar.any(1), start + similar.argmax(1), -1)
+        later = np.flatnonzero(first >= 0)
+        found = table.take(first[later])
         return pa.table([table["line_id"].take(later), *(found[c] for c in _PLACE)], ["line_id", *_PLACE])
 
     return run
@@ -148,7 +187,7 @@ def _place() -> Column:
     return F.struct(*_PLACE)
 
 
-def _similar_earlier(texts: DataFrame, different: DataFrame, counts, similarity: float) -> DataFrame:
+def _similar_earlier(texts: DataFrame, different: DataFrame, ranks, similarity: float) -> DataFrame:
     """``line_id`` and ``like``, the first earlier line that is similar, for the lines of ``different`` that have one."""
     meeting = different.select("*", F.posexplode("few").alias("at", "word"))
     meeting = meeting.select("line_id", "n", "odd_a", "odd_b", "at", "word", F.coalesce(F.get("few", F.col("at") - 1), F.lit(0)).alias("before"))
@@ -157,14 +196,16 @@ def _similar_earlier(texts: DataFrame, different: DataFrame, counts, similarity:
     parts = F.coalesce(F.ceil(F.col("crowd") / BLOCK_ROWS), F.lit(1)).cast("int")
     meeting = meeting.join(crowds, "word", "left").withColumn("parts", parts)
     meeting = paired_parts(meeting.withColumn("part", F.pmod(F.xxhash64("line_id"), F.col("parts")).cast("int")))
-    block = ["word", "low", "high"]
+    # one number names a block: the word, or for crowded words also the two parts that meet
+    split = F.col("parts") > 1
+    meeting = meeting.withColumns({"block": F.when(split, F.xxhash64("word", "low", "high")).otherwise(F.col("word")), "part": F.when(F.col("low") != F.col("high"), F.col("part")).otherwise(-1)})
     columns = ["line_id", "n", "at", "part", "before", "odd_a", "odd_b"]
-    close = keep(in_blocks(meeting, block, columns, _may_match(similarity), "line_id long, word long, low int, high int", together=True))
+    close = keep(in_blocks(meeting, ["block"], columns, _may_match(similarity), "line_id long, block long", together=True))
 
-    words = texts.mapInArrow(_lines(counts, similarity, True), "doc long, copy long, line int, words array<long>")
+    words = texts.mapInArrow(_lines(ranks, similarity, True), "doc long, copy long, line int, words array<long>")
     words = listed(words.withColumn("doc_id", F.xxhash64(*_PLACE)), close.select(F.col("line_id").alias("doc_id")).distinct())
     words = words.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "line_id")
-    found = in_blocks(close.join(words, "line_id"), block, ["line_id", *_PLACE, "words"], _earliest(similarity), "line_id long, doc long, copy long, line int")
+    found = in_blocks(close.join(words, "line_id"), ["block"], ["line_id", *_PLACE, "words"], _earliest(similarity), "line_id long, doc long, copy long, line int", together=True)
     return found.groupBy("line_id").agg(F.min(_place()).alias("like"))
 
 
@@ -190,15 +231,17 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     counts = np.zeros(CELLS, np.int64)
     table = texts.select("text").mapInArrow(_word_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts[table["cell"].to_numpy()] = table["n"].to_numpy()
-    counts = docs.sparkSession.sparkContext.broadcast(counts)
+    ranks = np.zeros(CELLS, np.int64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(CELLS)
+    ranks = docs.sparkSession.sparkContext.broadcast(ranks)
 
     schema = "doc long, copy long, line int, digest long, n int, few array<long>, odd_a long, odd_b long"
-    lines = keep(texts.mapInArrow(_lines(counts, similarity, False), schema))
+    lines = keep(texts.mapInArrow(_lines(ranks, similarity, False), schema))
     same = ["digest", "n"]
     different = lines.groupBy(*same).agg(F.min(_place()).alias("first"), F.max(_place()).alias("last"), *(F.first(c).alias(c) for c in ("few", "odd_a", "odd_b")))
     different = keep(different.withColumn("line_id", F.xxhash64("first.doc", "first.copy", "first.line")))
 
-    earlier = _similar_earlier(texts, different, counts, similarity)
+    earlier = _similar_earlier(texts, different, ranks, similarity)
     known = different.select(*same, "line_id", "first", "last").join(earlier, "line_id", "left").where("like is not null or first != last")
     found = lines.select(*same, _place().alias("place")).join(known.select(*same, "first", "like"), same)
     found = found.withColumn("like", F.when(F.col("place") == F.col("first"), F.col("like")).otherwise(F.least("first", "like"))).where("like is not null")
