@@ -17,6 +17,10 @@ offsets and captures (taken from the original text) do not change; word
 boundaries do not either, as only word characters are replaced. Such rules
 take this path; every other rule runs with ``re.IGNORECASE`` on the text.
 
+Most rules match nothing in most notes. Where every match of a case-sensitively
+matched pattern must hold one of a few fixed strings, the text is searched for
+these first, which is many times faster than running the pattern over it.
+
 For each rule the matcher reports all non-overlapping matches, left to right;
 zero-length matches are not hits. ``match_no`` numbers a rule's hits within
 the text from 1, ``start``/``end`` are code-point offsets, and with a context
@@ -28,6 +32,8 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from re import _constants as op
+from re import _parser as parser
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -169,15 +175,40 @@ def fold_text(text: str, table: dict) -> str:
     return text.lower()
 
 
+def _needed(items) -> list[str]:
+    """The longest strings of which any match of the parsed ``items``, one after another, holds at least one."""
+    found, run = [], ""
+    for kind, value in [*items, (None, None)]:
+        if kind is op.LITERAL:
+            run += chr(value)
+            continue
+        found.append([run])
+        run = ""
+        if kind is op.SUBPATTERN and not value[1]:
+            found.append(_needed(value[3]))
+        elif kind in (op.MAX_REPEAT, op.MIN_REPEAT) and value[0]:
+            found.append(_needed(value[2]))
+        elif kind is op.BRANCH:
+            each = [_needed(x) for x in value[1]]
+            found.append([s for x in each for s in x] if all(each) else [])
+    return max((x for x in found if x and all(x)), key=lambda x: (min(map(len, x)), -len(x)), default=[])
+
+
+def needed_strings(regex: str, flags: int = 0) -> list[str]:
+    """Strings of which every match of ``regex`` holds at least one; empty if none are known."""
+    parsed = parser.parse(regex, flags)
+    return [] if parsed.state.flags & re.IGNORECASE else _needed(parsed)
+
+
 @lru_cache(maxsize=4)
 def _compiled(specs: tuple, flags: int) -> tuple:
     """The lexicon's compiled rules, kept by the worker from batch to batch."""
     out = []
     for rule_id, regex, fold in specs:
         if fold:
-            out.append((rule_id, re.compile(folded_pattern(regex)), True))
-        else:
-            out.append((rule_id, re.compile(regex, flags), False))
+            regex = folded_pattern(regex)
+        rule_flags = 0 if fold else flags
+        out.append((rule_id, re.compile(regex, rule_flags), fold, needed_strings(regex, rule_flags)))
     return tuple(out)
 
 
@@ -196,9 +227,16 @@ def match_texts(texts: list, specs: tuple, flags: int, context: int, fold_table:
         if text:
             # Folding keeps every character's position, so offsets carry over.
             folded = fold_text(text, fold_table) if any_fold else None
-            for rule_id, rx, fold in rules:
+            for rule_id, rx, fold, needed in rules:
+                searched = folded if fold else text
+                for string in needed:
+                    if string in searched:
+                        break
+                else:
+                    if needed:
+                        continue
                 k = 0
-                for m in rx.finditer(folded if fold else text):
+                for m in rx.finditer(searched):
                     a, b = m.span()
                     if a == b:
                         continue

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chartsift.functions.config import LexiconRule
-from chartsift.functions.matching import check_pattern, match_texts
+from chartsift.functions.matching import check_pattern, match_texts, needed_strings
 from chartsift.operators.extract import concept_hits
 
 RULES = [
@@ -141,3 +141,23 @@ def test_fold_text_equals_table_translation(text):
             assert b == table.get(ord(a), a)
         else:
             assert not b.isascii()
+
+
+def test_strings_that_every_match_needs():
+    needed = {
+        "(?:temper )?tantrums?": ["tantrum"],
+        r"\badhd\b|attention deficit": ["adhd", "attention deficit"],
+        "(?:feels|looks) (?:sad|down)": ["feels", "looks"],
+        "(?:ab)*c+": ["c"],
+        "(?<!no )pain(?! free)": ["pain"],
+        "pain|y?": [],
+        r"\d+ ?[a-c]": [],
+        "(?i)pain": [],
+        "(?i:pain) x": [" x"],
+    }
+    assert {regex: needed_strings(regex) for regex in needed} == needed
+    for regex in needed:
+        for text in ("no pain", "PAIN x", "two tantrums, looks sad", "adhd cc ababc 12 b", "Attention deficit attention deficit"):
+            expected = [m.span() for m in re.finditer(regex, text) if m.group()]
+            found = match_texts([text], ((1, regex, False),), 0, 0).to_pylist()[0]
+            assert [(h["start"], h["end"]) for h in found] == expected, (regex, text)
