@@ -9,7 +9,7 @@ import pytest
 from chartsift import jobs
 from chartsift.plans.cli import ArgumentError, parse
 from chartsift.plans.run import OUTPUT_SCHEMAS, OutputTargets, csv_path, run_build
-from chartsift.plans.sinks import read_csv_table, write_text_file
+from chartsift.plans.sinks import read_csv_table, write_csv, write_text_file
 from chartsift.session import scratch_dir
 from chartsift.sources.lexicon import LexiconFormatError, read_lexicon_tsv
 
@@ -42,6 +42,14 @@ def test_restart_skips_complete_outputs(spark, odd_dir):
     assert set(again) == {"nlp_positive", "nlp_model", "nlp_index"}
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark):
+    out = scratch_dir(spark, "test-csv-files")
+    write_csv(spark.range(0, 9_000, 1, 1), out)
+    parts = [f for f in os.listdir(out.replace("file:", "")) if f.startswith("part-")]
+    assert len(parts) == 3
+    assert rows(read_csv_table(spark, out, "id long")) == rows(spark.range(9_000))
+
+
 def test_catalog_fails_on_existing_table_unless_overwrite(spark, odd_dir):
     db = f"t_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch_dir(spark, 'test-db')}'")
