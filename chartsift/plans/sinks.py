@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,6 +49,25 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         out.close()
 
 
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` as the file ``path`` below ``folder``, from the task that holds the row.
+
+    The folder must be shared by all executors, on storage that PyArrow can
+    open (a mounted disk, HDFS, S3 and others). Paths should differ; of several
+    rows with one path, any may be the one that stays.
+    """
+
+    def write(rows) -> None:
+        system, root = FileSystem.from_uri(folder)
+        for row in rows:
+            path = f"{root}/{row['path']}"
+            system.create_dir(path.rsplit("/", 1)[0])
+            with system.open_output_stream(path) as out:
+                out.write(row["content"])
+
+    files.select("path", "content").foreachPartition(write)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file (a report or marker)."""
     write_file(spark, path, text.encode("utf-8"))

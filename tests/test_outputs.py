@@ -9,7 +9,7 @@ import pytest
 from chartsift import jobs
 from chartsift.plans.cli import ArgumentError, parse
 from chartsift.plans.run import OUTPUT_SCHEMAS, OutputTargets, csv_path, run_build
-from chartsift.plans.sinks import read_csv_table, write_csv, write_text_file
+from chartsift.plans.sinks import read_csv_table, write_csv, write_files, write_text_file
 from chartsift.session import scratch_dir
 from chartsift.sources.lexicon import LexiconFormatError, read_lexicon_tsv
 
@@ -50,6 +50,14 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark):
     assert rows(read_csv_table(spark, out, "id long")) == rows(spark.range(9_000))
 
 
+def test_tasks_write_files(spark):
+    out = scratch_dir(spark, "test-files")
+    content = {"a/one.bin": b"\x00\xff\n", "a/two.bin": b"2", "b/c/three.bin": bytes(range(256)) * 5_000}
+    write_files(spark.createDataFrame(list(content.items()), "path string, content binary").repartition(3), out)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(out).collect()
+    assert {r["path"].split(out.rsplit("/", 1)[1] + "/")[1]: bytes(r["content"]) for r in found} == content
+
+
 def test_catalog_fails_on_existing_table_unless_overwrite(spark, odd_dir):
     db = f"t_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch_dir(spark, 'test-db')}'")
