@@ -33,14 +33,20 @@ from chartsift.sources.notes import as_note_rows, validate_notes
 
 STREAM_HIT_COLUMNS = ["note_id", "index_pat_enc_csn_id", "pat_enc_csn_id", "note_date",
                       "rule_id", "match_no", "concept", "term", "capture"]
+#: Tasks of a micro-batch for each core; several even out notes that take long.
+TASKS_PER_CORE = 2
 
 
 def read_history_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """History notes landing as Parquet files in ``source``, as a stream."""
+    """History notes landing as Parquet files in ``source``, as a stream.
+
+    Files may be few and of very different sizes, so each micro-batch's notes
+    are dealt out evenly over the cluster's cores before any text work.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return reader.parquet(source).repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def stream_concept_hits(
