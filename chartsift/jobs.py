@@ -25,7 +25,7 @@ from chartsift.operators.extract import labels_table, tag_hits
 from chartsift.operators.features import hit_days_per_encounter as _hit_days
 from chartsift.plans.build import BuildOptions, FeatureBuild
 from chartsift.plans.incremental import FeatureStore, filing_month
-from chartsift.session import broadcast_rows_limit, keep, scratch_dir, spread
+from chartsift.session import broadcast_rows_limit, deal_out, keep, scratch_dir, spread
 from chartsift.sources.notes import HISTORY_COLUMNS, INDEX_COLUMNS, as_note_rows, read_table, validate_notes
 
 HIT_OUTPUT = ["is_index", "note_id", "index_pat_enc_csn_id", "pat_enc_csn_id", "note_date",
@@ -492,7 +492,7 @@ def feature_build_incremental(spark: SparkSession, folder: str, store_dir: str |
     quarters = [r["quarter"] for r in filed.distinct().orderBy("quarter").collect()]
     sizes = []
     for day in quarters + quarters[-1:]:
-        store.add_notes(F.lit(day), *(spread(n.where(quarter == F.lit(day))) for n in notes))
+        store.add_notes(F.lit(day), *(deal_out(n.where(quarter == F.lit(day))) for n in notes))
         store.update(day)
         tables = {"nlp_positive": store.nlp_positive(day), "nlp_model": store.nlp_model(day), "nlp_index": store.nlp_index(day)}
         counts = [_table_size(name, table) for name, table in tables.items()]

@@ -29,12 +29,11 @@ from chartsift.operators.extract import concept_hits
 from chartsift.operators.features import with_zero_rows
 from chartsift.plans.build import FeatureBuild
 from chartsift.plans.incremental import add_batch, newest
+from chartsift.session import deal_out
 from chartsift.sources.notes import as_note_rows, validate_notes
 
 STREAM_HIT_COLUMNS = ["note_id", "index_pat_enc_csn_id", "pat_enc_csn_id", "note_date",
                       "rule_id", "match_no", "concept", "term", "capture"]
-#: Tasks of a micro-batch for each core; several even out notes that take long.
-TASKS_PER_CORE = 2
 
 
 def read_history_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,7 +45,7 @@ def read_history_stream(spark: SparkSession, source: str, schema, max_files_per_
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source).repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return deal_out(reader.parquet(source))
 
 
 def stream_concept_hits(

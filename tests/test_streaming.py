@@ -1,8 +1,8 @@
-"""Streamed notes: how a micro-batch is dealt out."""
+"""Notes that arrive in batches: how a batch is dealt out."""
 
 from pyspark.sql import functions as F
 
-from chartsift.session import scratch_dir
+from chartsift.session import deal_out, scratch_dir
 from chartsift.streaming import read_history_stream
 
 
@@ -18,3 +18,10 @@ def test_notes_of_one_file_are_dealt_out_evenly(spark):
     sizes = [r["count"] for r in out.groupBy("task").count().collect()]
     assert len(sizes) >= spark.sparkContext.defaultParallelism
     assert max(sizes) <= 2 * min(sizes)
+
+
+def test_a_period_in_few_of_many_splits_is_dealt_out_evenly(spark):
+    period = spark.range(0, 320_000, 1, 32).where("id < 8000")
+    sizes = [r["count"] for r in deal_out(period).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= spark.sparkContext.defaultParallelism
+    assert sum(sizes) == 8_000 and max(sizes) <= 2 * min(sizes)
