@@ -2,18 +2,23 @@
 
 The model writes a text as the codes of its words, bit by bit. Every learned
 word has a code: the number of a block of words, and its place in the block by
-frequency. Several contexts - the code so far alone, and with the last two short
-words of the text, hashed to classes, which tell language and phrase - have
-their own counts of zeros and ones. Their predictions are mixed on the logistic
-scale. The weights depend on how much the longest context has seen; they are
-refined online after every part of the bits, as is a last table that maps the
-mixed probability to the observed frequency.
-
-A code's probability depends only on the code and the classes of the two short
-words before it, so the corpus is reduced to counts of such pairs. All bits of a
-place depend on pairs of one block alone, so blocks are learned and scored each
-by itself, and there are as many as the words need. Classes grow with the corpus
-too. Scores of the commonest words are looked up in memory, all others joined.
+frequency. Several contexts have their own counts of zeros and ones. Their
+predictions are mixed on the logistic scale. The weights depend on how much the
+longest context has seen; they are refined online after every part of the bits,
+as is a last table that maps the mixed probability to the observed frequency.
+
+There are two layers. In the first, the contexts are the code so far alone, and
+with the last very common word of the text, its kind, which tells language and
+phrase. A code's probability depends only on code and kind, so the corpus is
+reduced to counts of such pairs. All bits of a place depend on pairs of one
+block alone, so blocks are learned and scored each by itself, and there are as
+many as the words need. Scores of common words are looked up in memory, all
+others joined.
+
+Where the word before is itself very common, the kind is that word. After any
+other word, a second layer mixes the first one's prediction of a common word
+with what was seen after just that word before. For this, common words are
+dealt out by the word before them, so these contexts grow with the corpus.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +38,9 @@ from chartsift.llm.blocks import in_blocks
 from chartsift.llm.texts import fold
 from chartsift.session import keep
 
-#: Least classes of short words, besides "none yet"; two such classes make a word's kind.
+#: A kind is one of the very common words, or none yet. Kinds are also grouped in two ways, by row and column of a square.
 CLASSES = 7
-#: Learned words for each kind, from which on there are more classes.
-KIND_TOKENS = 1 << 21
-SHORT_WORD = 3
+KINDS = (CLASSES + 1) ** 2
 CONTEXTS = 4
 GATES = 24
 STEPS = 33
@@ -50,23 +54,22 @@ PART_PAIRS = 20_000
 TURNS = 3
 #: How far a refinement moves the weights towards the best for what was seen.
 RATE = 0.1
+#: Words in a block of those that follow the same words, and texts whose words are dealt out at once.
+FOLLOWING_BLOCK = 1 << 19
+_DEALT_TEXTS = 4_000
 _HELD_WORDS = 400_000
 
+
 def tokens(text: str | None) -> list[bytes]:
     """Words between ASCII white space with A-Z in lower case, and an empty one for the text's end."""
     return [*(text or "").encode().lower().split(), b""]
 
 
-def kinds(words: list[bytes], known: dict[bytes, int], classes: int = CLASSES) -> list[int]:
-    """For each word the classes of the last two short words before it; ``known`` keeps classes found."""
-    now, out = 0, []
-    for word in words:
-        out.append(now)
-        if len(word) <= SHORT_WORD:
-            if word not in known:
-                known[word] = int.from_bytes(word, "big") * 2654435761 % 4294967296 * classes // 4294967296 + 1
-            now = now % (classes + 1) * (classes + 1) + known[word]
-    return out
+def kinds(code: np.ndarray) -> np.ndarray:
+    """For each word, given as its place by frequency or -1, the last very common one before it, counted from 1, or 0."""
+    last = np.maximum.accumulate(np.where((code >= 0) & (code < KINDS - 1), np.arange(len(code)), -1))
+    last = np.append(-1, last[:-1])
+    return np.where(last >= 0, code[last] + 1, 0)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,21 +87,24 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out()
 
 
-def _coded_texts(sent, classes: int):
-    """Each text's pairs of common words, as 32-bit numbers, and its other words with their kinds."""
+def _coded_texts(sent):
+    """Each text's words as 32-bit numbers, pairs for common ones and negative hashes for others, and the others with their kinds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, known, row = sent.value, {}, TaskContext.get().partitionId() << 40
+        codes, row = sent.value, TaskContext.get().partitionId() << 40
         for batch in batches:
             pairs, sizes, ends = [], [], [0]
             words_, kinds_, times = [], [], []
             for text in batch["text"]:
                 text = text.as_py()
                 words = tokens(text)
-                code, kind = np.array([codes.get(w, -1) for w in words]), np.array(kinds(words, known, classes))
-                pairs.append((code * (classes + 1) ** 2 + kind)[code >= 0].astype(np.int32).tobytes())
-                rare = np.flatnonzero(code < 0)
-                rest = Counter(zip([words[i] for i in rare.tolist()], kind[rare].tolist()))
+                code = np.array([codes.get(w, -1) for w in words])
+                kind, rare = kinds(code), np.flatnonzero(code < 0)
+                others = [words[i] for i in rare.tolist()]
+                pair = code * KINDS + kind
+                pair[rare] = [~(crc32(w) >> 1) for w in others]
+                pairs.append(pair.astype(np.int32).tobytes())
+                rest = Counter(zip(others, kind[rare].tolist()))
                 words_ += [w for w, _ in rest]
                 kinds_ += [k for _, k in rest]
                 times += rest.values()
@@ -114,37 +120,36 @@ def _coded_texts(sent, classes: int):
     return run
 
 
-def _pair_counts(size: int):
-    """How often learned texts have each pair that any text has, at most once for each task and pair."""
+def _common(pairs: bytes) -> np.ndarray:
+    pairs = np.frombuffer(pairs, np.int32)
+    return pairs[pairs >= 0]
+
+
+def _pair_counts(blocks: int):
+    """How often learned texts have each pair of a block of common words, for each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, met = np.zeros(size, np.int64), np.zeros(size, bool)
+        n = np.zeros((blocks, COMMON_BLOCK * KINDS), np.uint32)
         for batch in batches:
             for pairs, learn in zip(batch["pairs"].to_pylist(), batch["learn"].to_pylist()):
-                pairs = np.frombuffer(pairs, np.int32)
-                met[pairs] = True
                 if learn:
-                    np.add.at(n, pairs, 1)
-        pair = np.flatnonzero(met)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n[pair])], ["pair", "n"])
+                    np.add.at(n.reshape(-1), _common(pairs), 1)
+        for block, counts in enumerate(n):
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([counts.tobytes()], pa.binary())], ["block", "n"])
 
     return run
 
 
-def bits(code: np.ndarray, kind: np.ndarray, n: np.ndarray, classes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each bit of the codes, from the first: the bit, and the zeros and ones that each context saw in its place."""
-    contexts = [np.zeros_like(kind), kind % (classes + 1), kind // (classes + 1), kind]
-    orders = [np.lexsort((code, context)) for context in contexts]
+def bits(code: np.ndarray, kind: np.ndarray, classes: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """For each bit of the codes, from the first: the bit, where its places begin, and each place's number in every context.
+
+    Codes must be in order of kind and code. A place is a kind with the bits before.
+    """
     for place in reversed(range(int(code.max()).bit_length())):
-        bit = code >> place & 1
-        seen = np.zeros((2, CONTEXTS, len(code)))
-        for k, (context, order) in enumerate(zip(contexts, orders)):
-            before, in_order = code[order] >> (place + 1), context[order]
-            starts = np.flatnonzero(np.append(True, (np.diff(before) != 0) | (np.diff(in_order) != 0)))
-            lengths = np.diff(np.append(starts, len(code)))
-            for value in (0, 1):
-                seen[value, k, order] = np.repeat(np.add.reduceat(n[order] * (bit[order] == value), starts), lengths)
-        yield bit, *seen
+        before = code >> (place + 1)
+        starts = np.flatnonzero(np.append(True, (np.diff(before) != 0) | (np.diff(kind) != 0)))
+        before, of = before[starts], kind[starts]
+        yield code >> place & 1, starts, [before, before * (classes + 1) + of % (classes + 1), before * (classes + 1) + of // (classes + 1)]
 
 
 class Mixer:
@@ -153,7 +158,7 @@ class Mixer:
     def __init__(self, weights: np.ndarray | None = None, corrections: np.ndarray | None = None):
         self.weights = np.full((GATES, CONTEXTS), 1 / CONTEXTS) if weights is None else weights
         #: How sharply the loss has curved so far, which makes steps smaller with time.
-        self.curves = np.full((GATES, CONTEXTS), 1e4)
+        self.curves = np.full(self.weights.shape, 1e4)
         #: Zeros and ones seen for each gate and step of the mixed prediction; starts at what the prediction says.
         middle = 1 / (1 + np.exp(-np.linspace(-12, 12, STEPS)))
         self.prior = np.stack([1 - middle, middle])[:, None, :] * np.full((1, GATES, 1), 50.0)
@@ -171,7 +176,7 @@ class Mixer:
         for value in (0, 1):
             self.corrections[value] += np.bincount(gate * STEPS + step, weight * (bit == value), GATES * STEPS).reshape(GATES, STEPS)
         error, curve = weight * (bit - p), weight * np.maximum(p * (1 - p), 1e-4)
-        for k in range(CONTEXTS):
+        for k in range(len(inputs)):
             pull = np.bincount(gate, error * inputs[k], GATES)
             self.curves[:, k] += np.bincount(gate, curve * inputs[k] ** 2, GATES)
             self.weights[:, k] += rate * pull / self.curves[:, k]
@@ -191,22 +196,96 @@ def code_scores(code: np.ndarray, kind: np.ndarray, n: np.ndarray, classes: int)
 
     Where all learned codes go on with the same bit, that bit is certain.
     """
+    order = np.lexsort((code, kind))
     # A code seen once would be unknown without this occurrence, so it tells nothing about known ones.
-    weight = n * (np.bincount(code, n)[code] > 1)
+    weight = (n * (np.bincount(code, n)[code] > 1))[order]
+    code, kind, n = code[order], kind[order], n[order]
     mixer, steps = Mixer(), []
-    for bit, zeros, ones in bits(code, kind, n, classes):
+    for bit, starts, contexts in bits(code, kind, classes):
+        own, learned = (np.stack([np.add.reduceat(x * (bit == value), starts) for value in (0, 1)]) for x in (n, weight))
+        zeros, ones = (np.stack([*(np.bincount(context, x)[context] for context in contexts), x]).astype(np.float32) for x in own)
         open_ = np.flatnonzero((zeros[0] > 0) & (ones[0] > 0))
-        steps.append((open_, bit[open_], zeros[:, open_].astype(np.float32), ones[:, open_].astype(np.float32)))
+        steps.append((bit, starts, open_, zeros[:, open_], ones[:, open_], learned[:, open_].T.reshape(-1)))
     for turn in range(TURNS):
         mixer.corrections[:] = 0
-        for open_, bit, zeros, ones in steps:
-            learned = np.flatnonzero(weight[open_])
-            for start in range(0, len(learned), PART_PAIRS):
-                part = learned[start : start + PART_PAIRS]
-                b = bit[part]
+        for _, _, _, zeros, ones, learned in steps:
+            seen = np.flatnonzero(learned)
+            for start in range(0, len(seen), PART_PAIRS):
+                part = seen[start : start + PART_PAIRS]
+                place, b = part >> 1, part & 1
                 # A bit must not be predicted from itself: one occurrence is taken out of the counts.
-                mixer.refine(*mixer.mix(zeros[:, part] - (b == 0), ones[:, part] - b), b, weight[open_[part]])
-    out = np.zeros(len(code))
+                mixer.refine(*mixer.mix(zeros[:, place] - (b == 0), ones[:, place] - b), b, learned[part])
+    found = np.zeros(len(code))
+    for bit, starts, open_, zeros, ones, _ in steps:
+        gate, _, mixed = mixer.mix(zeros, ones)
+        p = mixer.probability(gate, mixed)
+        logs = np.zeros((2, len(starts)))
+        logs[:, open_] = np.log10([1 - p, p])
+        found += logs[bit, np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(code))))]
+    out = np.empty(len(code))
+    out[order] = found
+    return out
+
+
+def _scored_block(table: pa.Table) -> pa.Table:
+    table = table.sort_by([("code", "ascending"), ("kind", "ascending")])
+    code, kind, n = (table[c].to_numpy() for c in ("code", "kind", "n"))
+    return table.select(["block", "code", "kind"]).append_column("score", pa.array(code_scores(code, kind, n, CLASSES) if len(code) else [], pa.float64()))
+
+
+def _scored_common_block(table: pa.Table) -> pa.Table:
+    """Scores of all pairs of a block, and how often each kind comes before it."""
+    if not len(table):
+        return pa.table({"block": pa.array([], pa.int64()), "n": pa.array([], pa.binary()), "score": pa.array([], pa.binary())})
+    n = np.zeros(COMMON_BLOCK * KINDS, np.int64)
+    for counts in table["n"]:
+        n += np.frombuffer(counts.as_py(), np.uint32)
+    score = code_scores(*np.divmod(np.arange(len(n)), KINDS), n, CLASSES)
+    return pa.table({"block": table["block"][:1], "n": [n.reshape(-1, KINDS).sum(0).tobytes()], "score": [score.tobytes()]})
+
+
+def prediction_tree(score: np.ndarray) -> np.ndarray:
+    """Probability of every beginning of a code, for each kind, from the log10 scores of all pairs; the root is row 1."""
+    size = 1 << max(0, len(score) // KINDS - 1).bit_length()
+    tree = np.zeros((2 * size, KINDS), np.float32)
+    tree[size : size + len(score) // KINDS] = 10 ** score.reshape(-1, KINDS)
+    while size > 1:
+        size //= 2
+        tree[size : 2 * size] = tree[2 * size : 4 * size : 2] + tree[2 * size + 1 : 4 * size : 2]
+    return tree
+
+
+def following_scores(before: np.ndarray, code: np.ndarray, kind: np.ndarray, n: np.ndarray, tree: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each code after its kind and the word before, in order of word before and code.
+
+    Where nothing was seen after the word before and the code's first bits, the first layer's prediction stands.
+    """
+    depth = (len(tree) // 2).bit_length() - 1
+    mixer, steps = Mixer(np.tile([0.8, 0.2], (GATES, 1))), []
+    out, open_ = np.log10(tree[1, kind].astype(float)), np.arange(len(code))
+    for place in reversed(range(depth)):
+        node, word = (code[open_] + (1 << depth)) >> place, before[open_]
+        starts = np.flatnonzero(np.append(True, (np.diff(node >> 1) != 0) | (np.diff(word) != 0)))
+        lengths, times, bit = np.diff(np.append(starts, len(open_))), n[open_], node & 1
+        ones, both = (np.repeat(np.add.reduceat(x, starts), lengths) for x in (times * bit, times))
+        stands = both == 0
+        ended = open_[stands]
+        out[ended] += np.log10(tree[code[ended] + (1 << depth), kind[ended]] / tree[node[stands] >> 1, kind[ended]])
+        open_, node, bit, ones, both = (x[~stands] for x in (open_, node, bit, ones, both))
+        if not len(open_):
+            break
+        this, other = tree[node, kind[open_]], tree[node ^ 1, kind[open_]]
+        free = other > 0
+        expected = np.where(bit == 1, this, other)[free] / (this + other)[free] * 1e6
+        steps.append((open_[free].astype(np.int32), bit[free].astype(np.int8), np.stack([1e6 - expected, (both - ones)[free]]).astype(np.float32), np.stack([expected, ones[free]]).astype(np.float32)))
+    for open_, bit, zeros, ones in steps:
+        learned = np.flatnonzero(n[open_])
+        for start in range(0, len(learned), PART_PAIRS):
+            part = learned[start : start + PART_PAIRS]
+            b = bit[part]
+            # A bit must not be predicted from itself: one occurrence is taken out of the counts after the word before.
+            own = np.stack([np.zeros_like(b), np.ones_like(b)])
+            mixer.refine(*mixer.mix(zeros[:, part] - own * (b == 0), ones[:, part] - own * b), b, n[open_[part]])
     for open_, bit, zeros, ones in steps:
         gate, _, mixed = mixer.mix(zeros, ones)
         p = mixer.probability(gate, mixed)
@@ -214,23 +293,82 @@ def code_scores(code: np.ndarray, kind: np.ndarray, n: np.ndarray, classes: int)
     return out
 
 
-def _scored_block(classes: int):
+def _follows(pairs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Common words after a word that is not very common, and for all words the one before; texts begin at ``starts``."""
+    before = np.append(np.int32(0), pairs[:-1])
+    before = np.where(before >= 0, before // KINDS, before)
+    before[starts] = 0
+    return (pairs >= 0) & ((before < 0) | (before >= KINDS - 1)), before
+
+
+def _dealt_words(blocks: int):
+    """Common words by the word before them, many to a row, each with its text's place after the first and whether it is learned."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            rows = whole["row"].to_numpy()
+            # Texts are numbered in order, but a batch may hold the end of one run of numbers and the start of the next.
+            cuts = np.union1d(np.arange(0, len(rows), _DEALT_TEXTS), np.flatnonzero(np.diff(rows) != 1) + 1).astype(int).tolist()
+            for start, end in zip(cuts, [*cuts[1:], len(rows)]):
+                batch = whole.slice(start, end - start)
+                texts = [np.frombuffer(x, np.int32) for x in batch["pairs"].to_pylist()]
+                ends, pairs = np.cumsum([len(x) for x in texts]), np.concatenate(texts)
+                chosen, before = _follows(pairs, np.append(0, ends[:-1]))
+                chosen = np.flatnonzero(chosen)
+                before = before[chosen].astype(np.int32)
+                block = (before.astype(np.uint32) * np.uint32(2654435761)).astype(np.int64) * blocks >> 32
+                order = np.argsort(block << 32 | before.astype(np.uint32))
+                block, before, chosen = block[order], before[order], chosen[order]
+                text = np.searchsorted(ends, chosen, "right")
+                text = (text * 2 + batch["learn"].to_numpy(zero_copy_only=False)[text]).astype(np.uint16)
+                at = np.searchsorted(block, np.arange(blocks + 1))
+                filled = np.flatnonzero(np.diff(at))
+                columns = [pa.array([x[at[b] : at[b + 1]].tobytes() for b in filled], pa.binary()) for x in (text, before, pairs[chosen])]
+                yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array(np.full(len(filled), rows[start])), *columns], ["block", "first", "text", "before", "pair"])
+
+    return run
+
+
+def _following_sums(sent):
+    """Sums of a block's scores for each text, as many to a row as came."""
+
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("code", "ascending"), ("kind", "ascending")])
-        code, kind, n = (table[c].to_numpy() for c in ("code", "kind", "n"))
-        return table.select(["block", "code", "kind"]).append_column("score", pa.array(code_scores(code, kind, n, classes) if len(code) else [], pa.float64()))
+        text, before, pair = ([np.frombuffer(x, kind) for x in table[c].to_pylist()] for c, kind in (("text", np.uint16), ("before", np.int32), ("pair", np.int32)))
+        sums = []
+        if text:
+            key, which = np.unique(np.concatenate(before).astype(np.int64) << 32 | np.concatenate(pair), return_inverse=True)
+            n = np.bincount(which, np.concatenate(text) & 1, len(key)).astype(np.int64)
+            score = following_scores(key >> 32, *np.divmod(key & 0xFFFFFFFF, KINDS), n, sent.value)[which]
+            for x, part in zip(text, np.split(score, np.cumsum([len(x) for x in text])[:-1])):
+                met, of = np.unique(x >> 1, return_inverse=True)
+                sums.append((met.astype(np.uint16).tobytes(), np.bincount(of, part).astype(np.float32).tobytes()))
+        return pa.table({"first": table["first"], "text": pa.array([x for x, _ in sums], pa.binary()), "score": pa.array([x for _, x in sums], pa.binary())})
 
     return run
 
 
+def _text_sums(table: pa.Table) -> pa.Table:
+    """Each text's sum over all blocks."""
+    sums = np.zeros(_DEALT_TEXTS)
+    for text, score in zip(table["text"], table["score"]):
+        sums[np.frombuffer(text.as_py(), np.uint16)] += np.frombuffer(score.as_py(), np.float32)
+    met = np.flatnonzero(sums)
+    return pa.table({"row": met + (table["first"][0].as_py() if len(table) else 0), "score": sums[met]})
+
+
 def _common_sums(sent):
-    """Each text's sums over its common words."""
+    """Each text's sums over its common words; scores only of those that the first layer alone predicts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base, score, n_kinds = sent.value
+        base, score = sent.value
         for batch in batches:
-            pairs = [np.frombuffer(x, np.int32) for x in batch["pairs"].to_pylist()]
-            sums = [pa.array([len(p) for p in pairs], pa.int64()), pa.array([float(base[p // n_kinds].sum()) for p in pairs], pa.float64()), pa.array([float(score[p].sum()) for p in pairs], pa.float64())]
+            sums = []
+            for x in batch["pairs"].to_pylist():
+                pairs = np.frombuffer(x, np.int32)
+                common = pairs[pairs >= 0]
+                sums.append((len(common), base[common // KINDS].sum(), score[pairs[(pairs >= 0) & ~_follows(pairs, [0])[0]]].sum()))
+            sums = np.array(sums, float).reshape(-1, 3)
+            sums = [pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1]), pa.array(sums[:, 2])]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "learn", "row", "n_tokens", "n_bytes")), *sums], ["doc_id", "learn", "row", "n_tokens", "n_bytes", "n_known", "base", "score"])
 
     return run
@@ -251,42 +389,46 @@ def scores(docs: DataFrame, learn: Column, held_scores: int = HELD_SCORES) -> Da
     texts = docs.select("doc_id", "text", F.coalesce(learn, F.lit(True)).alias("learn"))
     words = keep(texts.where("learn").select("text").mapInArrow(_word_counts, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c")))
     total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    classes = max(CLASSES, math.isqrt(total // KIND_TOKENS) - 1)
-    n_kinds = (classes + 1) ** 2
-    common = words.orderBy(F.desc("c"), "word").limit(max(1, held_scores // n_kinds)).toArrow()
+    common = words.orderBy(F.desc("c"), "word").limit(max(1, held_scores // KINDS)).toArrow()
     codes = {w: k for k, w in enumerate(common["word"].to_pylist())}
     kind = texts.schema["doc_id"].dataType.simpleString()
     ids = f"doc_id {kind}, learn boolean, row long, n_tokens long, n_bytes long"
-    coded = keep(texts.mapInArrow(_coded_texts(spark.sparkContext.broadcast(codes), classes), f"{ids}, pairs binary, rest array<struct<word: binary, kind: long, times: long>>"))
+    coded = keep(texts.mapInArrow(_coded_texts(spark.sparkContext.broadcast(codes)), f"{ids}, pairs binary, rest array<struct<word: binary, kind: long, times: long>>"), "zstd")
 
     # Blocks of common words come first; the others' have numbers that differ from theirs in the first bit.
     first = 1 << (len(codes) // COMMON_BLOCK).bit_length()
     block = F.pmod(F.xxhash64("word"), F.lit(max(1, -(-(distinct - len(codes)) // BLOCK_WORDS)))) + first
     places = words.withColumn("block", block).withColumn("code", F.row_number().over(Window.partitionBy("block").orderBy(F.desc("c"), "word")).cast("long") - 1)
-    rest = keep(coded.select("row", "learn", F.inline("rest")).join(places, "word", "left").drop("word"))
+    rest = keep(coded.select("row", "learn", F.inline("rest")).join(places, "word", "left").drop("word"), "zstd")
     n = F.sum(F.when(F.col("learn"), F.col("times")).otherwise(0)).alias("n")
-    other_pairs = rest.where("c is not null").groupBy("block", "code", "kind").agg(n)
-    pairs = coded.select("pairs", "learn").mapInArrow(_pair_counts(len(codes) * n_kinds), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    code = F.floor(F.col("pair") / n_kinds)
-    pairs = pairs.select(F.floor(code / COMMON_BLOCK).alias("block"), (code % COMMON_BLOCK).alias("code"), (F.col("pair") % n_kinds).alias("kind"), "n")
-    pairs = keep(pairs.union(other_pairs))
+    pairs = keep(rest.where("c is not null").groupBy("block", "code", "kind").agg(n))
+    counts = coded.select("pairs", "learn").mapInArrow(_pair_counts(-(-len(codes) // COMMON_BLOCK)), "block long, n binary")
+    held = in_blocks(counts, ["block"], ["n"], _scored_common_block, "block long, n binary, score binary").toArrow().sort_by("block")
+    n_common = np.frombuffer(b"".join(held["n"].to_pylist()), np.int64)
     schema = "block long, code long, kind long, score double"
-    within = in_blocks(pairs, ["block"], ["code", "kind", "n"], _scored_block(classes), schema)
-    blocks = pairs.groupBy("block", "kind").agg(F.sum("n").alias("n")).select(F.lit(0).cast("long").alias("block"), F.col("block").alias("code"), "kind", "n")
-    blocks = in_blocks(blocks, ["block"], ["code", "kind", "n"], _scored_block(classes), schema).select(F.col("code").alias("block"), "kind", F.col("score").alias("block_score"))
+    within = in_blocks(pairs, ["block"], ["code", "kind", "n"], _scored_block, schema)
+    block, kind = np.divmod(np.arange(len(n_common)), KINDS)
+    blocks = spark.createDataFrame(pa.table({"block": block, "kind": kind, "n": n_common})).union(pairs.groupBy("block", "kind").agg(F.sum("n")))
+    blocks = in_blocks(blocks.select(F.lit(0).cast("long").alias("block"), F.col("block").alias("code"), "kind", "n"), ["block"], ["code", "kind", "n"], _scored_block, schema)
+    blocks = keep(blocks.select(F.col("code").alias("block"), "kind", F.col("score").alias("block_score")))
 
     unknown = 0.5 / (total + 0.5 * (distinct + 1))
     known = math.log10(1 - unknown) if total else 0.0
-    scored = keep(within.join(blocks, ["block", "kind"]).select("block", "code", "kind", (F.col("score") + F.col("block_score") + known).alias("score")))
-    held = scored.where(F.col("block") < first).select((F.col("block") * COMMON_BLOCK + F.col("code")).alias("code"), "kind", "score").toArrow()
-    score = np.zeros(len(codes) * n_kinds)
-    score[held["code"].to_numpy() * n_kinds + held["kind"].to_numpy()] = held["score"].to_numpy()
+    scored = within.join(blocks, ["block", "kind"]).select("block", "code", "kind", (F.col("score") + F.col("block_score") + known).alias("score"))
+    block_score = blocks.where(F.col("block") < first).orderBy("block", "kind").toArrow()["block_score"].to_numpy()
+    score = np.frombuffer(b"".join(held["score"].to_pylist())).reshape(-1, COMMON_BLOCK, KINDS) + block_score.reshape(-1, 1, KINDS) + known
+    score = score.reshape(-1)[: len(codes) * KINDS]
     base = np.log10((common["c"].to_numpy() + 0.5) * 2 * unknown)
-    sums = coded.select("doc_id", "learn", "row", "n_tokens", "n_bytes", "pairs").mapInArrow(_common_sums(spark.sparkContext.broadcast((base, score, n_kinds))), f"{ids}, n_known long, base double, score double")
+    sums = coded.select("doc_id", "learn", "row", "n_tokens", "n_bytes", "pairs").mapInArrow(_common_sums(spark.sparkContext.broadcast((base, score))), f"{ids}, n_known long, base double, score double")
 
     more = {"n_known": F.col("c").isNotNull().cast("int"), "base": F.log10((F.coalesce("c", F.lit(0)) + 0.5) * F.lit(2 * unknown)), "score": F.coalesce("score", F.lit(math.log10(unknown)))}
-    rest = rest.join(scored.where(F.col("block") >= first), ["block", "code", "kind"], "left")
-    rest = rest.groupBy("row").agg(*(F.sum(F.col("times") * x).alias(f"more_{c}") for c, x in more.items()))
+    rest = rest.join(scored, ["block", "code", "kind"], "left")
+    rest = rest.select("row", *((F.col("times") * x).alias(c) for c, x in more.items()))
+    blocks = coded.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0] // FOLLOWING_BLOCK + 1
+    dealt = coded.select("row", "learn", "pairs").mapInArrow(_dealt_words(blocks), "block long, first long, text binary, before binary, pair binary")
+    following = in_blocks(dealt, ["block"], ["first", "text", "before", "pair"], _following_sums(spark.sparkContext.broadcast(prediction_tree(score))), "first long, text binary, score binary")
+    following = in_blocks(following, ["first"], ["text", "score"], _text_sums, "row long, score double")
+    rest = keep(rest.union(following.select("row", F.lit(0), F.lit(0.0), "score")).groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in more)))
     both = [(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(name) for c, name in (("base", "base_score"), ("score", "score"))]
     n_known = (F.col("n_known") + F.coalesce("more_n_known", F.lit(0))).cast("long").alias("n_known")
     found = sums.join(rest, "row", "left").select("doc_id", "learn", "n_tokens", n_known, F.lit(total).cast("long").alias("train_tokens"), *both, "n_bytes")

@@ -225,6 +225,26 @@ def test_code_probabilities_add_up():
     assert np.allclose(np.bincount(kind, found), 1)
 
 
+def test_words_follow_the_whole_word_before(spark):
+    """Words that each follow one long word are likelier after it than after another."""
+    filler = " ".join(f"w{k}" for k in range(70))
+    pairs = [f"forerunner{k} follower{k}" for k in range(300)]
+    rows = [(k, " ".join([filler, filler, *pairs])) for k in range(20)]
+    rows += [(100, " ".join(pairs)), (101, " ".join(f"forerunner{k} follower{(k + 7) % 300}" for k in range(300)))]
+    found = {r["doc_id"]: r for r in language_model.scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["score"] > found[101]["score"] + 100
+
+
+def test_probabilities_after_a_word_add_up():
+    draw = np.random.default_rng(5)
+    code, kind = np.divmod(np.arange(37 * language_model.KINDS), language_model.KINDS)
+    first = language_model.code_scores(code, kind, draw.poisson(3 / (1 + code)) + (kind == 5), language_model.CLASSES)
+    before = np.repeat(np.arange(4), len(code))
+    found = 10 ** language_model.following_scores(before, np.tile(code, 4), np.tile(kind, 4), draw.poisson(0.1 * before), language_model.prediction_tree(first))
+    assert np.allclose(np.bincount(before * language_model.KINDS + np.tile(kind, 4), found), 1, atol=1e-5)
+
+
 def test_neighbours_reach_recall(spark):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(1500, 16)).astype(np.float32)
