@@ -12,8 +12,9 @@ with the last very common word of the text, its kind, which tells language and
 phrase. A code's probability depends only on code and kind, so the corpus is
 reduced to counts of such pairs. All bits of a place depend on pairs of one
 block alone, so blocks are learned and scored each by itself, and there are as
-many as the words need. Scores of common words are looked up in memory, all
-others joined.
+many as the words need. Scores of common words are looked up in memory. All
+others are dealt out by word, many to a row, and scored where their block is
+learned.
 
 Where the word before is itself very common, the kind is that word. After any
 other word, a second layer mixes the first one's prediction of a common word
@@ -30,8 +31,9 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.llm.blocks import in_blocks
@@ -54,8 +56,8 @@ PART_PAIRS = 20_000
 TURNS = 3
 #: How far a refinement moves the weights towards the best for what was seen.
 RATE = 0.1
-#: Words in a block of those that follow the same words, and texts whose words are dealt out at once.
-FOLLOWING_BLOCK = 1 << 19
+#: Words of texts, repeats included, that are dealt to one block, and texts whose words are dealt out at once.
+DEALT_BLOCK = 1 << 19
 _DEALT_TEXTS = 4_000
 _HELD_WORDS = 400_000
 
@@ -88,13 +90,12 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _coded_texts(sent):
-    """Each text's words as 32-bit numbers, pairs for common ones and negative hashes for others, and the others with their kinds."""
+    """Each text's words as 32-bit numbers, pairs for common ones and negative hashes for others, and the others, each with a space, and their kinds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, row = sent.value, TaskContext.get().partitionId() << 40
         for batch in batches:
-            pairs, sizes, ends = [], [], [0]
-            words_, kinds_, times = [], [], []
+            pairs, rest, rest_kinds, sizes = [], [], [], []
             for text in batch["text"]:
                 text = text.as_py()
                 words = tokens(text)
@@ -104,18 +105,14 @@ def _coded_texts(sent):
                 pair = code * KINDS + kind
                 pair[rare] = [~(crc32(w) >> 1) for w in others]
                 pairs.append(pair.astype(np.int32).tobytes())
-                rest = Counter(zip(others, kind[rare].tolist()))
-                words_ += [w for w, _ in rest]
-                kinds_ += [k for _, k in rest]
-                times += rest.values()
-                ends.append(len(words_))
+                rest.append(b" ".join([*others, b""]))
+                rest_kinds.append(kind[rare].astype(np.uint8).tobytes())
                 sizes.append((len(words), len((text or "").encode())))
             rows = pa.array(np.arange(row, row + len(batch)))
             row += len(batch)
-            others = pa.StructArray.from_arrays([pa.array(words_, pa.binary()), pa.array(kinds_, pa.int64()), pa.array(times, pa.int64())], ["word", "kind", "times"])
             sizes = np.array(sizes, np.int64).reshape(-1, 2)
-            columns = [rows, pa.array(sizes[:, 0]), pa.array(sizes[:, 1]), pa.array(pairs, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["learn"], *columns], ["doc_id", "learn", "row", "n_tokens", "n_bytes", "pairs", "rest"])
+            columns = [rows, pa.array(sizes[:, 0]), pa.array(sizes[:, 1]), *(pa.array(x, pa.binary()) for x in (pairs, rest, rest_kinds))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["learn"], *columns], ["doc_id", "learn", "row", "n_tokens", "n_bytes", "pairs", "rest", "rest_kinds"])
 
     return run
 
@@ -233,6 +230,27 @@ def _scored_block(table: pa.Table) -> pa.Table:
     return table.select(["block", "code", "kind"]).append_column("score", pa.array(code_scores(code, kind, n, CLASSES) if len(code) else [], pa.float64()))
 
 
+def _rest_blocks(pairs: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and block of each word that is not common."""
+    hashes = ~pairs[pairs < 0].astype(np.int64)
+    return hashes, hashes * blocks >> 31
+
+
+def _rest_counts(blocks: int):
+    """How often learned texts have words of each block of those that are not common, after each kind."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(blocks * KINDS, np.int64)
+        for batch in batches:
+            for pairs, kind, learn in zip(*(batch[c].to_pylist() for c in ("pairs", "rest_kinds", "learn"))):
+                if learn and kind:
+                    np.add.at(n, _rest_blocks(np.frombuffer(pairs, np.int32), blocks)[1] * KINDS + np.frombuffer(kind, np.uint8), 1)
+        met = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*np.divmod(met, KINDS), n[met])], ["block", "kind", "n"])
+
+    return run
+
+
 def _scored_common_block(table: pa.Table) -> pa.Table:
     """Scores of all pairs of a block, and how often each kind comes before it."""
     if not len(table):
@@ -241,7 +259,7 @@ def _scored_common_block(table: pa.Table) -> pa.Table:
     for counts in table["n"]:
         n += np.frombuffer(counts.as_py(), np.uint32)
     score = code_scores(*np.divmod(np.arange(len(n)), KINDS), n, CLASSES)
-    return pa.table({"block": table["block"][:1], "n": [n.reshape(-1, KINDS).sum(0).tobytes()], "score": [score.tobytes()]})
+    return pa.table({"block": table["block"][:1], "n": [n.reshape(-1, KINDS).sum(0).tobytes()], "score": [score.astype(np.float32).tobytes()]})
 
 
 def prediction_tree(score: np.ndarray) -> np.ndarray:
@@ -301,44 +319,101 @@ def _follows(pairs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (pairs >= 0) & ((before < 0) | (before >= KINDS - 1)), before
 
 
+def _text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A bounded number of texts at once, numbered without gaps, and the first one's number."""
+    for batch in batches:
+        rows = batch["row"].to_numpy()
+        # Texts are numbered in order, but a batch may hold the end of one run of numbers and the start of the next.
+        cuts = np.union1d(np.arange(0, len(rows), _DEALT_TEXTS), np.flatnonzero(np.diff(rows) != 1) + 1).astype(int).tolist()
+        for start, end in zip(cuts, [*cuts[1:], len(rows)]):
+            yield rows[start], batch.slice(start, end - start)
+
+
+def _marked(text: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Each text's place after the first, and in the last bit whether it is learned."""
+    return (text * 2 + batch["learn"].to_numpy(zero_copy_only=False)[text]).astype(np.uint16)
+
+
 def _dealt_words(blocks: int):
     """Common words by the word before them, many to a row, each with its text's place after the first and whether it is learned."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            rows = whole["row"].to_numpy()
-            # Texts are numbered in order, but a batch may hold the end of one run of numbers and the start of the next.
-            cuts = np.union1d(np.arange(0, len(rows), _DEALT_TEXTS), np.flatnonzero(np.diff(rows) != 1) + 1).astype(int).tolist()
-            for start, end in zip(cuts, [*cuts[1:], len(rows)]):
-                batch = whole.slice(start, end - start)
-                texts = [np.frombuffer(x, np.int32) for x in batch["pairs"].to_pylist()]
-                ends, pairs = np.cumsum([len(x) for x in texts]), np.concatenate(texts)
-                chosen, before = _follows(pairs, np.append(0, ends[:-1]))
-                chosen = np.flatnonzero(chosen)
-                before = before[chosen].astype(np.int32)
-                block = (before.astype(np.uint32) * np.uint32(2654435761)).astype(np.int64) * blocks >> 32
-                order = np.argsort(block << 32 | before.astype(np.uint32))
-                block, before, chosen = block[order], before[order], chosen[order]
-                text = np.searchsorted(ends, chosen, "right")
-                text = (text * 2 + batch["learn"].to_numpy(zero_copy_only=False)[text]).astype(np.uint16)
-                at = np.searchsorted(block, np.arange(blocks + 1))
-                filled = np.flatnonzero(np.diff(at))
-                columns = [pa.array([x[at[b] : at[b + 1]].tobytes() for b in filled], pa.binary()) for x in (text, before, pairs[chosen])]
-                yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array(np.full(len(filled), rows[start])), *columns], ["block", "first", "text", "before", "pair"])
+        for first, batch in _text_parts(batches):
+            texts = [np.frombuffer(x, np.int32) for x in batch["pairs"].to_pylist()]
+            ends, pairs = np.cumsum([len(x) for x in texts]), np.concatenate(texts)
+            chosen, before = _follows(pairs, np.append(0, ends[:-1]))
+            chosen = np.flatnonzero(chosen)
+            before = before[chosen].astype(np.int32)
+            block = (before.astype(np.uint32) * np.uint32(2654435761)).astype(np.int64) * blocks >> 32
+            order = np.argsort(block << 32 | before.astype(np.uint32))
+            block, before, chosen = block[order], before[order], chosen[order]
+            text = _marked(np.searchsorted(ends, chosen, "right"), batch)
+            at = np.searchsorted(block, np.arange(blocks + 1))
+            filled = np.flatnonzero(np.diff(at))
+            columns = [pa.array([x[at[b] : at[b + 1]].tobytes() for b in filled], pa.binary()) for x in (text, before, pairs[chosen])]
+            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array(np.full(len(filled), first)), *columns], ["block", "first", "text", "before", "pair"])
+
+    return run
+
+
+def _dealt_rest(blocks: int):
+    """Words that are not common, many to a row, each with its kind, its text's place after the first and whether that is learned."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, batch in _text_parts(batches):
+            words, kinds_ = (batch[c].to_pylist() for c in ("rest", "rest_kinds"))
+            text = np.repeat(np.arange(len(batch)), [len(x) for x in kinds_])
+            words, kind = b"".join(words).split(b" "), np.frombuffer(b"".join(kinds_), np.uint8)
+            hashes, block = _rest_blocks(np.frombuffer(b"".join(batch["pairs"].to_pylist()), np.int32), blocks)
+            # Equal words stand together, which compresses well.
+            order = np.argsort(block << 31 | hashes, kind="stable")
+            words, kind, text = [words[i] for i in order.tolist()], kind[order], _marked(text[order], batch)
+            at = np.searchsorted(block[order], np.arange(blocks + 1))
+            filled = np.flatnonzero(np.diff(at))
+            columns = [[b" ".join([*words[at[b] : at[b + 1]], b""]) for b in filled], *([x[at[b] : at[b + 1]].tobytes() for b in filled] for x in (kind, text))]
+            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array(np.full(len(filled), first)), *(pa.array(x, pa.binary()) for x in columns)], ["block", "first", "word", "kind", "text"])
+
+    return run
+
+
+def _rest_scores(sent, unknown: float):
+    """How often a block's words are learned, and their scores, for each place in the texts; as many to a row as came."""
+
+    def run(table: pa.Table) -> pa.Table:
+        if not len(table):
+            return pa.table([table["first"], *[pa.array([], pa.binary())] * 3], ["first", "text", "c", "score"])
+        text, kind = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("text", np.uint16), ("kind", np.uint8)))
+        words = pa.array(b"".join(table["word"].to_pylist()).split(b" ")[:-1], pa.binary()).dictionary_encode()
+        word = words.indices.to_numpy()
+        c = np.bincount(word, text & 1, len(words.dictionary)).astype(np.int64)
+        order = pc.sort_indices(pa.table({"c": c, "word": words.dictionary}), [("c", "descending"), ("word", "ascending")]).to_numpy()
+        code = np.empty(len(c), np.int64)
+        code[order] = np.arange(len(c))
+        score, known = np.full(len(word), math.log10(unknown)), np.flatnonzero(c[word])
+        if len(known):
+            pair, which = np.unique(code[word[known]] * KINDS + kind[known], return_inverse=True)
+            within = code_scores(*np.divmod(pair, KINDS), np.bincount(which, text[known] & 1).astype(np.int64), CLASSES)
+            score[known] = within[which] + sent.value[table["block"][0].as_py(), kind[known]]
+        ends = np.cumsum([len(x.as_py()) for x in table["kind"]])
+        columns = ((text >> 1).astype(np.uint16), c[word].astype(np.uint32), score.astype(np.float32))
+        return pa.table([table["first"], *(pa.array([x.tobytes() for x in np.split(column, ends[:-1])], pa.binary()) for column in columns)], ["first", "text", "c", "score"])
 
     return run
 
 
 def _following_sums(sent):
     """Sums of a block's scores for each text, as many to a row as came."""
+    trees: list[np.ndarray] = []
 
     def run(table: pa.Table) -> pa.Table:
         text, before, pair = ([np.frombuffer(x, kind) for x in table[c].to_pylist()] for c, kind in (("text", np.uint16), ("before", np.int32), ("pair", np.int32)))
         sums = []
         if text:
+            if not trees:
+                trees.append(prediction_tree(sent.value[1]))
             key, which = np.unique(np.concatenate(before).astype(np.int64) << 32 | np.concatenate(pair), return_inverse=True)
             n = np.bincount(which, np.concatenate(text) & 1, len(key)).astype(np.int64)
-            score = following_scores(key >> 32, *np.divmod(key & 0xFFFFFFFF, KINDS), n, sent.value)[which]
+            score = following_scores(key >> 32, *np.divmod(key & 0xFFFFFFFF, KINDS), n, trees[0])[which]
             for x, part in zip(text, np.split(score, np.cumsum([len(x) for x in text])[:-1])):
                 met, of = np.unique(x >> 1, return_inverse=True)
                 sums.append((met.astype(np.uint16).tobytes(), np.bincount(of, part).astype(np.float32).tobytes()))
@@ -347,13 +422,23 @@ def _following_sums(sent):
     return run
 
 
-def _text_sums(table: pa.Table) -> pa.Table:
-    """Each text's sum over all blocks."""
-    sums = np.zeros(_DEALT_TEXTS)
-    for text, score in zip(table["text"], table["score"]):
-        sums[np.frombuffer(text.as_py(), np.uint16)] += np.frombuffer(score.as_py(), np.float32)
-    met = np.flatnonzero(sums)
-    return pa.table({"row": met + (table["first"][0].as_py() if len(table) else 0), "score": sums[met]})
+def _text_sums(unknown: float):
+    """Each text's sums over all blocks; ``c`` is null for common words, which are counted elsewhere."""
+
+    def run(table: pa.Table) -> pa.Table:
+        n_known, base, score = sums = np.zeros((3, _DEALT_TEXTS))
+        for text, c, scores_ in zip(*(table[x].to_pylist() for x in ("text", "c", "score"))):
+            text = np.frombuffer(text, np.uint16)
+            score += np.bincount(text, np.frombuffer(scores_, np.float32), _DEALT_TEXTS)
+            if c is not None:
+                c = np.frombuffer(c, np.uint32)
+                n_known += np.bincount(text, c > 0, _DEALT_TEXTS)
+                base += np.bincount(text, np.log10((c + 0.5) * 2 * unknown), _DEALT_TEXTS)
+        met = np.flatnonzero(sums.any(0))
+        columns = [met + (table["first"][0].as_py() if len(table) else 0), n_known[met].astype(np.int64), base[met], score[met]]
+        return pa.table(columns, ["row", "more_n_known", "more_base", "more_score"])
+
+    return run
 
 
 def _common_sums(sent):
@@ -366,7 +451,7 @@ def _common_sums(sent):
             for x in batch["pairs"].to_pylist():
                 pairs = np.frombuffer(x, np.int32)
                 common = pairs[pairs >= 0]
-                sums.append((len(common), base[common // KINDS].sum(), score[pairs[(pairs >= 0) & ~_follows(pairs, [0])[0]]].sum()))
+                sums.append((len(common), base[common // KINDS].sum(), score[pairs[(pairs >= 0) & ~_follows(pairs, [0])[0]]].sum(dtype=float)))
             sums = np.array(sums, float).reshape(-1, 3)
             sums = [pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1]), pa.array(sums[:, 2])]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "learn", "row", "n_tokens", "n_bytes")), *sums], ["doc_id", "learn", "row", "n_tokens", "n_bytes", "n_known", "base", "score"])
@@ -393,42 +478,40 @@ def scores(docs: DataFrame, learn: Column, held_scores: int = HELD_SCORES) -> Da
     codes = {w: k for k, w in enumerate(common["word"].to_pylist())}
     kind = texts.schema["doc_id"].dataType.simpleString()
     ids = f"doc_id {kind}, learn boolean, row long, n_tokens long, n_bytes long"
-    coded = keep(texts.mapInArrow(_coded_texts(spark.sparkContext.broadcast(codes)), f"{ids}, pairs binary, rest array<struct<word: binary, kind: long, times: long>>"), "zstd")
+    coded = keep(texts.mapInArrow(_coded_texts(spark.sparkContext.broadcast(codes)), f"{ids}, pairs binary, rest binary, rest_kinds binary"), "zstd")
+    n_tokens, n_rest = coded.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("n_tokens", F.octet_length("rest_kinds")))).first()
 
     # Blocks of common words come first; the others' have numbers that differ from theirs in the first bit.
     first = 1 << (len(codes) // COMMON_BLOCK).bit_length()
-    block = F.pmod(F.xxhash64("word"), F.lit(max(1, -(-(distinct - len(codes)) // BLOCK_WORDS)))) + first
-    places = words.withColumn("block", block).withColumn("code", F.row_number().over(Window.partitionBy("block").orderBy(F.desc("c"), "word")).cast("long") - 1)
-    rest = keep(coded.select("row", "learn", F.inline("rest")).join(places, "word", "left").drop("word"), "zstd")
-    n = F.sum(F.when(F.col("learn"), F.col("times")).otherwise(0)).alias("n")
-    pairs = keep(rest.where("c is not null").groupBy("block", "code", "kind").agg(n))
+    rest_blocks = max(1, -(-(distinct - len(codes)) // BLOCK_WORDS), -(-n_rest // DEALT_BLOCK))
     counts = coded.select("pairs", "learn").mapInArrow(_pair_counts(-(-len(codes) // COMMON_BLOCK)), "block long, n binary")
     held = in_blocks(counts, ["block"], ["n"], _scored_common_block, "block long, n binary, score binary").toArrow().sort_by("block")
     n_common = np.frombuffer(b"".join(held["n"].to_pylist()), np.int64)
-    schema = "block long, code long, kind long, score double"
-    within = in_blocks(pairs, ["block"], ["code", "kind", "n"], _scored_block, schema)
+    score = np.frombuffer(b"".join(held["score"].to_pylist()), np.float32).reshape(-1, COMMON_BLOCK, KINDS)
+    del held
+    rest_n = coded.select("pairs", "rest_kinds", "learn").mapInArrow(_rest_counts(rest_blocks), "block long, kind long, n long")
+    cells = spark.range((first + rest_blocks) * KINDS).select((F.col("id") / KINDS).cast("long").alias("code"), (F.col("id") % KINDS).alias("kind"), F.lit(0).cast("long").alias("n"))
     block, kind = np.divmod(np.arange(len(n_common)), KINDS)
-    blocks = spark.createDataFrame(pa.table({"block": block, "kind": kind, "n": n_common})).union(pairs.groupBy("block", "kind").agg(F.sum("n")))
-    blocks = in_blocks(blocks.select(F.lit(0).cast("long").alias("block"), F.col("block").alias("code"), "kind", "n"), ["block"], ["code", "kind", "n"], _scored_block, schema)
-    blocks = keep(blocks.select(F.col("code").alias("block"), "kind", F.col("score").alias("block_score")))
+    cells = cells.union(spark.createDataFrame(pa.table({"code": block, "kind": kind, "n": n_common}))).union(rest_n.select(F.col("block") + first, "kind", "n"))
+    cells = cells.groupBy("code", "kind").agg(F.sum("n").alias("n")).withColumn("block", F.lit(0).cast("long"))
+    block_score = in_blocks(cells, ["block"], ["code", "kind", "n"], _scored_block, "block long, code long, kind long, score double").toArrow().sort_by([("code", "ascending"), ("kind", "ascending")])
 
     unknown = 0.5 / (total + 0.5 * (distinct + 1))
     known = math.log10(1 - unknown) if total else 0.0
-    scored = within.join(blocks, ["block", "kind"]).select("block", "code", "kind", (F.col("score") + F.col("block_score") + known).alias("score"))
-    block_score = blocks.where(F.col("block") < first).orderBy("block", "kind").toArrow()["block_score"].to_numpy()
-    score = np.frombuffer(b"".join(held["score"].to_pylist())).reshape(-1, COMMON_BLOCK, KINDS) + block_score.reshape(-1, 1, KINDS) + known
-    score = score.reshape(-1)[: len(codes) * KINDS]
+    block_score = block_score["score"].to_numpy().reshape(-1, KINDS) + known
+    score = (score + block_score[: len(score), None].astype(np.float32)).reshape(-1)[: len(codes) * KINDS]
     base = np.log10((common["c"].to_numpy() + 0.5) * 2 * unknown)
-    sums = coded.select("doc_id", "learn", "row", "n_tokens", "n_bytes", "pairs").mapInArrow(_common_sums(spark.sparkContext.broadcast((base, score))), f"{ids}, n_known long, base double, score double")
-
-    more = {"n_known": F.col("c").isNotNull().cast("int"), "base": F.log10((F.coalesce("c", F.lit(0)) + 0.5) * F.lit(2 * unknown)), "score": F.coalesce("score", F.lit(math.log10(unknown)))}
-    rest = rest.join(scored, ["block", "code", "kind"], "left")
-    rest = rest.select("row", *((F.col("times") * x).alias(c) for c, x in more.items()))
-    blocks = coded.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0] // FOLLOWING_BLOCK + 1
-    dealt = coded.select("row", "learn", "pairs").mapInArrow(_dealt_words(blocks), "block long, first long, text binary, before binary, pair binary")
-    following = in_blocks(dealt, ["block"], ["first", "text", "before", "pair"], _following_sums(spark.sparkContext.broadcast(prediction_tree(score))), "first long, text binary, score binary")
-    following = in_blocks(following, ["first"], ["text", "score"], _text_sums, "row long, score double")
-    rest = keep(rest.union(following.select("row", F.lit(0), F.lit(0.0), "score")).groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in more)))
+    sent = spark.sparkContext.broadcast((base, score))
+    sums = coded.select("doc_id", "learn", "row", "n_tokens", "n_bytes", "pairs").mapInArrow(_common_sums(sent), f"{ids}, n_known long, base double, score double")
+
+    dealt = coded.select("row", "learn", "pairs", "rest", "rest_kinds").mapInArrow(_dealt_rest(rest_blocks), "block long, first long, word binary, kind binary, text binary")
+    rest_score = spark.sparkContext.broadcast(block_score[first:])
+    rest = in_blocks(dealt, ["block"], ["first", "word", "kind", "text"], _rest_scores(rest_score, unknown), "first long, text binary, c binary, score binary")
+    dealt_blocks = n_tokens // DEALT_BLOCK + 1
+    dealt = coded.select("row", "learn", "pairs").mapInArrow(_dealt_words(dealt_blocks), "block long, first long, text binary, before binary, pair binary")
+    following = in_blocks(dealt, ["block"], ["first", "text", "before", "pair"], _following_sums(sent), "first long, text binary, score binary")
+    rest = rest.unionByName(following, allowMissingColumns=True)
+    rest = keep(in_blocks(rest, ["first"], ["text", "c", "score"], _text_sums(unknown), "row long, more_n_known long, more_base double, more_score double"))
     both = [(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(name) for c, name in (("base", "base_score"), ("score", "score"))]
     n_known = (F.col("n_known") + F.coalesce("more_n_known", F.lit(0))).cast("long").alias("n_known")
     found = sums.join(rest, "row", "left").select("doc_id", "learn", "n_tokens", n_known, F.lit(total).cast("long").alias("train_tokens"), *both, "n_bytes")

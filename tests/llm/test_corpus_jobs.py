@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chartsift.llm import contamination, language_model, mixing, near_duplicates, neighbours, quality, secrets, shards, toxicity
 from chartsift.llm.membership import listed, unlisted
+from chartsift.session import checkpoint_root
 
 DOCS = "doc_id long, text string, source string, lang string, score double, part int, shard int"
 
@@ -217,6 +219,20 @@ def test_rare_words_follow_their_context(spark):
     assert found[100]["score"] > found[101]["score"] + 100
 
 
+def test_rare_words_are_dealt_to_blocks_in_little_room(spark, monkeypatch):
+    """Words that are not common are counted right in any number of blocks, and kept tables stay about as small as the texts."""
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", 1000)
+    rows = [(k, prose(k, 2000, 20_000)) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = {*folder.rglob("*.parquet")}
+    found = {r["doc_id"]: r for r in language_model.scores(docs, F.col("doc_id") < 100, held_scores=500 * language_model.KINDS).collect()}
+    assert sum(x.stat().st_size for x in {*folder.rglob("*.parquet")} - before) < 1.25 * sum(len(t) for _, t in rows)
+    known = {w for _, t in rows[:100] for w in t.split()}
+    assert all(found[k]["n_known"] == 1 + sum(w in known for w in t.split()) for k, t in rows)
+    assert all(-20_000 < found[k]["score"] < -5000 for k, _ in rows)
+
+
 def test_code_probabilities_add_up():
     draw = np.random.default_rng(4)
     code, kind = np.divmod(np.arange(37 * 64), 64)
