@@ -33,7 +33,7 @@ from chartsift.operators.cleaning import clean_notes, custom_clean
 from chartsift.operators.cohort import cohort, in_cohort, in_lookback_window, without_index_encounter
 from chartsift.operators.extract import concept_hits, labels_table, tag_hits
 from chartsift.operators import features
-from chartsift.session import broadcast_rows_limit, keep
+from chartsift.session import broadcast_rows_limit, deal_out, keep
 from chartsift.sources.notes import as_note_rows, validate_notes
 
 
@@ -78,6 +78,9 @@ class FeatureBuild:
     cleaner: Callable | None = None
     cleaner_kind: str = "text"
 
+    #: Whether the cohort's history is dealt out over all cores before its text is cleaned and matched.
+    deals_history = False
+
     def __post_init__(self):
         self.rules = CleaningRules.from_df(self.cleaning_rules)
         self.lexicon_entries = lexicon_rules(self.lexicon)
@@ -171,14 +174,14 @@ class FeatureBuild:
         gated = in_cohort(self.history_rows, self.cohort_ids, "index_pat_enc_csn_id")
         if self.options.window:
             gated = in_lookback_window(gated)
-        return self._clean(gated)
+        return self._clean(deal_out(gated) if self.deals_history else gated)
 
     @cached_property
     def history_hits(self) -> DataFrame:
         ids = self.cohort_ids
-        if self.gated_at_scan or self.options.context > 0:
+        if self.gated_at_scan or self.deals_history or self.options.context > 0:
             return self._hits(self.cohort_history)
-        # A cohort too large to broadcast gates the narrow hits, so that no note text is shuffled.
+        # A cohort too large to broadcast gates the narrow hits, so that no note text is shuffled where it stays in place.
         rows = in_lookback_window(self.history_rows) if self.options.window else self.history_rows
         return in_cohort(self._hits(self._clean(rows)), ids, "index_pat_enc_csn_id")
 
@@ -216,16 +219,19 @@ class FeatureBuild:
     def history_without_index(self) -> DataFrame:
         return without_index_encounter(self.cohort_history)
 
-    def with_history(self, history_notes: DataFrame) -> "FeatureBuild":
+    def with_history(self, history_notes: DataFrame, deal: bool = False) -> "FeatureBuild":
         """The same build (configuration, index notes, cohort) over other history rows.
 
         Used for batches of history arriving over time: the cohort is computed
-        once from the index notes and shared by every batch.
+        once from the index notes and shared by every batch. ``deal`` is for
+        batches that sit in few files: their notes are cut to the cohort, and
+        only what is left is dealt out over all cores and matched.
         """
         _ = self.cohort_ids  # computed once here and shared by the copies
         other = copy.copy(self)
         other.__dict__ = dict(self.__dict__)
         other.history_notes = history_notes
+        other.deals_history = deal
         for name in ("history_rows", "clean_history", "cohort_history", "history_hits", "tagged_history_hits"):
             other.__dict__.pop(name, None)
         return other

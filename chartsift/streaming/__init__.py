@@ -36,16 +36,18 @@ STREAM_HIT_COLUMNS = ["note_id", "index_pat_enc_csn_id", "pat_enc_csn_id", "note
                       "rule_id", "match_no", "concept", "term", "capture"]
 
 
-def read_history_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_history_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None, deal: bool = True) -> DataFrame:
     """History notes landing as Parquet files in ``source``, as a stream.
 
     Files may be few and of very different sizes, so each micro-batch's notes
-    are dealt out evenly over the cluster's cores before any text work.
+    are dealt out evenly over the cluster's cores before any text work, unless
+    ``deal`` is false because the caller first drops notes and then does so.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return deal_out(reader.parquet(source))
+    arrived = reader.parquet(source)
+    return deal_out(arrived) if deal else arrived
 
 
 def stream_concept_hits(
@@ -94,8 +96,8 @@ def stream_nlp_model(spark, build: FeatureBuild, source: str, schema, sink: str,
     (encounter, date, label) once across all micro-batches and restarts.
     """
     _ = build.cohort_ids
-    arrived = read_history_stream(spark, source, schema, max_files_per_trigger)
-    triples = build.with_history(arrived).nlp_model_rows
+    arrived = read_history_stream(spark, source, schema, max_files_per_trigger, deal=False)
+    triples = build.with_history(arrived, deal=True).nlp_model_rows
     return (triples.dropDuplicates(["index_pat_enc_csn_id", "note_date", "concept_term"])
             .writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(sink))
@@ -118,7 +120,7 @@ def stream_nlp_positive(spark, build: FeatureBuild, source: str, schema, store:
     ``store``; :func:`positive_counts` turns them into nlp_positive rows.
     """
     _ = build.cohort_ids
-    arrived = build.with_history(read_history_stream(spark, source, schema, max_files_per_trigger))
+    arrived = build.with_history(read_history_stream(spark, source, schema, max_files_per_trigger, deal=False), deal=True)
     dated = arrived.history_hits.filter(
         F.col("studyid").isNotNull() & F.col("index_pat_enc_csn_id").isNotNull()
     ).select("index_pat_enc_csn_id", "studyid", F.lit("date").alias("kind"), "note_date")
