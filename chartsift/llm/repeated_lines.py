@@ -4,7 +4,8 @@ The words of every line are put in order of rarity. Two lines of the wanted
 Jaccard similarity must then share a word among the first few of each, so only
 lines that meet at such a word are compared. Their lengths, the word's places
 and a small parity map of each line's words rule out nearly all that meet; the
-others are compared word by word. No filter can lose a similar pair.
+others are compared word by word. No filter can lose a similar pair. Lines meet
+at 32 bits of a word's hash: words that share them only make more lines meet.
 
 How rare a word is comes from a table of fixed size that counts hashed words
 over all lines. Words that share a cell only look more common than they are;
@@ -89,7 +90,7 @@ def _places(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _lists(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """For each line, ``sizes`` values from ``starts`` on."""
     picked, ends = _places(starts, sizes)
-    return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(values[picked].view(np.int64)))
+    return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(values[picked]))
 
 
 def _lines(ranks, similarity: float, whole: bool):
@@ -105,7 +106,7 @@ def _lines(ranks, similarity: float, whole: bool):
                 rows = pa.array(first + text[filled])
                 place = [batch["doc"].take(rows), batch["copy"].take(rows), pa.array(number[filled], pa.int32())]
                 if whole:
-                    yield pa.RecordBatch.from_arrays([*place, _lists(words, starts, sizes)], [*_PLACE, "words"])
+                    yield pa.RecordBatch.from_arrays([*place, _lists(words.view(np.int64), starts, sizes)], [*_PLACE, "words"])
                     continue
                 few = np.where(sizes >= similarity * (sizes + 1) - 1e-9, sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1, 0)
                 bit, digests, parity = np.uint64(1) << (words & np.uint64(63)), np.zeros(0, np.uint64), [np.zeros(0, np.uint64)] * 2
@@ -113,7 +114,7 @@ def _lines(ranks, similarity: float, whole: bool):
                     upper = (words & np.uint64(64)) > 0
                     digests = mixed(np.add.reduceat(mixed(words), starts))
                     parity = [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts) for half in (upper, ~upper)]
-                columns = [pa.array(digests.view(np.int64)), pa.array(sizes, pa.int32()), _lists(words, starts, few), *(pa.array(p.view(np.int64)) for p in parity)]
+                columns = [pa.array(digests.view(np.int64)), pa.array(sizes, pa.int32()), _lists(words.astype(np.uint32).view(np.int32), starts, few), *(pa.array(p.view(np.int64)) for p in parity)]
                 yield pa.RecordBatch.from_arrays([*place, *columns], [*_PLACE, "digest", "n", "few", "odd_a", "odd_b"])
 
     return run
@@ -123,24 +124,28 @@ def _may_match(similarity: float):
     """The lines that another line of their block may be similar to; a pair counts only where it first meets."""
 
     def run(table: pa.Table) -> pa.Table:
-        n, at, part, before = (table[c].to_numpy() for c in ("n", "at", "part", "before"))
+        # In order of length, a line is done with its block at the first one that is too long for it.
+        table = table.combine_chunks().take(np.lexsort([table[c].to_numpy() for c in ("n", "block")]))
+        line, n, at, part, before = (table[c].to_numpy() for c in ("line_id", "n", "at", "part", "before"))
         a, b = (table[c].to_numpy().view(np.uint64) for c in ("odd_a", "odd_b"))
         starts = changes(table, ["block"])
         ends = np.repeat(np.append(starts[1:], len(n)), np.diff(np.append(starts, len(n))))
         close, i, step = np.zeros(len(n), bool), np.arange(len(n)), 1
         while len(i := i[i + step < ends[i]]):
+            i = i[n[i] >= similarity * n[i + step] - 1e-6]
             j = i + step
             both = n[i] + n[j]
             needed = np.ceil(both * (similarity / (1 + similarity)) - 1e-6)
             meets = np.minimum(at[i], at[j]) + np.minimum(n[i] - at[i], n[j] - at[j]) >= needed
             meets &= (before[i] != before[j]) | (at[i] == 0) | (at[j] == 0)
-            meets &= (part[i] < 0) | (part[i] != part[j])
+            meets &= ((part[i] < 0) | (part[i] != part[j])) & (line[i] != line[j])
             x, y = i[meets], j[meets]
             apart = np.bitwise_count(a[x] ^ a[y]).astype(np.int64) + np.bitwise_count(b[x] ^ b[y])
             may = apart <= (both - 2 * needed)[meets]
             close[x[may]] = close[y[may]] = True
             step += 1
-        return table.select(["line_id", "block"]).filter(pa.array(close))
+        # A line is in a block twice if two of its words share their bits.
+        return table.select(["line_id", "block"]).filter(pa.array(close)).group_by(["line_id", "block"]).aggregate([])
 
     return run
 
@@ -198,7 +203,7 @@ def _similar_earlier(texts: DataFrame, different: DataFrame, ranks, similarity:
     meeting = paired_parts(meeting.withColumn("part", F.pmod(F.xxhash64("line_id"), F.col("parts")).cast("int")))
     # one number names a block: the word, or for crowded words also the two parts that meet
     split = F.col("parts") > 1
-    meeting = meeting.withColumns({"block": F.when(split, F.xxhash64("word", "low", "high")).otherwise(F.col("word")), "part": F.when(F.col("low") != F.col("high"), F.col("part")).otherwise(-1)})
+    meeting = meeting.withColumns({"block": F.when(split, F.xxhash64("word", "low", "high")).otherwise(F.col("word").cast("long")), "part": F.when(F.col("low") != F.col("high"), F.col("part")).otherwise(-1)})
     columns = ["line_id", "n", "at", "part", "before", "odd_a", "odd_b"]
     close = keep(in_blocks(meeting, ["block"], columns, _may_match(similarity), "line_id long, block long", together=True))
 
@@ -235,7 +240,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     ranks[np.argsort(counts, kind="stable")] = np.arange(CELLS)
     ranks = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    schema = "doc long, copy long, line int, digest long, n int, few array<long>, odd_a long, odd_b long"
+    schema = "doc long, copy long, line int, digest long, n int, few array<int>, odd_a long, odd_b long"
     lines = keep(texts.mapInArrow(_lines(ranks, similarity, False), schema))
     same = ["digest", "n"]
     different = lines.groupBy(*same).agg(F.min(_place()).alias("first"), F.max(_place()).alias("last"), *(F.first(c).alias(c) for c in ("few", "odd_a", "odd_b")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from chartsift.llm import repeated_lines
@@ -58,6 +59,15 @@ def test_repeats_equal_a_comparison_of_all_pairs(spark, rows, monkeypatch, block
     assert found_lines(found) == brute_force(rows)
 
 
+def test_a_line_that_meets_itself_has_no_match():
+    """Two words of line 1 share the bits at which lines meet, so it stands twice in block 5; in block 6 line 2 is like it, line 3 too long."""
+    rows = [(5, 1, 10, 0), (5, 1, 10, 1), (6, 3, 14, 0), (6, 1, 10, 0), (6, 1, 10, 1), (6, 2, 11, 0)]
+    columns = dict(zip(("block", "line_id", "n", "at"), map(list, zip(*rows))))
+    table = pa.table(columns | {"part": [-1] * 6, "before": [k + 1 for k in range(6)], "odd_a": [3] * 6, "odd_b": [0] * 6})
+    found = repeated_lines._may_match(0.8)(table).to_pylist()
+    assert sorted((r["block"], r["line_id"]) for r in found) == [(6, 1), (6, 2)]
+
+
 def test_repeats_are_removed_from_texts(spark):
     line = "one two three four five six seven eight nine ten"
     rows = [(1, f"{line}\nkept"), (2, f"new\n{line} eleven\n\nlast"), (3, line), (4, None), (5, "")]
